@@ -1,0 +1,75 @@
+"""Writing result tables so that reruns are safe.
+
+Two write patterns cover every job:
+
+* :func:`write_table` replaces a whole table. Rerunning the job after a stop
+  writes the same rows again in place of the old ones.
+* :func:`write_load` adds one named load to an append-only table, stored as a
+  ``load_id=<name>`` partition and written with dynamic partition overwrite.
+  Rerunning a load replaces that partition only, so every input row ends up in
+  the table exactly once however often the load was retried.
+
+Output files are committed by Spark's output committer; a task or executor lost
+mid-write leaves nothing visible, and its retry writes the files again.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LOAD_COLUMN = "load_id"
+
+
+def work_root(spark: SparkSession) -> str:
+    """The shared folder for job outputs and stream checkpoints.
+
+    It is the session's checkpoint directory (``spark.checkpoint.dir``, or one
+    set with ``SparkContext.setCheckpointDir``), which a cluster places on
+    storage every executor can reach. Only a local-mode session without one
+    gets a fresh folder of its own, since there every task runs on this machine.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="catalink-"))
+        root = sc.getCheckpointDir()
+    if not root:
+        raise RuntimeError(
+            "no checkpoint directory is set: configure spark.checkpoint.dir "
+            "or call SparkContext.setCheckpointDir with a shared folder"
+        )
+    return root.rstrip("/")
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder under the work root for one run of ``job``."""
+    return f"{work_root(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+def write_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a Parquet table at ``path``, replacing what was there."""
+    df.write.mode("overwrite").parquet(path)
+
+
+def write_load(df: DataFrame, path: str, load_id: str) -> None:
+    """Add the rows of ``df`` to the append-only table at ``path`` as load ``load_id``.
+
+    A retried load replaces its own partition and leaves the others alone.
+    """
+    (
+        df.withColumn(LOAD_COLUMN, F.lit(load_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(LOAD_COLUMN)
+        .parquet(path)
+    )
+
+
+def read_loads(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows of an append-only table, in the given columns (the load id is dropped)."""
+    columns = [field.split()[0] for field in schema.split(",")]
+    return spark.read.schema(f"{schema}, {LOAD_COLUMN} STRING").parquet(path).select(*columns)
