@@ -11,6 +11,8 @@ Two rules keep the joins healthy at any size:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,6 +71,27 @@ def broadcast_if_small(
     return df
 
 
+@dataclass(frozen=True)
+class ProbedTable:
+    """A table whose broadcast size was probed once.
+
+    Frames derived from it by filters, projections or aggregates keyed on one
+    of its columns have no more rows than the table itself and narrow rows, so
+    the single probe bounds all of them.
+    """
+
+    df: DataFrame
+    small: bool
+
+    @classmethod
+    def probe(cls, df: DataFrame) -> ProbedTable:
+        return cls(df, fits_broadcast(df))
+
+    def side(self, derived: DataFrame) -> DataFrame:
+        """``derived`` marked for broadcast when the probe proved the table small."""
+        return F.broadcast(derived) if self.small else derived
+
+
 def keyed(df: DataFrame, key: str) -> DataFrame:
     """Rows whose ``key`` can take part in an equi-join."""
     return df.where(F.col(key).isNotNull())

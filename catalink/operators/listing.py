@@ -40,7 +40,7 @@ from catalink.functions.contracts import (
     check_products_and_links,
     project,
 )
-from catalink.operators.joins import broadcast_if_small, distinct_keys, keyed, unkeyed
+from catalink.operators.joins import ProbedTable, distinct_keys, keyed, unkeyed
 
 PREVIEW_ROWS = 20
 
@@ -99,28 +99,29 @@ def _null(name: str, type_name: str) -> Column:
     return F.lit(None).cast(type_name).alias(name)
 
 
-def category_lookup(categories: DataFrame) -> DataFrame:
-    """Categories that can match a link (non-NULL id), broadcast when proven small."""
-    return broadcast_if_small(keyed(categories, CATEGORY_ID))
+def probe_categories(categories: DataFrame) -> ProbedTable:
+    """The category table, projected and probed once for broadcast."""
+    return ProbedTable.probe(project(categories, CATEGORY_COLUMNS))
 
 
-def resolved_links(links: DataFrame, lookup: DataFrame) -> DataFrame:
+def resolved_links(links: DataFrame, categories: ProbedTable) -> DataFrame:
     """Links with a product id, fanned out over the category rows of their id.
 
     A link whose category id is NULL or unknown keeps one row with a NULL name.
     Columns: product_id, category_id, category_name.
     """
+    lookup = categories.side(keyed(categories.df, CATEGORY_ID))
     return keyed(links, PRODUCT_ID).join(lookup, CATEGORY_ID, "left").select(
         PRODUCT_ID, CATEGORY_ID, CATEGORY_NAME
     )
 
 
-def named_links(links: DataFrame, categories: DataFrame) -> DataFrame:
+def named_links(links: DataFrame, categories: ProbedTable) -> DataFrame:
     """Links resolved to a named category: one row per (link row, named category row)."""
-    named = keyed(categories, CATEGORY_ID).where(F.col(CATEGORY_NAME).isNotNull())
+    named = keyed(categories.df, CATEGORY_ID).where(F.col(CATEGORY_NAME).isNotNull())
     return (
         keyed(links, PRODUCT_ID)
-        .join(broadcast_if_small(named), CATEGORY_ID, "inner")
+        .join(categories.side(named), CATEGORY_ID, "inner")
         .select(PRODUCT_ID, CATEGORY_ID, CATEGORY_NAME)
     )
 
@@ -132,16 +133,23 @@ def _unlinked_rows(products: DataFrame, links: DataFrame) -> DataFrame:
     return unlinked.unionByName(unkeyed(products, PRODUCT_ID))
 
 
-def listing_rows(products: DataFrame, categories: DataFrame, links: DataFrame) -> DataFrame:
-    """The unsorted listing with ids kept: product_id, product_name, category_id, category_name."""
+def listing_rows(
+    products: DataFrame,
+    categories: DataFrame,
+    links: DataFrame,
+    probed: ProbedTable | None = None,
+) -> DataFrame:
+    """The unsorted listing with ids kept: product_id, product_name, category_id, category_name.
+
+    ``probed`` may carry the category table already probed for broadcast, so a
+    caller that lists many batches against the same categories probes once.
+    """
     check_catalog(products, categories, links)
     products = project(products, PRODUCT_COLUMNS)
-    categories = project(categories, CATEGORY_COLUMNS)
     links = project(links, LINK_COLUMNS)
+    probed = probed or probe_categories(categories)
 
-    matched = keyed(products, PRODUCT_ID).join(
-        resolved_links(links, category_lookup(categories)), PRODUCT_ID, "inner"
-    )
+    matched = keyed(products, PRODUCT_ID).join(resolved_links(links, probed), PRODUCT_ID, "inner")
     unmatched = _unlinked_rows(products, links).select(
         PRODUCT_ID, PRODUCT_NAME, _null(CATEGORY_ID, "bigint"), _null(CATEGORY_NAME, "string")
     )
@@ -184,7 +192,7 @@ def categorized_pairs(products: DataFrame, categories: DataFrame, links: DataFra
     check_catalog(products, categories, links)
     products = project(products, PRODUCT_COLUMNS)
     rows = keyed(products, PRODUCT_ID).join(
-        named_links(project(links, LINK_COLUMNS), project(categories, CATEGORY_COLUMNS)),
+        named_links(project(links, LINK_COLUMNS), probe_categories(categories)),
         PRODUCT_ID,
         "inner",
     )
@@ -232,7 +240,7 @@ def categorized_products(products: DataFrame, categories: DataFrame, links: Data
     """
     check_catalog(products, categories, links)
     products = project(products, PRODUCT_COLUMNS)
-    ids = named_links(project(links, LINK_COLUMNS), project(categories, CATEGORY_COLUMNS))
+    ids = named_links(project(links, LINK_COLUMNS), probe_categories(categories))
     ids = ids.select(PRODUCT_ID).distinct()
     return keyed(products, PRODUCT_ID).join(ids, PRODUCT_ID, "left_semi").select(PRODUCT_NAME).distinct()
 

@@ -31,8 +31,8 @@ from catalink.functions.contracts import (
     project,
 )
 from catalink.functions.scalars import percent
-from catalink.operators.joins import broadcast_if_small, distinct_keys, keyed, unkeyed
-from catalink.operators.listing import PREVIEW_ROWS, categorized_products, named_links
+from catalink.operators.joins import ProbedTable, distinct_keys, keyed, unkeyed
+from catalink.operators.listing import PREVIEW_ROWS, categorized_products, named_links, probe_categories
 
 CATEGORY_COUNT = "category_count"
 CATEGORIES = "categories"
@@ -138,10 +138,11 @@ FROM product_categories pc
 
 
 def _checked(products: DataFrame, categories: DataFrame, links: DataFrame):
+    """Check and project the inputs; the categories come back probed for broadcast."""
     check_catalog(products, categories, links)
     return (
         project(products, PRODUCT_COLUMNS),
-        project(categories, CATEGORY_COLUMNS),
+        probe_categories(categories),
         project(links, LINK_COLUMNS),
     )
 
@@ -158,21 +159,21 @@ def _unlinkable_groups(products: DataFrame) -> DataFrame:
     return unkeyed(products, PRODUCT_ID).select(PRODUCT_ID, PRODUCT_NAME).distinct()
 
 
-def named_link_counts(links: DataFrame, categories: DataFrame) -> DataFrame:
+def named_link_counts(links: DataFrame, categories: ProbedTable) -> DataFrame:
     """Per product id, the number of (link row, named category row) combinations.
 
     Categories are first reduced to a named-row count per id, so the links are
     joined against one row per category id and nothing fans out.
     """
     per_category = (
-        keyed(categories, CATEGORY_ID)
+        keyed(categories.df, CATEGORY_ID)
         .groupBy(CATEGORY_ID)
         .agg(F.count(CATEGORY_NAME).alias("named_rows"))
         .where(F.col("named_rows") > 0)
     )
     return (
         keyed(links, PRODUCT_ID)
-        .join(broadcast_if_small(per_category), CATEGORY_ID, "inner")
+        .join(categories.side(per_category), CATEGORY_ID, "inner")
         .groupBy(PRODUCT_ID)
         .agg(F.sum("named_rows").alias("named_links"))
     )
@@ -332,8 +333,8 @@ def category_lists_preview(
     semi join (the top-k has at most ``rows`` rows, so both broadcasts are
     bounded).
     """
-    top = _by_count(_count_rows(products, categories, links)).limit(rows)
     products, categories, links = _checked(products, categories, links)
+    top = _by_count(counts_for_products(products, named_link_counts(links, categories))).limit(rows)
     wanted = F.broadcast(keyed(top.select(PRODUCT_ID), PRODUCT_ID))
     entries = _category_entries(named_links(links, categories).join(wanted, PRODUCT_ID, "left_semi"))
     listed = top.join(F.broadcast(entries), PRODUCT_ID, "left").select(
@@ -346,8 +347,15 @@ def category_lists_preview(
 
 
 def table_counts(products: DataFrame, categories: DataFrame, links: DataFrame) -> DataFrame:
-    """Stored row counts of the three tables, as one row."""
-    products, categories, links = _checked(products, categories, links)
+    """Stored row counts of the three tables, as one row.
+
+    The two other counts are scalar subqueries, so the row is built without a
+    join and each table is counted by its own map-side aggregate.
+    """
+    check_catalog(products, categories, links)
+    products = project(products, PRODUCT_COLUMNS)
+    categories = project(categories, CATEGORY_COLUMNS)
+    links = project(links, LINK_COLUMNS)
     return products.agg(F.count(F.lit(1)).alias("n_products")).select(
         "n_products",
         categories.agg(F.count(F.lit(1))).scalar().alias("n_categories"),
@@ -355,16 +363,16 @@ def table_counts(products: DataFrame, categories: DataFrame, links: DataFrame) -
     )
 
 
-def _link_flags(links: DataFrame, categories: DataFrame) -> DataFrame:
+def _link_flags(links: DataFrame, categories: ProbedTable) -> DataFrame:
     """Per linked product id: whether any of its links reaches a named category."""
     has_name = (
-        keyed(categories, CATEGORY_ID)
+        keyed(categories.df, CATEGORY_ID)
         .groupBy(CATEGORY_ID)
         .agg(F.bool_or(F.col(CATEGORY_NAME).isNotNull()).alias("has_name"))
     )
     return (
         keyed(links, PRODUCT_ID)
-        .join(broadcast_if_small(has_name), CATEGORY_ID, "left")
+        .join(categories.side(has_name), CATEGORY_ID, "left")
         .groupBy(PRODUCT_ID)
         .agg(F.bool_or(F.coalesce(F.col("has_name"), F.lit(False))).alias("named"))
     )
@@ -481,12 +489,12 @@ def link_quality_counts(products: DataFrame, categories: DataFrame, links: DataF
     products, categories, links = _checked(products, categories, links)
     pairs = links.groupBy(PRODUCT_ID, CATEGORY_ID).agg(F.count(F.lit(1)).alias("rows"))
     known_products = distinct_keys(products, PRODUCT_ID).withColumn("known_product", F.lit(True))
-    known_categories = distinct_keys(categories, CATEGORY_ID).withColumn("known_category", F.lit(True))
+    known_categories = distinct_keys(categories.df, CATEGORY_ID).withColumn("known_category", F.lit(True))
     checked = (
         keyed(pairs, PRODUCT_ID)
         .join(known_products, PRODUCT_ID, "left")
         .unionByName(unkeyed(pairs, PRODUCT_ID).withColumn("known_product", F.lit(None).cast("boolean")))
-        .join(broadcast_if_small(known_categories), CATEGORY_ID, "left")
+        .join(categories.side(known_categories), CATEGORY_ID, "left")
     )
     rows = F.col("rows")
 

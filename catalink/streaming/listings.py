@@ -22,7 +22,7 @@ from catalink.functions.contracts import (
     project,
 )
 from catalink.operators.joins import distinct_keys
-from catalink.operators.listing import listing_rows
+from catalink.operators.listing import listing_rows, probe_categories
 from catalink.streaming.sources import start_loads
 
 
@@ -41,9 +41,10 @@ def start_pairs_stream(
     listing plan as the batch operator (no sort: the output order is open).
     """
     check_catalog(arrivals, categories, links)
+    probed = probe_categories(categories)
 
     def pairs(batch: DataFrame) -> DataFrame:
-        return listing_rows(batch, categories, links).select(PRODUCT_NAME, CATEGORY_NAME)
+        return listing_rows(batch, categories, links, probed).select(PRODUCT_NAME, CATEGORY_NAME)
 
     return start_loads(
         arrivals,
