@@ -9,7 +9,7 @@ from catalink.plans.jobs import (
     write_uncategorized,
 )
 from catalink.plans.report import catalog_report
-from catalink.plans.storage import read_loads, work_root, write_load, write_table
+from catalink.plans.storage import read_loads, work_root, write_load, write_loads, write_table
 
 __all__ = [
     "catalog_report",
@@ -20,6 +20,7 @@ __all__ = [
     "work_root",
     "write_appended_products",
     "write_load",
+    "write_loads",
     "write_pairs",
     "write_table",
     "write_uncategorized",

@@ -55,20 +55,29 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_load(df: DataFrame, path: str, load_id: str) -> None:
-    """Add the rows of ``df`` to the append-only table at ``path`` as load ``load_id``.
+def write_loads(loads: dict[str, DataFrame], path: str) -> None:
+    """Add several named loads to the append-only table at ``path`` in one job.
 
-    A retried load replaces its own partition and leaves the others alone.
+    Each load becomes the partition ``load_id=<name>``; a retried write
+    replaces exactly those partitions and leaves the others alone.
     """
+    frames = [df.withColumn(LOAD_COLUMN, F.lit(load_id)) for load_id, df in loads.items()]
+    combined = frames[0]
+    for frame in frames[1:]:
+        combined = combined.unionByName(frame)
     (
-        df.withColumn(LOAD_COLUMN, F.lit(load_id))
-        .write.mode("overwrite")
+        combined.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(LOAD_COLUMN)
         .parquet(path)
     )
 
 
+def write_load(df: DataFrame, path: str, load_id: str) -> None:
+    """Add the rows of ``df`` to the append-only table at ``path`` as load ``load_id``."""
+    write_loads({load_id: df}, path)
+
+
 def read_loads(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows of an append-only table, in the given columns (the load id is dropped)."""
     columns = [field.split()[0] for field in schema.split(",")]
