@@ -37,9 +37,9 @@ from catalink.operators.listing import PREVIEW_ROWS, categorized_products, named
 CATEGORY_COUNT = "category_count"
 CATEGORIES = "categories"
 
-# Relative standard deviation of the distinct-count sketches. At 1% the
+# Relative standard deviation of the distinct-count sketches. At 1.25% the
 # estimates stay well inside a 5% relative error.
-APPROX_RSD = 0.01
+APPROX_RSD = 0.0125
 
 # Reference SQL (DuckDB dialect) over views named like the tables.
 CATEGORY_COUNTS_SQL = """
