@@ -14,6 +14,11 @@ from catalink.operators.listing import (
     uncategorized_products,
     unresolved_pairs,
 )
+from catalink.operators.profiles import (
+    category_product_counts,
+    duplicate_product_names,
+    known_id_listings,
+)
 from catalink.operators.summaries import (
     approx_categorized_product_count,
     approx_coverage_stats,
@@ -44,9 +49,12 @@ __all__ = [
     "category_list_rows",
     "category_lists",
     "category_lists_preview",
+    "category_product_counts",
     "coverage_stats",
+    "duplicate_product_names",
     "flagged_products",
     "full_listing",
+    "known_id_listings",
     "link_quality_counts",
     "listing_rows",
     "named_link_counts",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalink.functions.contracts import column_report
 from catalink.operators import append as append_ops
-from catalink.operators import listing, summaries
+from catalink.operators import listing, profiles, summaries
 from catalink.plans import jobs
 from catalink.plans.report import catalog_report
 from catalink.plans.storage import read_loads, run_folder
@@ -173,6 +173,26 @@ def link_quality_counts(spark: SparkSession, root: str) -> DataFrame:
     return summaries.link_quality_counts(*_tables(spark, root))
 
 
+# Profiles -------------------------------------------------------------------
+
+
+def category_product_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Product rows per category, largest first."""
+    return profiles.category_product_counts(*_tables(spark, root))
+
+
+def duplicate_product_names(spark: SparkSession, root: str) -> DataFrame:
+    """Names shared by several product ids."""
+    products, _, _ = _tables(spark, root)
+    return profiles.duplicate_product_names(products)
+
+
+def known_id_listings(spark: SparkSession, root: str) -> DataFrame:
+    """New listings whose id is already listed, flagged when renamed."""
+    products, _, _ = _tables(spark, root)
+    return profiles.known_id_listings(products, load_new_products(spark, root))
+
+
 # Appends --------------------------------------------------------------------
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from catalink.operators import append as append_ops
-from catalink.operators import listing, summaries
+from catalink.operators import listing, profiles, summaries
 from catalink.plans import entrypoints as q
 from conftest import duck_store
 from helpers import as_bag, canon, rows
@@ -36,6 +36,9 @@ CASES = [
     (q.link_quality_counts, summaries.LINK_QUALITY_COUNTS_SQL, True),
     (q.append_products, append_ops.APPEND_PRODUCTS_SQL, False),
     (q.catalog_load, "SELECT product_id, category_id FROM product_categories", False),
+    (q.category_product_counts, profiles.CATEGORY_PRODUCT_COUNTS_SQL, True),
+    (q.duplicate_product_names, profiles.DUPLICATE_PRODUCT_NAMES_SQL, True),
+    (q.known_id_listings, profiles.KNOWN_ID_LISTINGS_SQL, False),
 ]
 
 # Queries over the grown product table, or over the new listings alone: the
