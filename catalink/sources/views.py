@@ -13,7 +13,8 @@ from catalink.sources.catalog import CATEGORIES_TABLE, LINKS_TABLE, PRODUCTS_TAB
 # Spark SQL over the three views: named categories per product, largest first.
 # Links are reduced to one count per product and categories to one named-row
 # count per id before the joins, so repeated keys are combined map-side and the
-# product side is joined against at most one row per id.
+# product side is joined against at most one row per id. Products with a NULL id
+# match nothing and bypass the join.
 CATEGORY_COUNTS_SPARK_SQL = """
 WITH named_rows AS (
   SELECT category_id, count(category_name) AS named_rows
@@ -33,11 +34,18 @@ product_groups AS (
   FROM products
   GROUP BY product_id, product_name
 )
-SELECT g.product_name,
-       g.product_rows * coalesce(lc.named_links, 0) AS category_count
-FROM product_groups g
-LEFT JOIN link_counts lc ON g.product_id = lc.product_id
-ORDER BY category_count DESC, g.product_name, g.product_id
+SELECT product_name, category_count FROM (
+  SELECT g.product_id, g.product_name,
+         g.product_rows * coalesce(lc.named_links, 0) AS category_count
+  FROM product_groups g
+  LEFT JOIN link_counts lc ON g.product_id = lc.product_id
+  WHERE g.product_id IS NOT NULL
+  UNION ALL
+  SELECT product_id, product_name, CAST(0 AS BIGINT) AS category_count
+  FROM product_groups
+  WHERE product_id IS NULL
+)
+ORDER BY category_count DESC, product_name, product_id
 """
 
 

@@ -151,3 +151,20 @@ def test_new_listing_names_come_through_unchanged(spark):
     tables = catalog(spark, [(i, n) for i, n in enumerate(names)], [], [])
     got = [r[0] for r in rows(listing.product_category_pairs(*tables))]
     assert got == sorted(names)
+
+
+def test_integer_ids_work_without_casts(spark):
+    from catalink.operators import append_products, summaries
+
+    int_products = "product_id INT, product_name STRING"
+    products = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], int_products)
+    categories = spark.createDataFrame([(1, "x")], "category_id INT, category_name STRING")
+    links = spark.createDataFrame([(1, 1), (1, None)], "product_id INT, category_id INT")
+    assert rows(listing.product_category_pairs(products, categories, links)) == [
+        ("a", None), ("a", "x"), ("b", None), ("c", None),
+    ]
+    assert rows(summaries.category_lists(products, categories, links)) == [
+        ("a", 1, ["x"]), ("b", 0, []), ("c", 0, []),
+    ]
+    grown = append_products(products, spark.createDataFrame([(3, "d")], int_products))
+    assert dict(grown.dtypes)["product_id"] == "int"

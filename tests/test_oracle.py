@@ -124,3 +124,19 @@ def test_approximate_counts_within_five_percent(spark, data_dir, store):
     count = rows(q.approx_categorized_product_count(spark, root))[0][0]
     want = rows(q.categorized_product_count(spark, root))[0][0]
     assert abs(count - want) <= 0.05 * want + 1
+
+
+# Streams run to completion over the stored tables and must equal the batch answers.
+STREAMS = [
+    (q.stream_append_products, q.append_products),
+    (q.stream_new_product_pairs, q.new_product_pairs),
+    (q.stream_uncategorized_arrivals, q.uncategorized_new_products),
+    (q.stream_category_counts, q.category_counts),
+    (q.stream_coverage_stats, q.coverage_stats),
+]
+
+
+@pytest.mark.parametrize("stream,batch", STREAMS, ids=[s.__name__ for s, _ in STREAMS])
+def test_streams_equal_batch_answers(spark, data_dir, stream, batch):
+    root = str(data_dir / "odd")
+    assert as_bag(rows(stream(spark, root))) == as_bag(rows(batch(spark, root)))
