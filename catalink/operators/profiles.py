@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalink.functions.contracts import (
-    CATEGORY_COLUMNS,
     CATEGORY_ID,
     CATEGORY_NAME,
     LINK_COLUMNS,

@@ -1,26 +1,23 @@
 """Jobs that write catalog results as tables, and the end-to-end catalog report."""
 
 from catalink.plans.jobs import (
-    read_grown_products,
+    append_new_listings,
     read_sorted_names,
     read_sorted_pairs,
-    write_appended_products,
     write_pairs,
     write_uncategorized,
 )
 from catalink.plans.report import catalog_report
-from catalink.plans.storage import read_loads, work_root, write_load, write_loads, write_table
+from catalink.plans.storage import read_written, run_folder, work_root, write_table
 
 __all__ = [
+    "append_new_listings",
     "catalog_report",
-    "read_grown_products",
-    "read_loads",
     "read_sorted_names",
     "read_sorted_pairs",
+    "read_written",
+    "run_folder",
     "work_root",
-    "write_appended_products",
-    "write_load",
-    "write_loads",
     "write_pairs",
     "write_table",
     "write_uncategorized",

@@ -16,7 +16,7 @@ from catalink.operators import append as append_ops
 from catalink.operators import listing, profiles, summaries
 from catalink.plans import jobs
 from catalink.plans.report import catalog_report
-from catalink.plans.storage import read_loads, run_folder
+from catalink.plans.storage import read_written, run_folder
 from catalink.sources.catalog import (
     LINKS_SCHEMA,
     LINKS_TABLE,
@@ -197,10 +197,11 @@ def known_id_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_products(spark: SparkSession, root: str) -> DataFrame:
-    """Write the grown product table (products plus new listings) and read it back."""
+    """Append the new listings to the product table's append log and return the grown table."""
     products, _, _ = _tables(spark, root)
-    out = run_folder(spark, "append_products")
-    return jobs.write_appended_products(products, load_new_products(spark, root), out)
+    work = run_folder(spark, "append_products")
+    new_listings = stream_source_path(table_path(root, NEW_PRODUCTS_TABLE))
+    return jobs.append_new_listings(products, new_listings, f"{work}/appended", f"{work}/checkpoint")
 
 
 def pairs_after_append(spark: SparkSession, root: str) -> DataFrame:
@@ -234,14 +235,12 @@ def catalog_demo_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_append_products(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the new listings into the product table and return the table."""
+    """Stream the new listings into the product table and return the grown table."""
     products, _, _ = _tables(spark, root)
     work = run_folder(spark, "stream_append_products")
-    table = f"{work}/products"
-    stream_append.seed_product_table(products, table)
     arrivals = _arrivals(spark, root, PRODUCTS_SCHEMA, NEW_PRODUCTS_TABLE)
-    stream_append.start_product_append(arrivals, table, f"{work}/checkpoint").awaitTermination()
-    return read_loads(spark, table, PRODUCTS_SCHEMA)
+    stream_append.start_product_append(arrivals, f"{work}/appended", f"{work}/checkpoint").awaitTermination()
+    return stream_append.grown_products(products, f"{work}/appended")
 
 
 def stream_new_product_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -251,7 +250,7 @@ def stream_new_product_pairs(spark: SparkSession, root: str) -> DataFrame:
     arrivals = _arrivals(spark, root, PRODUCTS_SCHEMA, NEW_PRODUCTS_TABLE)
     query = listings.start_pairs_stream(arrivals, categories, links, f"{work}/pairs", f"{work}/checkpoint")
     query.awaitTermination()
-    return read_loads(spark, f"{work}/pairs", jobs.PAIRS_SCHEMA)
+    return read_written(spark, f"{work}/pairs", jobs.PAIRS_SCHEMA)
 
 
 def stream_uncategorized_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -261,7 +260,7 @@ def stream_uncategorized_arrivals(spark: SparkSession, root: str) -> DataFrame:
     arrivals = _arrivals(spark, root, PRODUCTS_SCHEMA, NEW_PRODUCTS_TABLE)
     query = listings.start_uncategorized_stream(arrivals, links, f"{work}/names", f"{work}/checkpoint")
     query.awaitTermination()
-    return read_loads(spark, f"{work}/names", jobs.NAMES_SCHEMA)
+    return read_written(spark, f"{work}/names", jobs.NAMES_SCHEMA)
 
 
 def _tally_links(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

@@ -1,16 +1,16 @@
-"""Writing result tables so that reruns are safe.
-
-Two write patterns cover every job:
-
-* :func:`write_table` replaces a whole table. Rerunning the job after a stop
-  writes the same rows again in place of the old ones.
-* :func:`write_load` adds one named load to an append-only table, stored as a
-  ``load_id=<name>`` partition and written with dynamic partition overwrite.
-  Rerunning a load replaces that partition only, so every input row ends up in
-  the table exactly once however often the load was retried.
-
-Output files are committed by Spark's output committer; a task or executor lost
-mid-write leaves nothing visible, and its retry writes the files again.
+"""Where jobs write, and how they write without ever replacing data.
+
+Result tables are written once, into a folder the job run owns: a write never
+replaces or deletes what is already at its target, and Spark refuses to write
+where a table already is. A job that is run again after a stop writes into a
+new run folder (:func:`run_folder`). Output files are committed by Spark's
+output committer, so a task or executor lost mid-write leaves nothing visible
+and its retry writes the files again.
+
+Tables that grow (the product table, stream outputs) are written by
+Structured Streaming file sinks instead: their commit log records each batch
+once, so a restarted job adds every input row exactly once, again without
+deleting anything (see :mod:`catalink.streaming`).
 """
 
 from __future__ import annotations
@@ -19,9 +19,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-LOAD_COLUMN = "load_id"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -51,34 +48,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a Parquet table at ``path``, replacing what was there."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as a new Parquet table at ``path``; fails if a table is already there."""
+    df.write.mode("errorifexists").parquet(path)
 
 
-def write_loads(loads: dict[str, DataFrame], path: str) -> None:
-    """Add several named loads to the append-only table at ``path`` in one job.
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table written by a job or a file sink, in the given columns.
 
-    Each load becomes the partition ``load_id=<name>``; a retried write
-    replaces exactly those partitions and leaves the others alone.
+    A file sink's folder is read through its commit log, so files of batches
+    that never committed are ignored.
     """
-    frames = [df.withColumn(LOAD_COLUMN, F.lit(load_id)) for load_id, df in loads.items()]
-    combined = frames[0]
-    for frame in frames[1:]:
-        combined = combined.unionByName(frame)
-    (
-        combined.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LOAD_COLUMN)
-        .parquet(path)
-    )
-
-
-def write_load(df: DataFrame, path: str, load_id: str) -> None:
-    """Add the rows of ``df`` to the append-only table at ``path`` as load ``load_id``."""
-    write_loads({load_id: df}, path)
-
-
-def read_loads(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows of an append-only table, in the given columns (the load id is dropped)."""
-    columns = [field.split()[0] for field in schema.split(",")]
-    return spark.read.schema(f"{schema}, {LOAD_COLUMN} STRING").parquet(path).select(*columns)
+    return spark.read.schema(schema).parquet(path)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs: catalog answers kept current while listings or links arrive."""
 
-from catalink.streaming.append import seed_product_table, start_product_append
+from catalink.streaming.append import appended_listings, grown_products, start_product_append
 from catalink.streaming.link_tally import (
     current_tally,
     start_link_tally,
@@ -8,12 +8,14 @@ from catalink.streaming.link_tally import (
     tallied_coverage,
 )
 from catalink.streaming.listings import start_pairs_stream, start_uncategorized_stream
-from catalink.streaming.sources import read_stream, stream_source_path
+from catalink.streaming.sources import read_stream, start_file_sink, stream_source_path
 
 __all__ = [
+    "appended_listings",
     "current_tally",
+    "grown_products",
     "read_stream",
-    "seed_product_table",
+    "start_file_sink",
     "start_link_tally",
     "start_pairs_stream",
     "start_product_append",

@@ -1,44 +1,45 @@
-"""Continuously appending arriving product listings to the product table."""
+"""Appending product listings to the product table.
+
+The product table is the stored products plus an append log: a folder that
+Spark's file sink fills with the listings that arrived since. Appending never
+rewrites the stored products (at catalog scale that would copy the whole table
+to add a few rows), and the sink's commit log adds each arriving row exactly
+once, however often the job is stopped and restarted.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from catalink.functions.contracts import PRODUCT_COLUMNS, PRODUCTS_LABEL, check_columns, project
-from catalink.operators.append import NEW_PRODUCTS_LABEL
-from catalink.plans.storage import write_load
-from catalink.streaming.sources import start_loads
-
-BASE_LOAD = "products"
-
-
-def seed_product_table(products: DataFrame, table_path: str) -> None:
-    """Write the existing products as the base load of the product table (idempotent)."""
-    check_columns((PRODUCTS_LABEL, products, PRODUCT_COLUMNS))
-    write_load(project(products, PRODUCT_COLUMNS), table_path, BASE_LOAD)
+from catalink.operators.append import NEW_PRODUCTS_LABEL, append_products
+from catalink.plans.storage import read_written
+from catalink.sources.catalog import PRODUCTS_SCHEMA
+from catalink.streaming.sources import start_file_sink
 
 
 def start_product_append(
     arrivals: DataFrame,
-    table_path: str,
+    log_path: str,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Append every arriving listing to the product table exactly once.
+    """Append every arriving listing to the product table's append log.
 
-    Rows are kept as they come (known ids, repeats and NULL ids included). Each
-    micro-batch becomes one load, so a restart after a stop re-writes only the
-    batch that was in flight and never adds a row twice.
+    Rows are kept as they come (known ids, repeats and NULL ids included).
     """
     check_columns((NEW_PRODUCTS_LABEL, arrivals, PRODUCT_COLUMNS))
-    return start_loads(
-        arrivals,
-        lambda batch: project(batch, PRODUCT_COLUMNS),
-        table_path,
-        checkpoint,
-        load_prefix="arrivals",
-        available_now=available_now,
-        processing_time=processing_time,
-    )
+    return start_file_sink(project(arrivals, PRODUCT_COLUMNS), log_path, checkpoint, available_now, processing_time)
+
+
+def appended_listings(spark: SparkSession, log_path: str) -> DataFrame:
+    """The listings committed to an append log so far."""
+    return read_written(spark, log_path, PRODUCTS_SCHEMA)
+
+
+def grown_products(products: DataFrame, log_path: str) -> DataFrame:
+    """The product table: the stored products followed by every appended listing."""
+    check_columns((PRODUCTS_LABEL, products, PRODUCT_COLUMNS))
+    return append_products(products, appended_listings(products.sparkSession, log_path))

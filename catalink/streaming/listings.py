@@ -2,13 +2,14 @@
 
 ``start_pairs_stream`` emits the product-category pairs of each arriving
 listing against the current links and categories. ``start_uncategorized_stream``
-reports, once each, the names of arriving listings that have no link row.
+reports, once each, the names of arriving listings that have no link row. Both
+are stream-static plans written to a Parquet file sink, so output rows are
+neither lost nor repeated across stops and restarts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from catalink.functions.contracts import (
@@ -23,7 +24,7 @@ from catalink.functions.contracts import (
 )
 from catalink.operators.joins import distinct_keys
 from catalink.operators.listing import listing_rows, probe_categories
-from catalink.streaming.sources import start_loads
+from catalink.streaming.sources import start_file_sink
 
 
 def start_pairs_stream(
@@ -37,23 +38,14 @@ def start_pairs_stream(
 ) -> StreamingQuery:
     """Write the product-category pairs of every arriving listing, once each.
 
-    Each micro-batch is a bounded DataFrame, so it runs the same skew-safe
-    listing plan as the batch operator (no sort: the output order is open).
+    Each micro-batch runs the same skew-safe listing plan as the batch
+    operator (inner join, anti join and NULL-id branch, against the static
+    links and categories); the output order is open, so nothing is sorted.
     """
     check_catalog(arrivals, categories, links)
-    probed = probe_categories(categories)
-
-    def pairs(batch: DataFrame) -> DataFrame:
-        return listing_rows(batch, categories, links, probed).select(PRODUCT_NAME, CATEGORY_NAME)
-
-    return start_loads(
-        arrivals,
-        pairs,
-        out_path,
-        checkpoint,
-        load_prefix="pairs",
-        available_now=available_now,
-        processing_time=processing_time,
+    pairs = listing_rows(arrivals, categories, links, probe_categories(categories))
+    return start_file_sink(
+        pairs.select(PRODUCT_NAME, CATEGORY_NAME), out_path, checkpoint, available_now, processing_time
     )
 
 
@@ -80,12 +72,4 @@ def start_uncategorized_stream(
         .select(PRODUCT_NAME)
         .dropDuplicates([PRODUCT_NAME])
     )
-    return start_loads(
-        names,
-        lambda batch: batch.select(F.col(PRODUCT_NAME)),
-        out_path,
-        checkpoint,
-        load_prefix="names",
-        available_now=available_now,
-        processing_time=processing_time,
-    )
+    return start_file_sink(names, out_path, checkpoint, available_now, processing_time)

@@ -7,7 +7,9 @@ import pytest
 from catalink.operators import append_products, listing, summaries
 from catalink.plans import jobs
 from catalink.plans.report import catalog_report, step_path
-from catalink.plans.storage import read_loads, write_load, write_loads
+from pyspark.errors import AnalysisException
+
+from catalink.plans.storage import read_written, write_table
 from catalink.sources.catalog import PRODUCTS_SCHEMA, Catalog
 from helpers import as_bag, catalog, rows
 from test_listing import (
@@ -53,23 +55,24 @@ def test_append_checks_both_inputs(spark):
         append_products(products, bad)
 
 
-def test_appended_table_rerun_keeps_rows_once(spark, sample, scratch):
+def test_appending_twice_keeps_rows_once(spark, sample, scratch):
     products = sample[0]
-    new = spark.createDataFrame(NEW_ITEMS, PRODUCTS_SCHEMA)
-    path = f"{scratch}/grown"
-    jobs.write_appended_products(products, new, path)
-    jobs.write_appended_products(products, new, path)
-    assert as_bag(rows(read_loads(spark, path, PRODUCTS_SCHEMA))) == as_bag(SAMPLE_PRODUCTS + NEW_ITEMS)
+    inbox = f"{scratch}/inbox"
+    spark.createDataFrame(NEW_ITEMS[:1], PRODUCTS_SCHEMA).write.parquet(f"{inbox}/first")
+    log, checkpoint = f"{scratch}/appended", f"{scratch}/checkpoint"
+    jobs.append_new_listings(products, f"{inbox}/*", log, checkpoint)
+    spark.createDataFrame(NEW_ITEMS[1:], PRODUCTS_SCHEMA).write.parquet(f"{inbox}/second")
+    jobs.append_new_listings(products, f"{inbox}/*", log, checkpoint)
+    grown = jobs.append_new_listings(products, f"{inbox}/*", log, checkpoint)
+    assert as_bag(rows(grown)) == as_bag(SAMPLE_PRODUCTS + NEW_ITEMS)
 
 
-def test_a_load_replaces_only_itself(spark, scratch):
+def test_a_written_table_is_never_replaced(spark, scratch):
     path = f"{scratch}/table"
-    write_loads(
-        {"a": spark.createDataFrame([(1, "x")], PRODUCTS_SCHEMA), "b": spark.createDataFrame([(2, "y")], PRODUCTS_SCHEMA)},
-        path,
-    )
-    write_load(spark.createDataFrame([(3, "z")], PRODUCTS_SCHEMA), path, "b")
-    assert as_bag(rows(read_loads(spark, path, PRODUCTS_SCHEMA))) == [(1, "x"), (3, "z")]
+    write_table(spark.createDataFrame([(1, "x")], PRODUCTS_SCHEMA), path)
+    with pytest.raises(AnalysisException):
+        write_table(spark.createDataFrame([(2, "y")], PRODUCTS_SCHEMA), path)
+    assert rows(read_written(spark, path, PRODUCTS_SCHEMA)) == [(1, "x")]
 
 
 def test_written_listing_reads_back_in_order(spark, scratch):
@@ -93,9 +96,7 @@ def test_catalog_report_writes_every_step(spark, scratch):
         listing.product_category_pairs(products, categories, links)
     )
     assert rows(jobs.read_sorted_names(spark, step_path(out, "uncategorized"))) == [("bolt",), ("file",), ("gauge",)]
-    assert as_bag(rows(read_loads(spark, step_path(out, "products"), PRODUCTS_SCHEMA))) == as_bag(
-        DIRTY_PRODUCTS + NEW_ITEMS + [(2, "bolt"), (None, "gauge")]
-    )
+    assert as_bag(table("appended_products")) == as_bag(NEW_ITEMS + [(2, "bolt"), (None, "gauge")])
     assert rows(jobs.read_sorted_pairs(spark, step_path(out, "pairs_after_append"))) == rows(
         listing.product_category_pairs(grown, categories, links)
     )
@@ -106,7 +107,7 @@ def test_catalog_report_writes_every_step(spark, scratch):
     assert coverage == rows(summaries.coverage_stats(grown, categories, links))
     assert coverage[0][0] == 16
 
-    # A rerun into the same folder replaces every step and gives the same answer.
-    again = rows(catalog_report(Catalog.of(products, categories, links), new, out))
+    # A rerun goes to a new folder and gives the same answer; the first run's tables stay.
+    again = rows(catalog_report(Catalog.of(products, categories, links), new, f"{scratch}/again"))
     assert again == coverage
-    assert len(rows(read_loads(spark, step_path(out, "products"), PRODUCTS_SCHEMA))) == 16
+    assert len(table("appended_products")) == 4
