@@ -15,6 +15,7 @@ from catalink.operators.listing import (
     unresolved_pairs,
 )
 from catalink.operators.profiles import (
+    category_name_variants,
     category_product_counts,
     duplicate_product_names,
     known_id_listings,
@@ -49,6 +50,7 @@ __all__ = [
     "category_list_rows",
     "category_lists",
     "category_lists_preview",
+    "category_name_variants",
     "category_product_counts",
     "coverage_stats",
     "duplicate_product_names",

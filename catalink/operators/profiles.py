@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalink.functions.contracts import (
+    CATEGORIES_LABEL,
+    CATEGORY_COLUMNS,
     CATEGORY_ID,
     CATEGORY_NAME,
     LINK_COLUMNS,
@@ -45,6 +47,21 @@ HAVING count(DISTINCT product_id) > 1
 ORDER BY id_count DESC, product_name NULLS FIRST
 """
 
+CATEGORY_NAME_VARIANTS_SQL = """
+WITH keyed AS (
+  SELECT category_id, category_name,
+         lower(trim(regexp_replace(category_name, '\\s+', ' ', 'g'))) AS name_key
+  FROM categories
+  WHERE category_name IS NOT NULL
+),
+shared AS (
+  SELECT name_key FROM keyed GROUP BY name_key HAVING count(DISTINCT category_name) > 1
+)
+SELECT k.category_id, k.category_name, k.name_key
+FROM keyed k JOIN shared s ON k.name_key = s.name_key
+ORDER BY k.name_key, k.category_name, k.category_id NULLS FIRST
+"""
+
 KNOWN_ID_LISTINGS_SQL = """
 SELECT n.product_id, n.product_name,
        NOT EXISTS (SELECT 1 FROM products p
@@ -125,6 +142,35 @@ def duplicate_product_names(products: DataFrame) -> DataFrame:
     )
 
 
+def name_key(name):
+    """A category name folded for comparison: blank runs collapsed, trimmed, lower-cased."""
+    return F.lower(F.trim(F.regexp_replace(name, r"\s+", " ")))
+
+
+def category_name_variants(categories: DataFrame) -> DataFrame:
+    """Category rows whose name differs from another category name only in case or blanks.
+
+    Rows are grouped by the folded name; every row of a group that holds more
+    than one distinct stored name is returned with its folded key, sorted by
+    key, name and id. NULL names are skipped. The category table is the small
+    reference table, so this is two aggregates over it and a join.
+    """
+    check_columns((CATEGORIES_LABEL, categories, CATEGORY_COLUMNS))
+    keyed_names = project(categories, CATEGORY_COLUMNS).where(F.col(CATEGORY_NAME).isNotNull())
+    keyed_names = keyed_names.withColumn("name_key", name_key(F.col(CATEGORY_NAME)))
+    shared = (
+        keyed_names.groupBy("name_key")
+        .agg(F.count_distinct(CATEGORY_NAME).alias("variants"))
+        .where(F.col("variants") > 1)
+        .select("name_key")
+    )
+    return (
+        keyed_names.join(shared, "name_key", "left_semi")
+        .orderBy("name_key", CATEGORY_NAME, F.col(CATEGORY_ID).asc_nulls_first())
+        .select(CATEGORY_ID, CATEGORY_NAME, "name_key")
+    )
+
+
 def known_id_listings(products: DataFrame, new_products: DataFrame) -> DataFrame:
     """Incoming listings whose id is already listed, flagged ``renamed`` when no
     listed row carries the same id and name (order open).

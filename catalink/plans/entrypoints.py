@@ -187,6 +187,12 @@ def duplicate_product_names(spark: SparkSession, root: str) -> DataFrame:
     return profiles.duplicate_product_names(products)
 
 
+def category_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Category rows whose name differs from another only in case or blanks."""
+    _, categories, _ = _tables(spark, root)
+    return profiles.category_name_variants(categories)
+
+
 def known_id_listings(spark: SparkSession, root: str) -> DataFrame:
     """New listings whose id is already listed, flagged when renamed."""
     products, _, _ = _tables(spark, root)

@@ -39,6 +39,7 @@ CASES = [
     (q.category_product_counts, profiles.CATEGORY_PRODUCT_COUNTS_SQL, True),
     (q.duplicate_product_names, profiles.DUPLICATE_PRODUCT_NAMES_SQL, True),
     (q.known_id_listings, profiles.KNOWN_ID_LISTINGS_SQL, False),
+    (q.category_name_variants, profiles.CATEGORY_NAME_VARIANTS_SQL, True),
 ]
 
 # Queries over the grown product table, or over the new listings alone: the

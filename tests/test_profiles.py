@@ -40,3 +40,14 @@ def test_empty_profiles(spark):
     assert rows(profiles.category_product_counts(products, categories, links)) == []
     assert rows(profiles.duplicate_product_names(products)) == []
     assert rows(profiles.known_id_listings(products, products)) == []
+
+
+def test_category_name_variants(spark):
+    categories = spark.createDataFrame(
+        [(1, "Toys"), (2, "toys "), (3, "Toys"), (4, "Garden  Tools"), (5, "garden tools"), (6, "Books"), (7, None)],
+        "category_id BIGINT, category_name STRING",
+    )
+    assert rows(profiles.category_name_variants(categories)) == [
+        (4, "Garden  Tools", "garden tools"), (5, "garden tools", "garden tools"),
+        (1, "Toys", "toys"), (3, "Toys", "toys"), (2, "toys ", "toys"),
+    ]
