@@ -258,16 +258,23 @@ def products_with_zero_categories(products: DataFrame, categories: DataFrame, li
     )
 
 
-def _category_entries(named: DataFrame) -> DataFrame:
+def _category_entries(links: DataFrame, categories: ProbedTable) -> DataFrame:
     """Per product id: the named-link count and ``(category_name, times)`` entries.
 
-    The first aggregate combines repeated (product, name) pairs map-side and
-    spreads a hot product over its category names; the list kept per product is
-    then bounded by the number of distinct category names.
+    Links are first combined map-side into one row per (product id, category
+    id) with a multiplicity; only those pairs meet the (broadcast) category
+    names. A hot product is spread over its category ids in that shuffle, and
+    the list kept per product is bounded by the number of category rows, not by
+    the number of its links.
     """
-    return (
-        named.groupBy(PRODUCT_ID, CATEGORY_NAME)
+    pairs = (
+        keyed(keyed(links, PRODUCT_ID), CATEGORY_ID)
+        .groupBy(PRODUCT_ID, CATEGORY_ID)
         .agg(F.count(F.lit(1)).alias("times"))
+    )
+    named = keyed(categories.df, CATEGORY_ID).where(F.col(CATEGORY_NAME).isNotNull())
+    return (
+        pairs.join(categories.side(named), CATEGORY_ID, "inner")
         .groupBy(PRODUCT_ID)
         .agg(
             F.sum("times").alias("named_links"),
@@ -300,7 +307,7 @@ def _list_rows(groups: DataFrame, entries: DataFrame) -> DataFrame:
 def category_list_rows(products: DataFrame, categories: DataFrame, links: DataFrame) -> DataFrame:
     """Unsorted per-product counts and name lists with the id kept."""
     products, categories, links = _checked(products, categories, links)
-    entries = _category_entries(named_links(links, categories))
+    entries = _category_entries(links, categories)
     present = _list_rows(_product_groups(products), entries)
     absent = _unlinkable_groups(products).select(
         PRODUCT_ID,
@@ -336,7 +343,7 @@ def category_lists_preview(
     products, categories, links = _checked(products, categories, links)
     top = _by_count(counts_for_products(products, named_link_counts(links, categories))).limit(rows)
     wanted = F.broadcast(keyed(top.select(PRODUCT_ID), PRODUCT_ID))
-    entries = _category_entries(named_links(links, categories).join(wanted, PRODUCT_ID, "left_semi"))
+    entries = _category_entries(links.join(wanted, PRODUCT_ID, "left_semi"), categories)
     listed = top.join(F.broadcast(entries), PRODUCT_ID, "left").select(
         PRODUCT_ID,
         PRODUCT_NAME,
