@@ -25,6 +25,8 @@ the names is unchanged.
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,9 +101,21 @@ def _null(name: str, type_name: str) -> Column:
     return F.lit(None).cast(type_name).alias(name)
 
 
+_probed_categories: WeakKeyDictionary[DataFrame, ProbedTable] = WeakKeyDictionary()
+
+
 def probe_categories(categories: DataFrame) -> ProbedTable:
-    """The category table, projected and probed once for broadcast."""
-    return ProbedTable.probe(project(categories, CATEGORY_COLUMNS))
+    """The category table, projected and probed once for broadcast.
+
+    A DataFrame always reads the files it listed when it was created, so the
+    probe is remembered for as long as the caller keeps the same DataFrame:
+    operators applied to one catalog probe its categories once.
+    """
+    probed = _probed_categories.get(categories)
+    if probed is None:
+        probed = ProbedTable.probe(project(categories, CATEGORY_COLUMNS))
+        _probed_categories[categories] = probed
+    return probed
 
 
 def resolved_links(links: DataFrame, categories: ProbedTable) -> DataFrame:
