@@ -25,6 +25,7 @@ the names is unchanged.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
@@ -140,10 +141,25 @@ def named_links(links: DataFrame, categories: ProbedTable) -> DataFrame:
     )
 
 
-def _unlinked_rows(products: DataFrame, links: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class LinkIndex:
+    """The link side of the listing: links resolved to category names, and the
+    distinct linked product ids. Many product tables (or stream batches) can be
+    listed against one index."""
+
+    resolved: DataFrame
+    linked_ids: DataFrame
+
+
+def link_index(links: DataFrame, categories: ProbedTable) -> LinkIndex:
+    """The link side of the listing for ``links`` (contract columns) and the probed categories."""
+    return LinkIndex(resolved_links(links, categories), distinct_keys(links, PRODUCT_ID))
+
+
+def _unlinked_rows(products: DataFrame, linked_ids: DataFrame) -> DataFrame:
     """Product rows without any link row: an anti join plus the NULL-id rows."""
     present = keyed(products, PRODUCT_ID)
-    unlinked = present.join(distinct_keys(links, PRODUCT_ID), PRODUCT_ID, "left_anti")
+    unlinked = present.join(linked_ids, PRODUCT_ID, "left_anti")
     return unlinked.unionByName(unkeyed(products, PRODUCT_ID))
 
 
@@ -151,20 +167,19 @@ def listing_rows(
     products: DataFrame,
     categories: DataFrame,
     links: DataFrame,
-    probed: ProbedTable | None = None,
+    index: LinkIndex | None = None,
 ) -> DataFrame:
     """The unsorted listing with ids kept: product_id, product_name, category_id, category_name.
 
-    ``probed`` may carry the category table already probed for broadcast, so a
-    caller that lists many batches against the same categories probes once.
+    ``index`` may carry the link side already prepared (see :class:`LinkIndex`),
+    so a caller that lists many batches against the same links builds it once.
     """
     check_catalog(products, categories, links)
     products = project(products, PRODUCT_COLUMNS)
-    links = project(links, LINK_COLUMNS)
-    probed = probed or probe_categories(categories)
+    index = index or link_index(project(links, LINK_COLUMNS), probe_categories(categories))
 
-    matched = keyed(products, PRODUCT_ID).join(resolved_links(links, probed), PRODUCT_ID, "inner")
-    unmatched = _unlinked_rows(products, links).select(
+    matched = keyed(products, PRODUCT_ID).join(index.resolved, PRODUCT_ID, "inner")
+    unmatched = _unlinked_rows(products, index.linked_ids).select(
         PRODUCT_ID, PRODUCT_NAME, _null(CATEGORY_ID, "bigint"), _null(CATEGORY_NAME, "string")
     )
     return matched.select(*LISTING_COLUMNS).unionByName(unmatched)
@@ -238,7 +253,7 @@ def uncategorized_names(products: DataFrame, links: DataFrame) -> DataFrame:
     check_products_and_links(products, links)
     products = project(products, PRODUCT_COLUMNS)
     links = project(links, LINK_COLUMNS)
-    return _unlinked_rows(products, links).select(PRODUCT_NAME).distinct()
+    return _unlinked_rows(products, distinct_keys(links, PRODUCT_ID)).select(PRODUCT_NAME).distinct()
 
 
 def uncategorized_products(products: DataFrame, links: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from catalink.plans.jobs import (
     write_uncategorized,
 )
 from catalink.plans.report import catalog_report
-from catalink.plans.storage import read_written, run_folder, work_root, write_table
+from catalink.sources.storage import read_written, run_folder, work_root, write_table
 
 __all__ = [
     "append_new_listings",

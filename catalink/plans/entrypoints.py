@@ -4,7 +4,7 @@ Every function takes a session and the root folder of a catalog store (one
 Parquet table per relation, see :mod:`catalink.sources.catalog`) and returns the
 query's result as a DataFrame. Queries that write tables or run streams put
 their files in a new folder under the session's work root
-(:func:`catalink.plans.storage.work_root`).
+(:func:`catalink.sources.storage.work_root`).
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from catalink.operators import append as append_ops
 from catalink.operators import listing, profiles, summaries
 from catalink.plans import jobs
 from catalink.plans.report import catalog_report
-from catalink.plans.storage import read_written, run_folder
+from catalink.sources.storage import read_written, run_folder
 from catalink.sources.catalog import (
     LINKS_SCHEMA,
     LINKS_TABLE,

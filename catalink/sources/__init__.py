@@ -13,6 +13,7 @@ from catalink.sources.catalog import (
     read_table,
     table_path,
 )
+from catalink.sources.storage import read_written, run_folder, work_root, write_table
 from catalink.sources.views import category_counts_sql, register_views
 
 __all__ = [
@@ -27,6 +28,10 @@ __all__ = [
     "read_links",
     "read_products",
     "read_table",
+    "read_written",
     "register_views",
+    "run_folder",
     "table_path",
+    "work_root",
+    "write_table",
 ]

@@ -1,4 +1,4 @@
-"""Where jobs write, and how they write without ever replacing data.
+"""Sinks: where jobs write, and how they write without ever replacing data.
 
 Result tables are written once, into a folder the job run owns: a write never
 replaces or deletes what is already at its target, and Spark refuses to write

@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from catalink.functions.contracts import PRODUCT_COLUMNS, PRODUCTS_LABEL, check_columns, project
 from catalink.operators.append import NEW_PRODUCTS_LABEL, append_products
-from catalink.plans.storage import read_written
 from catalink.sources.catalog import PRODUCTS_SCHEMA
+from catalink.sources.storage import read_written
 from catalink.streaming.sources import start_file_sink
 
 

@@ -23,10 +23,37 @@ from catalink.functions.contracts import (
     project,
 )
 from catalink.operators.joins import distinct_keys
-from catalink.operators.listing import listing_rows, probe_categories
+from catalink.operators.listing import LinkIndex, link_index, listing_rows, probe_categories
+from catalink.sources.storage import work_root
 from catalink.streaming.sources import start_file_sink
 
 
+def stored_link_index(categories: DataFrame, links: DataFrame) -> LinkIndex:
+    """The link side of the listing, computed once and checkpointed.
+
+    A stream-static join plans its static side again for every micro-batch.
+    Checkpointing the resolved links (hash-partitioned by product id) and the
+    distinct linked ids into the session's checkpoint folder turns that side
+    into a scan of prepared files whose partitioning Spark knows, so a batch
+    shuffles only its own rows and the link table is never aggregated again.
+    """
+    index = link_index(project(links, LINK_COLUMNS), probe_categories(categories))
+    return LinkIndex(_stored_by_product(index.resolved), _stored_by_product(index.linked_ids))
+
+
+def _stored_by_product(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed into the work root, hash-partitioned by product id.
+
+    The partition count is the session's shuffle partition count, the one a
+    join would shuffle the other side to, so joins on product id read the
+    checkpointed side where it lies.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, PRODUCT_ID).checkpoint()
+
+
 def start_pairs_stream(
     arrivals: DataFrame,
     categories: DataFrame,
@@ -39,11 +66,12 @@ def start_pairs_stream(
     """Write the product-category pairs of every arriving listing, once each.
 
     Each micro-batch runs the same skew-safe listing plan as the batch
-    operator (inner join, anti join and NULL-id branch, against the static
-    links and categories); the output order is open, so nothing is sorted.
+    operator (inner join, anti join and NULL-id branch) against the link side
+    prepared once by :func:`stored_link_index`; the output order is open, so
+    nothing is sorted.
     """
     check_catalog(arrivals, categories, links)
-    pairs = listing_rows(arrivals, categories, links, probe_categories(categories))
+    pairs = listing_rows(arrivals, categories, links, stored_link_index(categories, links))
     return start_file_sink(
         pairs.select(PRODUCT_NAME, CATEGORY_NAME), out_path, checkpoint, available_now, processing_time
     )
@@ -59,13 +87,14 @@ def start_uncategorized_stream(
 ) -> StreamingQuery:
     """Report each distinct name of an arriving listing without a link row once.
 
-    A stream-static anti join drops listings whose id has a link (a NULL id
+    A stream-static anti join against the distinct linked ids (checkpointed
+    once, hash-partitioned by id) drops listings whose id has a link (a NULL id
     never matches), and streaming deduplication keeps the names already
     reported in the checkpointed state store, so a name is reported once even
     across stops and restarts. The state holds one entry per reported name.
     """
     check_products_and_links(arrivals, links)
-    linked = distinct_keys(project(links, LINK_COLUMNS), PRODUCT_ID)
+    linked = _stored_by_product(distinct_keys(project(links, LINK_COLUMNS), PRODUCT_ID))
     names = (
         project(arrivals, PRODUCT_COLUMNS)
         .join(linked, PRODUCT_ID, "left_anti")

@@ -9,7 +9,7 @@ from catalink.plans import jobs
 from catalink.plans.report import catalog_report, step_path
 from pyspark.errors import AnalysisException
 
-from catalink.plans.storage import read_written, write_table
+from catalink.sources.storage import read_written, write_table
 from catalink.sources.catalog import PRODUCTS_SCHEMA, Catalog
 from helpers import as_bag, catalog, rows
 from test_listing import (
