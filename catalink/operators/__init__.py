@@ -7,6 +7,7 @@ from catalink.operators.listing import (
     full_listing,
     listing_rows,
     named_links,
+    named_product_ids,
     pairs_preview,
     product_category_pairs,
     uncategorized_names,
@@ -61,6 +62,7 @@ __all__ = [
     "listing_rows",
     "named_link_counts",
     "named_links",
+    "named_product_ids",
     "pairs_preview",
     "product_category_pairs",
     "products_with_zero_categories",

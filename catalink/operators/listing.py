@@ -141,6 +141,22 @@ def named_links(links: DataFrame, categories: ProbedTable) -> DataFrame:
     )
 
 
+def named_product_ids(links: DataFrame, categories: ProbedTable) -> DataFrame:
+    """Distinct product ids with at least one link to a named category.
+
+    A semi join against the named category ids: links are only tested, never
+    fanned out over category rows, and repeats combine map-side in the
+    distinct.
+    """
+    named_ids = keyed(categories.df, CATEGORY_ID).where(F.col(CATEGORY_NAME).isNotNull()).select(CATEGORY_ID)
+    return (
+        keyed(links, PRODUCT_ID)
+        .join(categories.side(named_ids), CATEGORY_ID, "left_semi")
+        .select(PRODUCT_ID)
+        .distinct()
+    )
+
+
 @dataclass(frozen=True)
 class LinkIndex:
     """The link side of the listing: links resolved to category names, and the
@@ -269,8 +285,7 @@ def categorized_products(products: DataFrame, categories: DataFrame, links: Data
     """
     check_catalog(products, categories, links)
     products = project(products, PRODUCT_COLUMNS)
-    ids = named_links(project(links, LINK_COLUMNS), probe_categories(categories))
-    ids = ids.select(PRODUCT_ID).distinct()
+    ids = named_product_ids(project(links, LINK_COLUMNS), probe_categories(categories))
     return keyed(products, PRODUCT_ID).join(ids, PRODUCT_ID, "left_semi").select(PRODUCT_NAME).distinct()
 
 

@@ -32,7 +32,12 @@ from catalink.functions.contracts import (
 )
 from catalink.functions.scalars import percent
 from catalink.operators.joins import ProbedTable, distinct_keys, keyed, unkeyed
-from catalink.operators.listing import PREVIEW_ROWS, categorized_products, named_links, probe_categories
+from catalink.operators.listing import (
+    PREVIEW_ROWS,
+    categorized_products,
+    named_product_ids,
+    probe_categories,
+)
 
 CATEGORY_COUNT = "category_count"
 CATEGORIES = "categories"
@@ -245,7 +250,7 @@ def products_with_zero_categories(products: DataFrame, categories: DataFrame, li
     the plan is an anti join against the distinct ids of named links.
     """
     products, categories, links = _checked(products, categories, links)
-    named_ids = named_links(links, categories).select(PRODUCT_ID).distinct()
+    named_ids = named_product_ids(links, categories)
     zero = (
         _product_groups(products)
         .join(named_ids, PRODUCT_ID, "left_anti")
@@ -478,7 +483,7 @@ def approx_categorized_product_count(
 ) -> DataFrame:
     """Estimate of :func:`categorized_product_count` without shuffling names."""
     products, categories, links = _checked(products, categories, links)
-    ids = named_links(links, categories).select(PRODUCT_ID).distinct()
+    ids = named_product_ids(links, categories)
     return (
         keyed(products, PRODUCT_ID)
         .join(ids, PRODUCT_ID, "left_semi")
