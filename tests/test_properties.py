@@ -12,7 +12,7 @@ from catalink.operators import listing, summaries
 from helpers import as_bag, catalog, rows
 
 # Made-up names, including case, blank, empty and accent variants of each other.
-NAMES = st.sampled_from([None, "", "a", "A", "a ", "b", "é", "é"])
+NAMES = st.sampled_from([None, "", "a", "A", "a ", "b", "\u00e9", "e\u0301"])
 IDS = st.one_of(st.none(), st.integers(min_value=1, max_value=5))
 
 PRODUCTS = st.lists(st.tuples(IDS, NAMES), max_size=8)
