@@ -9,6 +9,8 @@ neither lost nor repeated across stops and restarts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,30 +30,45 @@ from catalink.sources.storage import work_root
 from catalink.streaming.sources import start_file_sink
 
 
-def stored_link_index(categories: DataFrame, links: DataFrame) -> LinkIndex:
-    """The link side of the listing, computed once and checkpointed.
+def stored_link_index(categories: DataFrame, links: DataFrame, database: str | None = None) -> LinkIndex:
+    """The link side of the listing, computed once and stored.
 
     A stream-static join plans its static side again for every micro-batch.
-    Checkpointing the resolved links (hash-partitioned by product id) and the
-    distinct linked ids into the session's checkpoint folder turns that side
-    into a scan of prepared files whose partitioning Spark knows, so a batch
-    shuffles only its own rows and the link table is never aggregated again.
+    Storing the resolved links and the distinct linked ids once turns that side
+    into a scan of prepared files, so the link table is never aggregated again.
+    With ``database`` they are saved there as new tables bucketed by product id
+    with the session's shuffle partition count: each batch then reads them in
+    place and shuffles only its own rows. Without it they are checkpointed into
+    the session's checkpoint folder.
     """
     index = link_index(project(links, LINK_COLUMNS), probe_categories(categories))
-    return LinkIndex(_stored_by_product(index.resolved), _stored_by_product(index.linked_ids))
+    if database is None:
+        return LinkIndex(_checkpointed(index.resolved), _checkpointed(index.linked_ids))
+    suffix = uuid.uuid4().hex[:12]
+    return LinkIndex(
+        _bucketed(index.resolved, f"{database}.listing_links_{suffix}"),
+        _bucketed(index.linked_ids, f"{database}.listing_linked_ids_{suffix}"),
+    )
 
 
-def _stored_by_product(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed into the work root, hash-partitioned by product id.
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed into the work root, which also cuts its lineage."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
 
-    The partition count is the session's shuffle partition count, the one a
-    join would shuffle the other side to, so joins on product id read the
-    checkpointed side where it lies.
-    """
+
+def _bucketed(df: DataFrame, table: str) -> DataFrame:
+    """``df`` saved as a new table bucketed by product id, read back."""
     spark = df.sparkSession
-    work_root(spark)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(partitions, PRODUCT_ID).checkpoint()
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (
+        df.write.mode("errorifexists")
+        .format("parquet")
+        .bucketBy(buckets, PRODUCT_ID)
+        .sortBy(PRODUCT_ID)
+        .saveAsTable(table)
+    )
+    return spark.table(table)
 
 
 def start_pairs_stream(
@@ -62,6 +79,7 @@ def start_pairs_stream(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    index_database: str | None = None,
 ) -> StreamingQuery:
     """Write the product-category pairs of every arriving listing, once each.
 
@@ -71,7 +89,7 @@ def start_pairs_stream(
     nothing is sorted.
     """
     check_catalog(arrivals, categories, links)
-    pairs = listing_rows(arrivals, categories, links, stored_link_index(categories, links))
+    pairs = listing_rows(arrivals, categories, links, stored_link_index(categories, links, index_database))
     return start_file_sink(
         pairs.select(PRODUCT_NAME, CATEGORY_NAME), out_path, checkpoint, available_now, processing_time
     )
@@ -84,17 +102,22 @@ def start_uncategorized_stream(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    index_database: str | None = None,
 ) -> StreamingQuery:
     """Report each distinct name of an arriving listing without a link row once.
 
-    A stream-static anti join against the distinct linked ids (checkpointed
-    once, hash-partitioned by id) drops listings whose id has a link (a NULL id
+    A stream-static anti join against the distinct linked ids (stored once,
+    as :func:`stored_link_index` stores them) drops listings whose id has a link (a NULL id
     never matches), and streaming deduplication keeps the names already
     reported in the checkpointed state store, so a name is reported once even
     across stops and restarts. The state holds one entry per reported name.
     """
     check_products_and_links(arrivals, links)
-    linked = _stored_by_product(distinct_keys(project(links, LINK_COLUMNS), PRODUCT_ID))
+    linked_ids = distinct_keys(project(links, LINK_COLUMNS), PRODUCT_ID)
+    if index_database is None:
+        linked = _checkpointed(linked_ids)
+    else:
+        linked = _bucketed(linked_ids, f"{index_database}.listing_linked_ids_{uuid.uuid4().hex[:12]}")
     names = (
         project(arrivals, PRODUCT_COLUMNS)
         .join(linked, PRODUCT_ID, "left_anti")
