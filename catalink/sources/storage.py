@@ -29,11 +29,16 @@ def work_root(spark: SparkSession) -> str:
     storage every executor can reach. Only a local-mode session without one
     gets a fresh folder of its own, since there every task runs on this machine.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root and sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="catalink-"))
-        root = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is not None:
+        root = sc.getCheckpointDir() or root
+        if not root and sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="catalink-"))
+            root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no checkpoint directory is set: configure spark.checkpoint.dir "
