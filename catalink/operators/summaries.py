@@ -500,6 +500,11 @@ def link_quality_counts(products: DataFrame, categories: DataFrame, links: DataF
     """
     products, categories, links = _checked(products, categories, links)
     pairs = links.groupBy(PRODUCT_ID, CATEGORY_ID).agg(F.count(F.lit(1)).alias("rows"))
+    return link_quality_from_pairs(pairs, products, categories)
+
+
+def link_quality_from_pairs(pairs: DataFrame, products: DataFrame, categories: ProbedTable) -> DataFrame:
+    """The link profile from distinct (product_id, category_id) pairs and their row counts ``rows``."""
     known_products = distinct_keys(products, PRODUCT_ID).withColumn("known_product", F.lit(True))
     known_categories = distinct_keys(categories.df, CATEGORY_ID).withColumn("known_category", F.lit(True))
     checked = (

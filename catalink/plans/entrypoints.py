@@ -282,6 +282,15 @@ def stream_category_counts(spark: SparkSession, root: str) -> DataFrame:
     return link_tally.tallied_category_counts(*_tally_links(spark, root))
 
 
+def stream_link_quality_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the links through the pair tally and return the current link-table profile."""
+    products, categories, _ = _tables(spark, root)
+    work = run_folder(spark, "pair_tally")
+    arrivals = _arrivals(spark, root, LINKS_SCHEMA, LINKS_TABLE)
+    link_tally.start_pair_tally(arrivals, f"{work}/tally", f"{work}/checkpoint").awaitTermination()
+    return link_tally.tallied_link_quality(products, categories, spark, f"{work}/tally")
+
+
 def stream_coverage_stats(spark: SparkSession, root: str) -> DataFrame:
     """Stream the links through the tally and return the current coverage."""
     return link_tally.tallied_coverage(*_tally_links(spark, root))

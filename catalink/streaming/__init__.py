@@ -6,7 +6,9 @@ from catalink.streaming.link_tally import (
     current_tally,
     start_link_tally,
     tallied_category_counts,
+    start_pair_tally,
     tallied_coverage,
+    tallied_link_quality,
 )
 from catalink.streaming.listings import start_pairs_stream, start_uncategorized_stream
 from catalink.streaming.sources import read_stream, start_file_sink, stream_source_path
@@ -25,4 +27,6 @@ __all__ = [
     "stream_source_path",
     "tallied_category_counts",
     "tallied_coverage",
+    "tallied_link_quality",
+    "start_pair_tally",
 ]

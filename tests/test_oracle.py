@@ -134,6 +134,7 @@ STREAMS = [
     (q.stream_uncategorized_arrivals, q.uncategorized_new_products),
     (q.stream_category_counts, q.category_counts),
     (q.stream_coverage_stats, q.coverage_stats),
+    (q.stream_link_quality_counts, q.link_quality_counts),
 ]
 
 
