@@ -288,7 +288,7 @@ def stream_link_quality_counts(spark: SparkSession, root: str) -> DataFrame:
     work = run_folder(spark, "pair_tally")
     arrivals = _arrivals(spark, root, LINKS_SCHEMA, LINKS_TABLE)
     link_tally.start_pair_tally(arrivals, f"{work}/tally", f"{work}/checkpoint").awaitTermination()
-    return link_tally.tallied_link_quality(products, categories, spark, f"{work}/tally")
+    return link_tally.tallied_link_quality(products, categories, link_tally.current_pair_tally(spark, f"{work}/tally"))
 
 
 def stream_coverage_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from catalink.streaming.append import appended_listings, grown_products, start_product_append
 from catalink.streaming.link_tally import (
     compact_tally,
+    current_pair_tally,
     current_tally,
     start_link_tally,
     tallied_category_counts,
@@ -16,6 +17,7 @@ from catalink.streaming.sources import read_stream, start_file_sink, stream_sour
 __all__ = [
     "appended_listings",
     "compact_tally",
+    "current_pair_tally",
     "current_tally",
     "grown_products",
     "read_stream",
