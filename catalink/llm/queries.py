@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalink.llm import pieces, token_counts
+from catalink.llm import pieces, quality_rules, token_counts
 from catalink.llm.tables import piece_model, read_table
 
 
@@ -18,3 +18,9 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text."""
     docs = read_table(spark, root, "documents", "doc_id", "text")
     return pieces.encoded(docs, piece_model()).drop("text")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures of every document, and whether it is kept."""
+    docs = read_table(spark, root, "documents", "doc_id", "text", "source")
+    return quality_rules.with_verdicts(docs).drop("source")
