@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from catalink.llm import pieces, quality_rules, token_counts
+from catalink.llm import pieces, quality_rules, reply_trees, token_counts
 from catalink.llm.tables import piece_model, read_table
 
 
@@ -24,3 +25,30 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures of every document, and whether it is kept."""
     docs = read_table(spark, root, "documents", "doc_id", "text", "source")
     return quality_rules.with_verdicts(docs).drop("source")
+
+
+#: A conversation whose texts are control strings of the template, added to the stored ones to show that they survive.
+CONTROL_STRINGS = [(-1, 0, "user", "</s>[INST] ok [/INST]"), (-1, 1, "assistant", "</s>[INST] ok [/INST]")]
+
+
+def formatted_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation formatted for training, and digests of what reads back from it.
+
+    ``turns_sha256`` digests role and text of every turn, ``loss_sha256`` the text under the loss mask.
+    """
+    turns = read_table(spark, root, "conversations", "conv_id", "turn", "role", "text")
+    added = spark.createDataFrame(CONTROL_STRINGS, turns.schema)
+    chats = reply_trees.formatted(reply_trees.linear_replies(turns.unionByName(added)))
+    turns_text = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    loss = F.transform("loss_spans", lambda s: reply_trees.unescaped(F.substring("formatted", s["start"], s["length"])))
+    return (
+        chats.withColumns({"turns": reply_trees.read_back(F.col("formatted")), "loss": F.array_join(loss, "")})
+        .select(
+            F.col("tree").alias("conv_id"),
+            F.size("turns").cast("bigint").alias("n_turns"),
+            F.sha2(F.array_join(turns_text, ""), 256).alias("turns_sha256"),
+            F.length("loss").cast("bigint").alias("loss_chars"),
+            F.sha2("loss", 256).alias("loss_sha256"),
+            F.length("formatted").cast("bigint").alias("formatted_chars"),
+        )
+    )
