@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalink.llm import pieces, quality_rules, reply_trees, token_counts
+from catalink.llm import pieces, quality_rules, reply_trees, secrets, token_counts
 from catalink.llm.tables import piece_model, read_table
 
 
@@ -52,3 +52,18 @@ def formatted_conversations(spark: SparkSession, root: str) -> DataFrame:
             F.length("formatted").cast("bigint").alias("formatted_chars"),
         )
     )
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """The credentials in every document: how many of each kind, and where they stand."""
+    found = secrets.with_secrets(read_table(spark, root, "documents", "doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+    return found.select(
+        "doc_id",
+        of("assign").alias("n_assign"),
+        of("access").alias("n_access"),
+        of("hex").alias("n_hex"),
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
