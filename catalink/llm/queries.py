@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalink.llm import pieces, quality_rules, reply_trees, secrets, token_counts
+from catalink.llm import main_text, pieces, quality_rules, reply_trees, secrets, token_counts
 from catalink.llm.tables import piece_model, read_table
 
 
@@ -67,3 +67,8 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
         listed("secrets").alias("spans"),
     )
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every stored web page."""
+    return main_text.with_main_text(read_table(spark, root, "pages", "page_id", "url", "html")).drop("html")
