@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalink.llm import main_text, pieces, quality_rules, reply_trees, secrets, token_counts
+from catalink.llm import main_text, mixing, pieces, quality_rules, reply_trees, secrets, token_counts
 from catalink.llm.tables import piece_model, read_table
 
 
@@ -72,3 +72,9 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every stored web page."""
     return main_text.with_main_text(read_table(spark, root, "pages", "page_id", "url", "html")).drop("html")
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents to train on, how often and in which order, so that small sources count for more."""
+    docs = read_table(spark, root, "documents", "doc_id", "text", "source")
+    return mixing.mixed(docs, piece_model()).drop("text")
