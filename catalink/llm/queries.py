@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalink.llm import main_text, mixing, pieces, quality_rules, reply_trees, secrets, token_counts
+from catalink.llm import jaccard_join, main_text, mixing, pieces, quality_rules, reply_trees, secrets, token_counts
 from catalink.llm.tables import piece_model, read_table
 
 
@@ -78,3 +78,8 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Which documents to train on, how often and in which order, so that small sources count for more."""
     docs = read_table(spark, root, "documents", "doc_id", "text", "source")
     return mixing.mixed(docs, piece_model()).drop("text")
+
+
+def document_components(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are near copies of each other, on shingles of five words."""
+    return jaccard_join.with_components(read_table(spark, root, "documents", "doc_id", "text"))
