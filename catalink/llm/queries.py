@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalink.llm import jaccard_join, main_text, mixing, pieces, quality_rules, reply_trees, secrets, token_counts
+from catalink.llm import jaccard_join, lm_scores, main_text, mixing, pieces, quality_rules, reply_trees, secrets, token_counts
 from catalink.llm.tables import piece_model, read_table
 
 
@@ -83,3 +83,8 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 def document_components(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are near copies of each other, on shingles of five words."""
     return jaccard_join.with_components(read_table(spark, root, "documents", "doc_id", "text"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is under a language model learnt from nine tenths of them."""
+    return lm_scores.with_scores(read_table(spark, root, "documents", "doc_id", "text"))
