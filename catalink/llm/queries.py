@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalink.llm import jaccard_join, lm_scores, main_text, mixing, pieces, quality_rules, reply_trees, secrets, token_counts
+from catalink.llm import jaccard_join, lm_scores, main_text, mixing, pieces, quality_rules, reply_trees, secrets, token_counts, top_k_search
 from catalink.llm.tables import piece_model, read_table
 
 
@@ -88,3 +88,9 @@ def document_components(spark: SparkSession, root: str) -> DataFrame:
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely every document is under a language model learnt from nine tenths of them."""
     return lm_scores.with_scores(read_table(spark, root, "documents", "doc_id", "text"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth embedding."""
+    vectors = read_table(spark, root, "embeddings", "vec_id", "embedding")
+    return top_k_search.top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
