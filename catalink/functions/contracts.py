@@ -9,7 +9,7 @@ never make a join ambiguous.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -28,6 +28,7 @@ LINK_COLUMNS = (PRODUCT_ID, CATEGORY_ID)
 PRODUCTS_LABEL = "products_df"
 CATEGORIES_LABEL = "categories_df"
 LINKS_LABEL = "product_categories_df"
+NEW_PRODUCTS_LABEL = "new_products_df"
 
 CATALOG_CONTRACT = (
     (PRODUCTS_LABEL, PRODUCT_COLUMNS),
@@ -49,6 +50,14 @@ def missing_columns(df: DataFrame, required: Sequence[str]) -> list[str]:
     return [name for name in required if name not in present]
 
 
+def check_names(label: str, present: Iterable[str], required: Iterable[str]) -> None:
+    """Raise ``ValueError`` with the label and every required name that is not present."""
+    present = set(present)
+    missing = [name for name in required if name not in present]
+    if missing:
+        raise ValueError(f"{label} is missing required columns: {missing}")
+
+
 def check_columns(*tables: tuple[str, DataFrame, Sequence[str]]) -> None:
     """Raise ``ValueError`` for the first table that lacks required columns.
 
@@ -56,9 +65,7 @@ def check_columns(*tables: tuple[str, DataFrame, Sequence[str]]) -> None:
     names the label and every missing column of that table.
     """
     for label, df, required in tables:
-        missing = missing_columns(df, required)
-        if missing:
-            raise ValueError(f"{label} is missing required columns: {missing}")
+        check_names(label, df.columns, required)
 
 
 def project(df: DataFrame, required: Sequence[str]) -> DataFrame:

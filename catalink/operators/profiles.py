@@ -16,6 +16,7 @@ from catalink.functions.contracts import (
     CATEGORY_ID,
     CATEGORY_NAME,
     LINK_COLUMNS,
+    NEW_PRODUCTS_LABEL,
     PRODUCT_COLUMNS,
     PRODUCT_ID,
     PRODUCT_NAME,
@@ -24,20 +25,10 @@ from catalink.functions.contracts import (
     check_columns,
     project,
 )
-from catalink.operators.append import NEW_PRODUCTS_LABEL
 from catalink.operators.joins import distinct_keys, keyed, unkeyed
 from catalink.operators.listing import probe_categories
 
 # Reference SQL (DuckDB dialect) over views named like the tables.
-CATEGORY_PRODUCT_COUNTS_SQL = """
-SELECT c.category_name, count(p.product_id) AS product_count
-FROM categories c
-LEFT JOIN product_categories pc ON c.category_id = pc.category_id
-LEFT JOIN products p ON pc.product_id = p.product_id
-GROUP BY c.category_id, c.category_name
-ORDER BY product_count DESC, c.category_name NULLS FIRST
-"""
-
 DUPLICATE_PRODUCT_NAMES_SQL = """
 SELECT product_name, count(DISTINCT product_id) AS id_count
 FROM products
@@ -62,27 +53,19 @@ FROM keyed k JOIN shared s ON k.name_key = s.name_key
 ORDER BY k.name_key, k.category_name, k.category_id NULLS FIRST
 """
 
-KNOWN_ID_LISTINGS_SQL = """
-SELECT n.product_id, n.product_name,
-       NOT EXISTS (SELECT 1 FROM products p
-                   WHERE p.product_id = n.product_id AND p.product_name = n.product_name) AS renamed
-FROM new_products n
-WHERE EXISTS (SELECT 1 FROM products p WHERE p.product_id = n.product_id)
-"""
-
 
 def category_product_counts(products: DataFrame, categories: DataFrame, links: DataFrame) -> DataFrame:
     """Per category, the number of product rows linked to it, largest first.
 
     One row per distinct (category_id, category_name) of categories; the id is
-    not returned. Each link row counts once per product row of its id, so a
-    repeated link or product row counts again; links to unlisted products and
-    NULL keys count nothing, and an unused category gets 0.
-
-    Links are first reduced to one row per (product, category) with a
-    multiplicity and products to one row per id with a row count, so the
-    category that holds a tenth of all links is combined map-side before its
-    shuffle.
+    not returned. A product row counts once for a category it is linked to,
+    however often the link or the category row repeats; links to unlisted
+    products and NULL keys count nothing, and an unused category gets 0.
+
+    Links are first reduced to the listed categories and to one row per (product,
+    category), and products to one row per id with a row count, so the category
+    that holds a tenth of all links is combined map-side before its shuffle.
+    What is joined back is then no larger than the category table.
     """
     check_catalog(products, categories, links)
     probed = probe_categories(categories)
@@ -92,23 +75,23 @@ def category_product_counts(products: DataFrame, categories: DataFrame, links: D
     )
     link_pairs = (
         keyed(keyed(links, PRODUCT_ID), CATEGORY_ID)
-        .groupBy(PRODUCT_ID, CATEGORY_ID)
-        .agg(F.count(F.lit(1)).alias("link_rows"))
+        .join(probed.side(distinct_keys(probed.df, CATEGORY_ID)), CATEGORY_ID, "left_semi")
+        .select(PRODUCT_ID, CATEGORY_ID)
+        .distinct()
     )
     per_category = (
         link_pairs.join(product_rows, PRODUCT_ID, "inner")
         .groupBy(CATEGORY_ID)
-        .agg(F.sum(F.col("link_rows") * F.col("product_rows")).alias("linked"))
+        .agg(F.sum("product_rows").alias("linked"))
     )
     present = (
         keyed(probed.df, CATEGORY_ID)
-        .groupBy(CATEGORY_ID, CATEGORY_NAME)
-        .agg(F.count(F.lit(1)).alias("category_rows"))
+        .distinct()
         .join(probed.side(per_category), CATEGORY_ID, "left")
         .select(
             CATEGORY_ID,
             CATEGORY_NAME,
-            (F.col("category_rows") * F.coalesce(F.col("linked"), F.lit(0))).cast("bigint").alias("product_count"),
+            F.coalesce(F.col("linked"), F.lit(0)).cast("bigint").alias("product_count"),
         )
     )
     absent = unkeyed(probed.df, CATEGORY_ID).select(
@@ -175,23 +158,20 @@ def known_id_listings(products: DataFrame, new_products: DataFrame) -> DataFrame
     """Incoming listings whose id is already listed, flagged ``renamed`` when no
     listed row carries the same id and name (order open).
 
-    Every matching incoming row is returned as it comes. Both checks are joins
-    against distinct keys of the product table, so no listing fans out.
+    Every matching incoming row is returned as it comes; a NULL name equals a NULL
+    name. Products are first reduced to the incoming ids, which are few, so their
+    names are only compared for those; no listing fans out.
     """
     check_columns(
         (PRODUCTS_LABEL, products, PRODUCT_COLUMNS),
         (NEW_PRODUCTS_LABEL, new_products, PRODUCT_COLUMNS),
     )
-    products = keyed(project(products, PRODUCT_COLUMNS), PRODUCT_ID)
-    same = (
-        products.where(F.col(PRODUCT_NAME).isNotNull())
-        .select(PRODUCT_ID, PRODUCT_NAME)
-        .distinct()
-        .withColumn("same_name", F.lit(True))
-    )
-    listed = keyed(project(new_products, PRODUCT_COLUMNS), PRODUCT_ID).join(
-        distinct_keys(products, PRODUCT_ID), PRODUCT_ID, "left_semi"
-    )
-    return listed.join(same, [PRODUCT_ID, PRODUCT_NAME], "left").select(
-        PRODUCT_ID, PRODUCT_NAME, F.col("same_name").isNull().alias("renamed")
+    incoming = keyed(project(new_products, PRODUCT_COLUMNS), PRODUCT_ID)
+    listed = (
+        keyed(project(products, PRODUCT_COLUMNS), PRODUCT_ID)
+        .join(distinct_keys(incoming, PRODUCT_ID), PRODUCT_ID, "left_semi")
+        .groupBy(PRODUCT_ID)
+        .agg(F.collect_set(PRODUCT_NAME).alias("names"), F.max(F.col(PRODUCT_NAME).isNull()).alias("unnamed"))
     )
+    known = F.when(F.col(PRODUCT_NAME).isNull(), F.col("unnamed")).otherwise(F.array_contains("names", F.col(PRODUCT_NAME)))
+    return incoming.join(listed, PRODUCT_ID).select(PRODUCT_ID, PRODUCT_NAME, (~known).alias("renamed"))

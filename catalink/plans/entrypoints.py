@@ -9,6 +9,8 @@ their files in a new folder under the session's work root
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from catalink.functions.contracts import column_report
@@ -16,17 +18,17 @@ from catalink.operators import append as append_ops
 from catalink.operators import listing, profiles, summaries
 from catalink.plans import jobs
 from catalink.plans.report import catalog_report
-from catalink.sources.storage import read_written, run_folder
+from catalink.sources.storage import read_written, run_folder, write_table
 from catalink.sources.catalog import (
+    CATEGORIES_TABLE,
     LINKS_SCHEMA,
     LINKS_TABLE,
     NEW_PRODUCTS_TABLE,
     PRODUCTS_SCHEMA,
+    PRODUCTS_TABLE,
     load_catalog,
     load_new_products,
-    read_categories,
-    read_links,
-    read_products,
+    load_mapped_catalog,
     table_path,
 )
 from catalink.sources.views import category_counts_sql
@@ -51,7 +53,7 @@ def _with_new_products(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
 
 
 def _arrivals(spark: SparkSession, root: str, schema: str, table: str) -> DataFrame:
-    return read_stream(spark, stream_source_path(table_path(root, table)), schema)
+    return read_stream(spark, stream_source_path(table_path(root, table)), schema, label=f"{table}_df")
 
 
 # Listings -------------------------------------------------------------------
@@ -64,10 +66,8 @@ def catalog_load(spark: SparkSession, root: str) -> DataFrame:
 
 def column_contract_check(spark: SparkSession, root: str) -> DataFrame:
     """Per input table, the required columns it lacks; fails on the first bad table."""
-    products = read_products(spark, table_path(root, "products"))
-    categories = read_categories(spark, table_path(root, "categories"))
-    links = read_links(spark, table_path(root, LINKS_TABLE))
-    return column_report(spark, products, categories, links, strict=True)
+    stored = [spark.read.parquet(table_path(root, table)) for table in (PRODUCTS_TABLE, CATEGORIES_TABLE, LINKS_TABLE)]
+    return column_report(spark, *stored, strict=True)
 
 
 def product_category_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -121,6 +121,25 @@ def uncategorized_new_products(spark: SparkSession, root: str) -> DataFrame:
     return listing.uncategorized_products(new_products, links)
 
 
+#: A parts database read as a catalog: parts are products, suppliers categories, and line items links.
+PARTS_AS_CATALOG = {
+    "products": ("part", {"product_id": "p_partkey", "product_name": "p_name"}),
+    "categories": ("supplier", {"category_id": "s_suppkey", "category_name": "s_name"}),
+    "product_categories": ("lineitem", {"product_id": "l_partkey", "category_id": "l_suppkey"}),
+}
+
+
+def import_mapped_catalog(
+    spark: SparkSession, root: str, mapping: Mapping[str, tuple[str, Mapping[str, str]]] = PARTS_AS_CATALOG
+) -> DataFrame:
+    """Write a catalog stored under other names as a catalog store, and return its product-category listing."""
+    out = run_folder(spark, "import_catalog")
+    imported = load_mapped_catalog(spark, root, mapping)
+    for table, df in ((PRODUCTS_TABLE, imported.products), (CATEGORIES_TABLE, imported.categories), (LINKS_TABLE, imported.links)):
+        write_table(df, table_path(out, table))
+    return full_listing(spark, out)
+
+
 # Summaries ------------------------------------------------------------------
 
 
@@ -202,12 +221,14 @@ def known_id_listings(spark: SparkSession, root: str) -> DataFrame:
 # Appends --------------------------------------------------------------------
 
 
-def append_products(spark: SparkSession, root: str) -> DataFrame:
-    """Append the new listings to the product table's append log and return the grown table."""
-    products, _, _ = _tables(spark, root)
-    work = run_folder(spark, "append_products")
-    new_listings = stream_source_path(table_path(root, NEW_PRODUCTS_TABLE))
-    return jobs.append_new_listings(products, new_listings, f"{work}/appended", f"{work}/checkpoint")
+def append_products(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Write one product table of the stored products and the new listings, and return it.
+
+    Given the ``work`` folder of an earlier run, it resumes there.
+    """
+    work = work or run_folder(spark, "append_products")
+    stored, new = (stream_source_path(table_path(root, table)) for table in (PRODUCTS_TABLE, NEW_PRODUCTS_TABLE))
+    return jobs.append_new_listings(spark, stored, new, f"{work}/products", f"{work}/checkpoint")
 
 
 def pairs_after_append(spark: SparkSession, root: str) -> DataFrame:
@@ -238,59 +259,56 @@ def catalog_demo_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Streams --------------------------------------------------------------------
+# Each takes the ``work`` folder of an earlier run to resume it; without one it starts afresh.
 
 
-def stream_append_products(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the new listings into the product table and return the grown table."""
-    products, _, _ = _tables(spark, root)
-    work = run_folder(spark, "stream_append_products")
-    arrivals = _arrivals(spark, root, PRODUCTS_SCHEMA, NEW_PRODUCTS_TABLE)
-    stream_append.start_product_append(arrivals, f"{work}/appended", f"{work}/checkpoint").awaitTermination()
-    return stream_append.grown_products(products, f"{work}/appended")
+def stream_append_products(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stream products and new listings into one growing product table and return it."""
+    return append_products(spark, root, work or run_folder(spark, "stream_append_products"))
 
 
-def stream_new_product_pairs(spark: SparkSession, root: str) -> DataFrame:
+def stream_new_product_pairs(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream the new listings through the listing and return every emitted pair."""
     _, categories, links = _tables(spark, root)
-    work = run_folder(spark, "stream_new_product_pairs")
+    work = work or run_folder(spark, "stream_new_product_pairs")
     arrivals = _arrivals(spark, root, PRODUCTS_SCHEMA, NEW_PRODUCTS_TABLE)
     query = listings.start_pairs_stream(arrivals, categories, links, f"{work}/pairs", f"{work}/checkpoint")
     query.awaitTermination()
     return read_written(spark, f"{work}/pairs", jobs.PAIRS_SCHEMA)
 
 
-def stream_uncategorized_arrivals(spark: SparkSession, root: str) -> DataFrame:
+def stream_uncategorized_arrivals(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream the new listings and return the names reported as uncategorized."""
     _, _, links = _tables(spark, root)
-    work = run_folder(spark, "stream_uncategorized_arrivals")
+    work = work or run_folder(spark, "stream_uncategorized_arrivals")
     arrivals = _arrivals(spark, root, PRODUCTS_SCHEMA, NEW_PRODUCTS_TABLE)
     query = listings.start_uncategorized_stream(arrivals, links, f"{work}/names", f"{work}/checkpoint")
     query.awaitTermination()
     return read_written(spark, f"{work}/names", jobs.NAMES_SCHEMA)
 
 
-def _tally_links(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def _tally_links(spark: SparkSession, root: str, work: str | None = None) -> tuple[DataFrame, DataFrame]:
     products, categories, _ = _tables(spark, root)
-    work = run_folder(spark, "link_tally")
+    work = work or run_folder(spark, "link_tally")
     arrivals = _arrivals(spark, root, LINKS_SCHEMA, LINKS_TABLE)
     link_tally.start_link_tally(arrivals, categories, f"{work}/tally", f"{work}/checkpoint").awaitTermination()
     return products, link_tally.current_tally(spark, f"{work}/tally")
 
 
-def stream_category_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_category_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream the links through the tally and return the current per-product counts."""
-    return link_tally.tallied_category_counts(*_tally_links(spark, root))
+    return link_tally.tallied_category_counts(*_tally_links(spark, root, work))
 
 
-def stream_link_quality_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_link_quality_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream the links through the pair tally and return the current link-table profile."""
     products, categories, _ = _tables(spark, root)
-    work = run_folder(spark, "pair_tally")
+    work = work or run_folder(spark, "pair_tally")
     arrivals = _arrivals(spark, root, LINKS_SCHEMA, LINKS_TABLE)
     link_tally.start_pair_tally(arrivals, f"{work}/tally", f"{work}/checkpoint").awaitTermination()
     return link_tally.tallied_link_quality(products, categories, link_tally.current_pair_tally(spark, f"{work}/tally"))
 
 
-def stream_coverage_stats(spark: SparkSession, root: str) -> DataFrame:
+def stream_coverage_stats(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream the links through the tally and return the current coverage."""
-    return link_tally.tallied_coverage(*_tally_links(spark, root))
+    return link_tally.tallied_coverage(*_tally_links(spark, root, work))

@@ -7,9 +7,7 @@ from catalink.sources.catalog import (
     Catalog,
     load_catalog,
     load_new_products,
-    read_categories,
-    read_links,
-    read_products,
+    load_mapped_catalog,
     read_table,
     table_path,
 )
@@ -24,9 +22,7 @@ __all__ = [
     "category_counts_sql",
     "load_catalog",
     "load_new_products",
-    "read_categories",
-    "read_links",
-    "read_products",
+    "load_mapped_catalog",
     "read_table",
     "read_written",
     "register_views",

@@ -2,22 +2,30 @@
 
 A catalog store is a folder with one Parquet table per relation:
 ``products``, ``categories``, ``product_categories`` and, for appends,
-``new_products``. Tables are read with a declared schema (ids BIGINT, names
-STRING), so nothing is inferred, ids are never cast by the reader's guesswork,
-and only the contract columns reach the scan's ``ReadSchema``.
+``new_products``. The columns a table must have are looked up in the stored
+files before anything is read, so a missing one is an error and never a column of
+NULLs. Values keep their stored types, and only the contract columns reach the
+scan's ``ReadSchema``. Tables stored under other names are read with a mapping.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from catalink.functions.contracts import (
+    CATEGORIES_LABEL,
     CATEGORY_COLUMNS,
     LINK_COLUMNS,
+    LINKS_LABEL,
+    NEW_PRODUCTS_LABEL,
     PRODUCT_COLUMNS,
+    PRODUCTS_LABEL,
     check_catalog,
+    check_names,
     project,
 )
 
@@ -59,32 +67,45 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a Parquet table with a declared schema; extra stored columns are dropped."""
-    return spark.read.schema(schema).parquet(path)
+def read_table(
+    spark: SparkSession, path: str, label: str, required: tuple[str, ...], stored_as: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The ``required`` columns of a stored Parquet table, in their stored types.
 
+    ``stored_as`` gives the stored name of each column that is stored under another one. Raises
+    ``ValueError`` with ``label`` and all missing stored columns; names match case-sensitively.
+    """
+    stored = spark.read.parquet(path)
+    names = {column: (stored_as or {}).get(column, column) for column in required}
+    check_names(label, stored.columns, names.values())
+    return stored.select(*[F.col(f"`{name}`").alias(column) for column, name in names.items()])
 
-def read_products(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, PRODUCTS_SCHEMA)
-
-
-def read_categories(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, CATEGORIES_SCHEMA)
 
+def load_catalog(spark: SparkSession, root: str) -> Catalog:
+    """Read products, categories and links from a catalog store and check them, in this order."""
+    return Catalog.of(
+        read_table(spark, table_path(root, PRODUCTS_TABLE), PRODUCTS_LABEL, PRODUCT_COLUMNS),
+        read_table(spark, table_path(root, CATEGORIES_TABLE), CATEGORIES_LABEL, CATEGORY_COLUMNS),
+        read_table(spark, table_path(root, LINKS_TABLE), LINKS_LABEL, LINK_COLUMNS),
+    )
 
-def read_links(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, LINKS_SCHEMA)
 
+def load_mapped_catalog(spark: SparkSession, root: str, mapping: Mapping[str, tuple[str, Mapping[str, str]]]) -> Catalog:
+    """A catalog stored under other names.
 
-def load_catalog(spark: SparkSession, root: str) -> Catalog:
-    """Read products, categories and links from a catalog store and check them."""
-    return Catalog.of(
-        read_products(spark, table_path(root, PRODUCTS_TABLE)),
-        read_categories(spark, table_path(root, CATEGORIES_TABLE)),
-        read_links(spark, table_path(root, LINKS_TABLE)),
+    ``mapping`` gives, for ``products``, ``categories`` and ``product_categories``, the stored table and the
+    stored name of each required column.
+    """
+    contract = (
+        (PRODUCTS_TABLE, PRODUCTS_LABEL, PRODUCT_COLUMNS),
+        (CATEGORIES_TABLE, CATEGORIES_LABEL, CATEGORY_COLUMNS),
+        (LINKS_TABLE, LINKS_LABEL, LINK_COLUMNS),
+    )
+    return Catalog(
+        *[read_table(spark, table_path(root, mapping[t][0]), label, required, mapping[t][1]) for t, label, required in contract]
     )
 
 
 def load_new_products(spark: SparkSession, root: str) -> DataFrame:
     """Read the batch of incoming product listings of a catalog store."""
-    return read_products(spark, table_path(root, NEW_PRODUCTS_TABLE))
+    return read_table(spark, table_path(root, NEW_PRODUCTS_TABLE), NEW_PRODUCTS_LABEL, PRODUCT_COLUMNS)

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from catalink.functions.contracts import PRODUCT_COLUMNS, PRODUCTS_LABEL, check_columns, project
-from catalink.operators.append import NEW_PRODUCTS_LABEL, append_products
+from catalink.functions.contracts import NEW_PRODUCTS_LABEL, PRODUCT_COLUMNS, PRODUCTS_LABEL, check_columns, project
+from catalink.operators.append import append_products
 from catalink.sources.catalog import PRODUCTS_SCHEMA
 from catalink.sources.storage import read_written
 from catalink.streaming.sources import start_file_sink
@@ -34,6 +34,23 @@ def start_product_append(
     return start_file_sink(project(arrivals, PRODUCT_COLUMNS), log_path, checkpoint, available_now, processing_time)
 
 
+def start_product_table(
+    stored: DataFrame,
+    arrivals: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Write one product table that grows: first the rows of the stream ``stored``, then all that arrive.
+
+    Both are streams of files, so each row is in the table exactly once, however often the job stops
+    and is started again with the same ``checkpoint``.
+    """
+    check_columns((PRODUCTS_LABEL, stored, PRODUCT_COLUMNS), (NEW_PRODUCTS_LABEL, arrivals, PRODUCT_COLUMNS))
+    return start_file_sink(append_products(stored, arrivals), table_path, checkpoint, available_now, processing_time)
+
+
 def appended_listings(spark: SparkSession, log_path: str) -> DataFrame:
     """The listings committed to an append log so far."""
     return read_written(spark, log_path, PRODUCTS_SCHEMA)

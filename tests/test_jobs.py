@@ -21,7 +21,7 @@ from test_listing import (
     SAMPLE_PRODUCTS,
 )
 
-NEW_ITEMS = [(9, "Uncategorized Item 1"), (10, "Uncategorized Item 2")]
+NEW_ITEMS = [(21, "yarrow"), (22, "zinnia")]
 
 
 @pytest.fixture
@@ -32,14 +32,14 @@ def sample(spark):
 def test_append_then_recompute(spark, sample):
     products, categories, links = sample
     grown = append_products(products, spark.createDataFrame(NEW_ITEMS, PRODUCTS_SCHEMA))
-    assert grown.count() == 10
+    assert grown.count() == 5
     pairs = rows(listing.product_category_pairs(grown, categories, links))
-    assert len(pairs) == 18
-    assert [p for p in pairs if p[1] is None] == [("Uncategorized Item 1", None), ("Uncategorized Item 2", None)]
-    assert rows(listing.uncategorized_products(grown, links)) == [("Uncategorized Item 1",), ("Uncategorized Item 2",)]
+    assert len(pairs) == 8
+    assert [p for p in pairs if p[1] is None] == [("yarrow", None), ("zinnia", None)]
+    assert rows(listing.uncategorized_products(grown, links)) == [("yarrow",), ("zinnia",)]
     lists = rows(summaries.category_lists(grown, categories, links))
-    assert lists[-2:] == [("Uncategorized Item 1", 0, []), ("Uncategorized Item 2", 0, [])]
-    assert rows(summaries.coverage_stats(grown, categories, links)) == [(10, 8, 2, 80.0)]
+    assert lists[-2:] == [("yarrow", 0, []), ("zinnia", 0, [])]
+    assert rows(summaries.coverage_stats(grown, categories, links)) == [(5, 3, 2, 60.0)]
 
 
 def test_append_is_by_name_and_keeps_repeats(spark):
@@ -56,15 +56,27 @@ def test_append_checks_both_inputs(spark):
 
 
 def test_appending_twice_keeps_rows_once(spark, sample, scratch):
-    products = sample[0]
-    inbox = f"{scratch}/inbox"
+    inbox, stored = f"{scratch}/inbox", f"{scratch}/stored"
+    sample[0].write.parquet(stored)
     spark.createDataFrame(NEW_ITEMS[:1], PRODUCTS_SCHEMA).write.parquet(f"{inbox}/first")
-    log, checkpoint = f"{scratch}/appended", f"{scratch}/checkpoint"
-    jobs.append_new_listings(products, f"{inbox}/*", log, checkpoint)
+    table, checkpoint = f"{scratch}/products", f"{scratch}/checkpoint"
+    jobs.append_new_listings(spark, stored, f"{inbox}/*", table, checkpoint)
     spark.createDataFrame(NEW_ITEMS[1:], PRODUCTS_SCHEMA).write.parquet(f"{inbox}/second")
-    jobs.append_new_listings(products, f"{inbox}/*", log, checkpoint)
-    grown = jobs.append_new_listings(products, f"{inbox}/*", log, checkpoint)
-    assert as_bag(rows(grown)) == as_bag(SAMPLE_PRODUCTS + NEW_ITEMS)
+    jobs.append_new_listings(spark, stored, f"{inbox}/*", table, checkpoint)
+    jobs.append_new_listings(spark, stored, f"{inbox}/*", table, checkpoint)
+    assert as_bag(rows(spark.read.parquet(table))) == as_bag(SAMPLE_PRODUCTS + NEW_ITEMS)
+
+
+def test_a_common_name_is_sorted_in_several_partitions(spark):
+    names = spark.range(0, 40_000, 1, 8).selectExpr("if(id % 10 < 9, 'common', cast(id AS STRING)) AS name")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small partitions stay apart
+    try:
+        ordered = jobs.in_order(names)
+        sizes = [len(part) for part in ordered.rdd.glom().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(sizes) < 20_000
+    assert rows(ordered) == sorted(rows(names))
 
 
 def test_a_written_table_is_never_replaced(spark, scratch):
@@ -96,7 +108,7 @@ def test_catalog_report_writes_every_step(spark, scratch):
         listing.product_category_pairs(products, categories, links)
     )
     assert rows(jobs.read_sorted_names(spark, step_path(out, "uncategorized"))) == [("bolt",), ("file",), ("gauge",)]
-    assert as_bag(table("appended_products")) == as_bag(NEW_ITEMS + [(2, "bolt"), (None, "gauge")])
+    assert as_bag(table("append_products")) == as_bag(rows(grown))
     assert rows(jobs.read_sorted_pairs(spark, step_path(out, "pairs_after_append"))) == rows(
         listing.product_category_pairs(grown, categories, links)
     )
@@ -110,4 +122,4 @@ def test_catalog_report_writes_every_step(spark, scratch):
     # A rerun goes to a new folder and gives the same answer; the first run's tables stay.
     again = rows(catalog_report(Catalog.of(products, categories, links), new, f"{scratch}/again"))
     assert again == coverage
-    assert len(table("appended_products")) == 4
+    assert len(table("append_products")) == 16

@@ -10,35 +10,21 @@ from __future__ import annotations
 import pytest
 
 from catalink.operators import append as append_ops
-from catalink.operators import listing, profiles, summaries
+from catalink.operators import profiles, summaries
 from catalink.plans import entrypoints as q
 from conftest import duck_store
-from helpers import as_bag, canon, rows
+from expected import Expected
+from helpers import as_bag, canon, catalog, rows
 
 # query, reference SQL, whether the SQL fixes the full row order
 CASES = [
-    (q.product_category_pairs, listing.PRODUCT_CATEGORY_PAIRS_SQL, True),
-    (q.full_listing, listing.PRODUCT_CATEGORY_PAIRS_SQL, True),
-    (q.uncategorized_products, listing.UNCATEGORIZED_PRODUCTS_SQL, True),
-    (q.categorized_pairs, listing.CATEGORIZED_PAIRS_SQL, True),
-    (q.categorized_products, listing.CATEGORIZED_PRODUCTS_SQL, False),
-    (q.unresolved_pairs, listing.UNRESOLVED_PAIRS_SQL, True),
-    (q.pairs_preview, listing.PAIRS_PREVIEW_SQL, True),
-    (q.uncategorized_preview, listing.UNCATEGORIZED_PREVIEW_SQL, True),
-    (q.category_counts, summaries.CATEGORY_COUNTS_SQL, False),
-    (q.sql_over_views, summaries.CATEGORY_COUNTS_SQL, False),
-    (q.category_lists, summaries.CATEGORY_LISTS_SQL, False),
-    (q.top_products_by_category_count, summaries.TOP_PRODUCTS_BY_CATEGORY_COUNT_SQL, True),
-    (q.products_with_zero_categories, summaries.PRODUCTS_WITH_ZERO_CATEGORIES_SQL, False),
     (q.table_counts, summaries.TABLE_COUNTS_SQL, True),
     (q.coverage_stats, summaries.COVERAGE_STATS_SQL, True),
     (q.categorized_product_count, summaries.CATEGORIZED_PRODUCT_COUNT_SQL, True),
     (q.link_quality_counts, summaries.LINK_QUALITY_COUNTS_SQL, True),
     (q.append_products, append_ops.APPEND_PRODUCTS_SQL, False),
     (q.catalog_load, "SELECT product_id, category_id FROM product_categories", False),
-    (q.category_product_counts, profiles.CATEGORY_PRODUCT_COUNTS_SQL, True),
     (q.duplicate_product_names, profiles.DUPLICATE_PRODUCT_NAMES_SQL, True),
-    (q.known_id_listings, profiles.KNOWN_ID_LISTINGS_SQL, False),
     (q.category_name_variants, profiles.CATEGORY_NAME_VARIANTS_SQL, True),
 ]
 
@@ -49,14 +35,33 @@ GROWN = (
     "UNION ALL SELECT product_id, product_name FROM stored_new_products"
 )
 REBOUND = [
-    (q.pairs_after_append, listing.PRODUCT_CATEGORY_PAIRS_SQL, GROWN, True),
-    (q.uncategorized_after_append, listing.UNCATEGORIZED_PRODUCTS_SQL, GROWN, True),
-    (q.category_lists_after_append, summaries.CATEGORY_LISTS_SQL, GROWN, False),
-    (q.category_counts_after_append, summaries.CATEGORY_COUNTS_SQL, GROWN, False),
     (q.coverage_after_append, summaries.COVERAGE_STATS_SQL, GROWN, True),
     (q.catalog_demo_report, summaries.COVERAGE_STATS_SQL, GROWN, True),
-    (q.new_product_pairs, listing.PRODUCT_CATEGORY_PAIRS_SQL, "SELECT * FROM stored_new_products", True),
-    (q.uncategorized_new_products, listing.UNCATEGORIZED_PRODUCTS_SQL, "SELECT * FROM stored_new_products", True),
+]
+
+# query, its answer worked out in Python, the product tables it reads, whether the order is fixed
+GROWN_TABLES = ("products", "new_products")
+LISTED = [
+    (q.product_category_pairs, Expected.pairs, (), True),
+    (q.full_listing, Expected.pairs, (), True),
+    (q.uncategorized_products, Expected.uncategorized_products, (), True),
+    (q.categorized_pairs, Expected.categorized_pairs, (), True),
+    (q.categorized_products, Expected.categorized_products, (), False),
+    (q.unresolved_pairs, Expected.unresolved_pairs, (), True),
+    (q.pairs_preview, lambda e: e.pairs()[:20], (), True),
+    (q.uncategorized_preview, lambda e: e.uncategorized_products()[:20], (), True),
+    (q.category_counts, Expected.counts, (), False),
+    (q.sql_over_views, Expected.counts, (), False),
+    (q.category_lists, Expected.lists, (), False),
+    (q.top_products_by_category_count, lambda e: e.counts()[:20], (), True),
+    (q.products_with_zero_categories, lambda e: [r for r in e.counts() if not r[1]], (), False),
+    (q.category_product_counts, Expected.category_product_counts, (), False),
+    (q.pairs_after_append, Expected.pairs, GROWN_TABLES, True),
+    (q.uncategorized_after_append, Expected.uncategorized_products, GROWN_TABLES, True),
+    (q.category_lists_after_append, Expected.lists, GROWN_TABLES, False),
+    (q.category_counts_after_append, Expected.counts, GROWN_TABLES, False),
+    (q.new_product_pairs, Expected.pairs, ("new_products",), True),
+    (q.uncategorized_new_products, Expected.uncategorized_products, ("new_products",), True),
 ]
 
 STORES = ["odd", "sf0.01"]
@@ -74,6 +79,15 @@ def _check_count_order(got, count_at=1):
     assert counts == sorted(counts, reverse=True)
 
 
+@pytest.mark.parametrize("store", STORES)
+@pytest.mark.parametrize("query,answer,tables,ordered", LISTED, ids=[c[0].__name__ for c in LISTED])
+def test_matches_answers_worked_out_by_row(spark, data_dir, store, query, answer, tables, ordered):
+    got = rows(query(spark, str(data_dir / store)))
+    _compare(got, answer(Expected(data_dir / store, *tables)), ordered)
+    if answer in (Expected.counts, Expected.lists):
+        _check_count_order(got)
+
+
 @pytest.mark.parametrize("store", STORES)
 @pytest.mark.parametrize("query,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, data_dir, store, query, sql, ordered):
@@ -81,8 +95,6 @@ def test_matches_reference_sql(spark, data_dir, store, query, sql, ordered):
     got = rows(query(spark, str(root)))
     expected = duck_store(root).execute(sql).fetchall()
     _compare(got, expected, ordered)
-    if query in (q.category_counts, q.sql_over_views, q.category_lists):
-        _check_count_order(got)
 
 
 @pytest.mark.parametrize("store", STORES)
@@ -103,8 +115,7 @@ def test_category_lists_order_on_ties(spark, data_dir):
 def test_lists_preview_fixed_part(spark, data_dir):
     root = data_dir / "odd"
     got = rows(q.category_lists_preview(spark, str(root)))
-    expected = duck_store(root).execute(summaries.CATEGORY_LISTS_SQL + " LIMIT 20").fetchall()
-    assert [(n, c) for n, c, _ in got] == [(n, c) for n, c, _ in expected]
+    assert [(n, c) for n, c, _ in got] == Expected(root).counts()[:20]
     for _, count, names in got:
         assert len(names) == count
 
@@ -114,6 +125,48 @@ def test_column_contract_check(spark, data_dir):
     assert got == [("products_df", []), ("categories_df", []), ("product_categories_df", [])]
 
 
+CHECKED = [
+    (q.column_contract_check, "products", "products_df"),
+    (q.product_category_pairs, "categories", "categories_df"),
+    (q.uncategorized_products, "product_categories", "product_categories_df"),
+    (q.catalog_load, "products", "products_df"),
+    (q.full_listing, "product_categories", "product_categories_df"),
+    (q.category_counts, "categories", "categories_df"),
+    (q.new_product_pairs, "new_products", "new_products_df"),
+    (q.uncategorized_new_products, "new_products", "new_products_df"),
+    (q.append_products, "new_products", "new_products_df"),
+    (q.stream_append_products, "products", "products_df"),
+]
+
+
+@pytest.mark.parametrize("query,table,label", CHECKED, ids=[c[0].__name__ for c in CHECKED])
+def test_a_stored_table_without_its_columns_is_an_error(spark, tmp_path, query, table, label):
+    tables = dict(zip(("products", "categories", "product_categories"), catalog(spark, [(1, "a")], [(2, "x")], [(1, 2)])))
+    tables["new_products"] = tables["products"]
+    for name, df in tables.items():
+        stored = df.toDF(*[c.upper() for c in df.columns]) if name == table else df
+        stored.write.parquet(f"{tmp_path}/{name}.parquet")
+    first, second = tables[table].columns
+    with pytest.raises(ValueError, match=rf"{label} .*\['{first}', '{second}'\]"):
+        query(spark, str(tmp_path))
+
+
+def test_a_catalog_under_other_names_is_imported(spark, tmp_path):
+    spark.createDataFrame([("p1", "rake"), ("p2", "spade")], "code STRING, title STRING").write.parquet(f"{tmp_path}/goods.parquet")
+    spark.createDataFrame([("c1", "garden")], "shelf STRING, label STRING").write.parquet(f"{tmp_path}/shelves.parquet")
+    spark.createDataFrame([("p1", "c1"), ("p1", "c1"), ("p9", "c1")], "code STRING, shelf STRING").write.parquet(f"{tmp_path}/places.parquet")
+    mapping = {
+        "products": ("goods", {"product_id": "code", "product_name": "title"}),
+        "categories": ("shelves", {"category_id": "shelf", "category_name": "label"}),
+        "product_categories": ("places", {"product_id": "code", "category_id": "shelf"}),
+    }
+    got = rows(q.import_mapped_catalog(spark, str(tmp_path), mapping))
+    assert got == [("rake", "garden"), ("rake", "garden"), ("spade", None)]
+    mapping["categories"] = ("shelves", {"category_id": "id", "category_name": "name"})
+    with pytest.raises(ValueError, match=r"categories_df .*\['id', 'name'\]"):
+        q.import_mapped_catalog(spark, str(tmp_path), mapping)
+
+
 @pytest.mark.parametrize("store", STORES)
 def test_approximate_counts_within_five_percent(spark, data_dir, store):
     root = str(data_dir / store)

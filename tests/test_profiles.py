@@ -16,8 +16,19 @@ def dirty(spark):
 
 
 def test_category_product_counts(dirty):
-    # metal: product 1 twice (a repeated link), product 2 once, product 10 twice (a repeated product row).
-    assert rows(profiles.category_product_counts(*dirty)) == [("metal", 5), ("tools", 2), (None, 1), ("unused", 0)]
+    # metal: products 1 (its link repeats) and 2, and both rows of product 10.
+    assert rows(profiles.category_product_counts(*dirty)) == [("metal", 4), ("tools", 2), (None, 1), ("unused", 0)]
+
+
+def test_repeated_category_rows_count_products_once(spark):
+    tables = catalog(spark, [(1, "a")], [(5, "x"), (5, "x"), (5, "y")], [(1, 5), (1, 5)])
+    assert rows(profiles.category_product_counts(*tables)) == [("x", 1), ("y", 1)]
+
+
+def test_a_missing_name_is_not_a_new_name(spark):
+    listed = spark.createDataFrame([(1, None), (2, "b")], PRODUCTS_SCHEMA)
+    new = spark.createDataFrame([(1, None), (1, "a"), (2, None)], PRODUCTS_SCHEMA)
+    assert as_bag(rows(profiles.known_id_listings(listed, new))) == as_bag([(1, None, False), (1, "a", True), (2, None, True)])
 
 
 def test_duplicate_product_names(dirty):
@@ -26,12 +37,12 @@ def test_duplicate_product_names(dirty):
 
 def test_known_id_listings(spark, dirty):
     new = spark.createDataFrame(
-        [(9, "Uncategorized Item 1"), (10, "Hinge"), (10, "hinge"), (None, "gauge"), (2, "bolt"), (99, "x")],
+        [(9, "yarrow"), (10, "Hinge"), (10, "hinge"), (None, "gauge"), (2, "bolt"), (99, "x")],
         PRODUCTS_SCHEMA,
     )
     got = rows(profiles.known_id_listings(dirty[0], new))
     assert as_bag(got) == as_bag(
-        [(9, "Uncategorized Item 1", True), (10, "Hinge", False), (10, "hinge", True), (2, "bolt", False)]
+        [(9, "yarrow", True), (10, "Hinge", False), (10, "hinge", True), (2, "bolt", False)]
     )
 
 
