@@ -9,9 +9,9 @@ a whole:
   order, so that common passages make no candidates.
 * The product runs in blocks of shingles. Each block adds up the overlaps it sees, and the sums of all
   blocks decide: from the sizes of two sets follows how many prefix shingles they must share at least.
-* Within the documents of a shingle, all are first paired with the smallest id alone. What that links need
-  not be compared again; only pairs from different components follow. A group of copies thus costs
-  about as many pairs as it has documents.
+* Documents that share a shingle are first paired with one of them, the hub, and then, where that has not
+  linked them, with some other hubs. Only what still lies in different components is paired in full. A group
+  of near copies thus costs about as many pairs as it has documents, not their square.
 
 Every remaining pair is compared in full, so the links are exact whatever the order holds.
 """
@@ -28,12 +28,15 @@ from pyspark.sql import functions as F
 
 from catalink.llm.components import components
 from catalink.llm.shingles import mixed, shingle_sets
-from catalink.llm.tables import portions, saved
+from catalink.llm.tables import saved, text_parts
 
 COMMON = 1 << 20  # shingles kept as common: 16 MB at most
-FLUSH_DOCS = 30_000
-BLOCK = 2_000_000  # prefix shingles
+FLUSH_DOCS = 12_000
+BLOCK = 4_000_000  # prefix shingles
 BROADCAST_IDS = 1_000_000  # 8 MB
+LABELS = 1_000_000  # components looked up together
+PAIRS_AT_ONCE = 4_000_000
+SHORT = 16  # documents of a list that are paired in full at once
 PAIRS = "a long, b long, size_a int, size_b int, shared int"
 
 
@@ -53,11 +56,18 @@ def required_in_prefix(size_a, size_b):
     return required(size_a, size_b) - np.maximum(size_a - prefix(size_a), size_b - prefix(size_b))
 
 
-def _texts(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+def required_in_block(least, blocks: int):
+    """Overlaps below this in one of ``blocks`` blocks need not be sent: half of ``least``, spread evenly. The others still
+    add up to ``least`` minus what may be missing, which is one less than this for every block."""
+    return -(-least // (2 * blocks))
+
+
+def _texts(batch: pa.RecordBatch) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
     """Ids and shingle sets, some documents at a time."""
-    ids, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
-    for part in portions(texts):
-        yield ids[part], shingle_sets(texts[part])
+    ids, at = batch.column(0).to_pylist(), 0
+    for texts in text_parts(batch.column(1)):
+        yield ids[at : at + len(texts)], shingle_sets(texts)
+        at += len(texts)
 
 
 def outlines(docs: DataFrame) -> DataFrame:
@@ -83,7 +93,7 @@ def outlines(docs: DataFrame) -> DataFrame:
                 prints = [np.array([s.sum(), mixed(s ^ np.uint64(0x5851F42D4C957F2D)).sum()], np.uint64).tobytes() for s in sets]
                 yield rows(ids, [len(s) for s in sets], prints, [None] * len(ids), [None] * len(ids))
                 held.extend(sets)
-                if sum(map(len, held)) > 6_000_000:
+                if sum(map(len, held)) > 2_000_000:
                     yield common()
         if held:
             yield common()
@@ -159,7 +169,7 @@ def incidence(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], blocks: in
 
         for batch in batches:
             for ids, sets in _texts(batch):
-                for i, s in zip(ids.tolist(), sets):
+                for i, s in zip(ids, sets):
                     if len(s):
                         key = np.array([s.sum(), mixed(s).sum()], np.uint64).tobytes()
                         if key not in held or held[key][0] > i:
@@ -199,84 +209,129 @@ def _read_lists(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(row.ids, np.int64), np.frombuffer(row.sizes, np.int32), np.frombuffer(row.lengths, np.int32)
 
 
-def _summed(ids: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
-    """Overlaps of the pairs of places ``a`` and ``b``, without pairs whose sizes alone keep them apart."""
+def _summed(ids: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, blocks: int) -> pd.DataFrame:
+    """Overlaps of the pairs of places ``a`` and ``b``, without pairs that their sizes alone keep apart, or that overlap too
+    little in this block."""
     near = 4 * np.minimum(sizes[a], sizes[b]) >= 3 * np.maximum(sizes[a], sizes[b])
     a, b = a[near], b[near]
     docs, first, place = np.unique(ids, return_index=True, return_inverse=True)
     pairs, shared = np.unique(place[a] * len(docs) + place[b], return_counts=True)
     a, b = np.divmod(pairs, max(len(docs), 1))
-    sizes = sizes[first]
+    sizes = sizes[first].astype(np.int64)
+    enough = shared >= required_in_block(required_in_prefix(sizes[a], sizes[b]), blocks)
+    a, b, shared = a[enough], b[enough], shared[enough]
     return pd.DataFrame({"a": docs[a], "b": docs[b], "size_a": sizes[a], "size_b": sizes[b], "shared": shared.astype(np.int32)})
 
 
-def pairs_with_first(lists: DataFrame) -> DataFrame:
-    """Overlaps, by block, of every document with the first one of each list it is in."""
+def labels(lists: DataFrame, found: DataFrame) -> DataFrame:
+    """For each block, the ``ids`` in its lists that have a component, ascending, and their ``components``."""
+    parts = found.count() // LABELS + 1
 
-    def pair(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for row in frame.itertuples():
-                ids, sizes, lengths = _read_lists(row)
-                first = np.repeat(np.cumsum(lengths) - lengths, lengths)
-                every = np.arange(len(ids))
-                yield _summed(ids, sizes, first[ids[first] != ids], every[ids[first] != ids])
-
-    return lists.mapInPandas(pair, PAIRS)
-
-
-def pairs_across(lists: DataFrame, found: DataFrame) -> DataFrame:
-    """Overlaps, by block, of all documents that share a list and no component yet. ``found``: ``id``, ``component``."""
-
-    def members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
                 ids = np.unique(np.frombuffer(row.ids, np.int64))
-                yield pd.DataFrame({"id": ids, "block": np.full(len(ids), row.block, np.int32)})
-
-    def pair(rows: pd.DataFrame, labels: pd.DataFrame) -> pd.DataFrame:
-        if not len(rows):
-            return _summed(*(np.zeros(0, np.int64) for _ in range(4)))
+                yield pd.DataFrame([(k, row.block, ids[ids % parts == k].tobytes()) for k in range(parts)], columns=["part", "block", "ids"])
+
+    def answer(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        known, out = known.sort_values("id"), []
+        for row in asked.itertuples():
+            mine = known[np.isin(known["id"].to_numpy(), np.frombuffer(row.ids, np.int64))]
+            out.append((row.block, mine["id"].to_numpy(np.int64).tobytes(), mine["component"].to_numpy(np.int64).tobytes()))
+        return pd.DataFrame(out, columns=["block", "ids", "components"])
+
+    asked = lists.mapInPandas(ask, "part int, block int, ids binary")
+    known = found.select(F.pmod("id", F.lit(parts)).cast("int").alias("part"), "id", "component")
+    return asked.groupBy("part").cogroup(known.groupBy("part")).applyInPandas(answer, "block int, ids binary, components binary")
+
+
+def _hub_pairs(ids: np.ndarray, lengths: np.ndarray, hubs: range) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the pairs within a list that have a hub. In each list, the document of the smallest hash becomes one, for all
+    lists that it is in; documents that are alike share most lists, and so their hubs."""
+    starts = np.cumsum(lengths) - lengths
+    of = np.repeat(np.arange(len(lengths)), lengths)
+    chosen = []
+    for seed in hubs:
+        hashes = mixed(ids.view(np.uint64) * np.uint64(2 * seed + 1) + np.uint64(seed))
+        chosen.append(ids[hashes == np.minimum.reduceat(hashes, starts)[of]])
+    is_hub = np.isin(ids, np.concatenate(chosen))
+    hub = np.flatnonzero(is_hub)
+    others = lengths[of[hub]]
+    a = np.repeat(hub, others)
+    b = np.arange(len(a)) - np.repeat(np.cumsum(others) - others, others) + np.repeat(starts[of[hub]], others)
+    once = (a != b) & (~is_hub[b] | (a < b))
+    a, b = a[once], b[once]
+    return np.where(ids[a] < ids[b], a, b), np.where(ids[a] < ids[b], b, a)
+
+
+def _all_pairs(ids: np.ndarray, lengths: np.ndarray, part: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all pairs within a list whose first document falls into one of ``parts``."""
+    starts = np.cumsum(lengths) - lengths
+    first, second = [starts[:0]], [starts[:0]]
+    for length in np.unique(lengths).tolist():
+        lists_of = starts[lengths == length]
+        for i in range(length - 1):  # document i of every such list with all after it
+            own = (lists_of + i)[ids[lists_of + i] % parts == part]
+            first.append(np.repeat(own, length - 1 - i))
+            second.append((own[:, None] + np.arange(1, length - i)).ravel())
+    return np.concatenate(first), np.concatenate(second)
+
+
+def overlaps(lists: DataFrame, found: DataFrame | None, blocks: int, hubs: range | None = None) -> DataFrame:
+    """Overlaps, by block, of documents that share a list and no component yet: in long lists of the ``hubs`` alone, if given.
+    ``found``: ``id`` and ``component`` of the documents linked so far."""
+
+    def pair(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        none = np.zeros(0, np.int64)
+        if not len(rows) or not len(rows["ids"].iloc[0]):
+            return _summed(none, none, none, none, blocks)
         ids, sizes, lengths = _read_lists(rows.iloc[0])
-        component = ids
-        if len(labels) and len(ids):
-            order = np.argsort(labels["id"].to_numpy())
-            known, label = labels["id"].to_numpy()[order], labels["component"].to_numpy()[order]
-            at = np.minimum(np.searchsorted(known, ids), len(known) - 1)
-            component = np.where(known[at] == ids, label[at], ids)
+        component = ids.copy()
+        for row in answers.itertuples():
+            known, label = np.frombuffer(row.ids, np.int64), np.frombuffer(row.components, np.int64)
+            if len(known):
+                at = np.minimum(np.searchsorted(known, ids), len(known) - 1)
+                component = np.where(known[at] == ids, label[at], component)
         starts = np.cumsum(lengths) - lengths
-        apart = np.zeros(0, bool)
-        if len(starts):
-            apart = np.minimum.reduceat(component, starts) != np.maximum.reduceat(component, starts)
-        first, second = [starts[:0]], [starts[:0]]
-        for length in np.unique(lengths[apart]).tolist():
-            lists_of = starts[apart & (lengths == length)]
-            for i in range(length - 1):  # document i of every such list with all after it
-                a = np.repeat(lists_of + i, length - 1 - i)
-                b = (lists_of[:, None] + np.arange(i + 1, length)).ravel()
-                open_pairs = component[a] != component[b]
-                first.append(a[open_pairs])
-                second.append(b[open_pairs])
-        return _summed(ids, sizes, np.concatenate(first), np.concatenate(second))
-
-    labels = lists.mapInPandas(members, "id long, block int").join(found, "id")
-    return lists.groupBy("block").cogroup(labels.groupBy("block")).applyInPandas(pair, PAIRS)
-
-
-def linked(docs: DataFrame, overlaps: DataFrame, name: str) -> DataFrame:
-    """The pairs (``a``, ``b``) of ``overlaps`` that are linked. Sums over blocks rule most others out, and the sets of
+        apart = np.minimum.reduceat(component, starts) != np.maximum.reduceat(component, starts)
+        kept = np.repeat(apart, lengths)
+        ids, sizes, component, lengths = ids[kept], sizes[kept], component[kept], lengths[apart].astype(np.int64)
+        if hubs and len(ids):
+            long = lengths > SHORT
+            in_long = np.repeat(long, lengths)
+            a, b = (np.flatnonzero(in_long)[x] for x in _hub_pairs(ids[in_long], lengths[long], hubs)) if long.any() else (none, none)
+            c, d = _all_pairs(ids[~in_long], lengths[~long], 0, 1)
+            a, b = np.append(a, np.flatnonzero(~in_long)[c]), np.append(b, np.flatnonzero(~in_long)[d])
+            between = component[a] != component[b]
+            return _summed(ids, sizes, a[between], b[between], blocks)
+        turns = int((lengths * (lengths - 1) // 2).sum()) // PAIRS_AT_ONCE + 1
+        out = []
+        for turn in range(turns if len(ids) else 0):
+            a, b = _all_pairs(ids, lengths, turn, turns)
+            between = component[a] != component[b]
+            out.append(_summed(ids, sizes, a[between], b[between], blocks))
+        return pd.concat(out) if out else _summed(none, none, none, none, blocks)
+
+    if found is None:
+        return lists.mapInPandas(lambda frames: (pair(f.iloc[i : i + 1], f[:0]) for f in frames for i in range(len(f))), PAIRS)
+    return lists.groupBy("block").cogroup(labels(lists, found).groupBy("block")).applyInPandas(pair, PAIRS)
+
+
+def linked(docs: DataFrame, shared: DataFrame, blocks: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of ``shared`` that are linked. Sums over blocks rule most others out, and the sets of
     the rest are compared."""
-    sums = overlaps.groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"))
+    sums = shared.groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"))
     rest = lambda n: F.ceil(3 * F.col(n) / 4) - 1  # what a set holds beyond its prefix
     least = F.ceil(3 * (F.col("size_a") + F.col("size_b")) / 7) - F.greatest(rest("size_a"), rest("size_b"))
-    pairs = saved(sums.where(F.col("shared") >= least).select("a", "b"), name)
+    missing = blocks * (F.ceil(least / (2 * blocks)) - 1)
+    pairs = saved(sums.where(F.col("shared") >= least - missing).select("a", "b"), "pairs")
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     if pairs.count() * 2 <= BROADCAST_IDS:
         ids = F.broadcast(ids)  # at most 8 bytes for each end of a pair
 
     @F.arrow_udf("binary")
     def hashes(texts: pa.Array) -> pa.Array:
-        rows = texts.to_pylist()
-        return pa.array([s.tobytes() for part in portions(rows) for s in shingle_sets(rows[part])], pa.binary())
+        return pa.array([s.tobytes() for part in text_parts(texts) for s in shingle_sets(part)], pa.binary())
 
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -305,15 +360,17 @@ def with_components(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     rows = outline.where("print IS NOT NULL").select("id", "size", "print")
     texts = texts.where("id IS NOT NULL")
     total = rows.agg(F.sum("size")).first()[0] or 0
-    lists = saved(shared_lists(incidence(texts, common_shingles(outline), total // (4 * BLOCK) + 1)), "lists")
+    blocks = total // (4 * BLOCK) + 1
+    lists = saved(shared_lists(incidence(texts, common_shingles(outline), blocks)), "lists")
 
-    near = saved(linked(texts, pairs_with_first(lists), "pairs"), "near")
-    across = linked(texts, pairs_across(lists, components(near)), "pairs")
+    links = saved(linked(texts, overlaps(lists, None, blocks, range(1)), blocks), "near")
+    for hubs in (range(1, 4), None):
+        links = saved(links.union(linked(texts, overlaps(lists, components(links), blocks, hubs), blocks)), "near")
 
     # Equal sets are one class, named by its smallest id; links join classes.
     classes = rows.where("size > 0 AND id IS NOT NULL").groupBy("print", "size").agg(F.min("id").alias("class"), F.count("*").alias("n"))
     member = saved(rows.where("size > 0 AND id IS NOT NULL").join(classes.where("n > 1"), ["print", "size"]).select("id", "class").distinct(), "classes")
-    joined = components(near.union(across).union(member.select(F.col("class").alias("a"), F.col("id").alias("b"))))
+    joined = components(links.union(member.select(F.col("class").alias("a"), F.col("id").alias("b"))))
     return rows.join(joined, "id", "left").select(
         F.col("id").alias(id), F.col("size").cast("long").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )
