@@ -17,7 +17,7 @@ from catalink.llm.shingles import mixed
 
 END = 32
 BACK = (1, 2, 3, 4, 0)  # bytes back; 0: the whole word so far
-SLOTS = tuple(1 << n for n in (16, 20, 20, 20, 22))
+SLOTS = tuple(1 << n for n in (16, 19, 19, 19, 21))
 LEVELS = 8
 STEPS = 33  # of the correction table
 UNSEEN = 0.05  # sightings granted to a bit never seen
