@@ -63,6 +63,10 @@ LABELLED = """
  0   7 0.00   2 1.00  70 0.00 1
  0   5 0.00  60 0.00  65 0.00 1
  0   4 0.00  45 0.00  30 0.10 1
+ 0  48 0.00   0 0.00   1 1.00 1
+ 0  80 0.02   1 1.00   2 1.00 1
+ 0  60 0.00   0 0.00   0 0.00 1
+ 0  33 0.10   3 1.00   4 0.80 1
  0   2 1.00   2 1.00   2 1.00 0
  0   1 1.00   1 1.00  50 0.00 0
  0   3 0.90  60 0.00   3 1.00 0

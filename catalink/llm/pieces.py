@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalink.llm.segmenter import segmenter
-from catalink.llm.tables import portions
+from catalink.llm.tables import text_parts
 
 
 def encode(text: Column, model_file: str) -> Column:
@@ -24,8 +24,7 @@ def encode(text: Column, model_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        rows, machine = texts.to_pylist(), segmenter(model_file)
-        found = [machine.encode(rows[part]) for part in portions(rows)]
+        found = [segmenter(model_file).encode(part) for part in text_parts(texts)]
         counts = np.concatenate([np.zeros(1, np.int64), *(n for _, n in found)])
         ids = np.concatenate([np.zeros(0, np.int32), *(i for i, _ in found)])
         return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pa.array(ids, pa.int32()))
@@ -39,8 +38,9 @@ def decode(ids: Column, model_file: str) -> Column:
 
     @F.arrow_udf("string")
     def text_of(arrays: pa.Array) -> pa.Array:
-        counts = np.diff(arrays.offsets.to_numpy())
-        return pa.array(segmenter(model_file).decode(arrays.flatten().to_numpy(zero_copy_only=False), counts), pa.string())
+        parts = [arrays.slice(k, 500) for k in range(0, len(arrays), 500)]
+        decoded = [segmenter(model_file).decode(p.flatten().to_numpy(zero_copy_only=False), p.value_lengths().to_numpy()) for p in parts]
+        return pa.array([text for part in decoded for text in part], pa.string())
 
     return text_of(F.coalesce(ids, F.array().cast("array<int>")))
 

@@ -59,14 +59,16 @@ class RandomnessModel:
 
     @classmethod
     def of(cls, random: np.ndarray, ordinary: np.ndarray) -> RandomnessModel:
-        """From the transition counts of both kinds. Random strings are smoothed towards even odds by 20 sightings
-        of every pair, so that their model also holds for alphabets that were rare among the samples."""
+        """From the transition counts of both kinds. What follows a character that was rarely seen is taken from how
+        common each character is: in random strings all are alike, in words not."""
 
-        def logs(counts: np.ndarray, extra: float) -> np.ndarray:
-            smooth = counts.reshape(STATES, STATES) + extra
-            return np.log(smooth / smooth.sum(axis=1, keepdims=True)).ravel()
+        def logs(counts: np.ndarray, common: np.ndarray, extra: float) -> np.ndarray:
+            counts = counts.reshape(STATES, STATES)
+            return np.log((counts + extra * common) / (counts.sum(axis=1, keepdims=True) + extra)).ravel()
 
-        return cls(logs(random, 20.0) - logs(ordinary, 0.5))
+        even = np.full(STATES, 1 / STATES)
+        common = ordinary.reshape(STATES, STATES).sum(axis=0) + 0.5
+        return cls(logs(random, even, 1000.0) - logs(ordinary, common / common.sum(), 5.0))
 
     def score(self, string: str) -> float:
         """Log-likelihood ratio of random against ordinary; over 0: more likely random."""
@@ -128,10 +130,10 @@ def with_secrets(docs: DataFrame, text: str = "text", model: RandomnessModel | N
     return docs.withColumn("secrets", secret_spans(F.col(text), model or learn(docs, text)))
 
 
-def redacted(docs: DataFrame, text: str = "text", mark: str = "[redacted]") -> DataFrame:
+def redacted(docs: DataFrame, text: str = "text", mark: str = "[redacted]", model: RandomnessModel | None = None) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; overlapping secrets by one. Other rows and
     columns stay as they are."""
-    found = with_secrets(docs, text)
+    found = with_secrets(docs, text, model)
     pieces = F.aggregate(
         "secrets",
         F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),

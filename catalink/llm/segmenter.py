@@ -18,6 +18,7 @@ the true state, so the result never depends on the guess.
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -25,7 +26,7 @@ import numpy as np
 SPACE = "▁"
 FREE = -1  # stands for any last piece that cannot merge with what follows
 UNKNOWN = -2  # a character outside the vocabulary, spelled as bytes
-CHUNK = 512
+CHUNK = 256
 LOOK_BACK = 24
 TABLE_CELLS = 48_000_000
 
@@ -55,7 +56,7 @@ class Segmenter:
             self.size[i] = len(p)
         self.chunk, self.look_back, self.cells = chunk, look_back, cells
         self._compile_trie()
-        self._pairs: dict[tuple[int, int], bool] = {}
+        self._pairs: dict[int, bool] = {}
         self._restart()
 
     # The vocabulary ----------------------------------------------------------------------------
@@ -96,55 +97,63 @@ class Segmenter:
 
     def follows(self, a: int, b: int) -> bool:
         """Whether piece ``b`` may stand after piece ``a`` in a segmentation."""
-        known = self._pairs.get((a, b))
+        key = (a + 1) << 32 | b
+        known = self._pairs.get(key)
         if known is None:
-            if len(self._pairs) > 2_000_000:
+            if len(self._pairs) > 1_000_000:
                 self._pairs.clear()
             left = [] if a == FREE else [self.text_of[a]]
-            known = self._pairs[a, b] = self.merge("".join(left) + self.text_of[b]) == [*left, self.text_of[b]]
+            known = self._pairs[key] = self.merge("".join(left) + self.text_of[b]) == [*left, self.text_of[b]]
         return known
 
     # The transducer ----------------------------------------------------------------------------
 
     def _restart(self) -> None:
-        self.state_of = {((0, FREE, 0),): 0}
-        self.states = [((0, FREE, 0),)]
+        start = self._packed([(0, FREE, 0)])
+        self.state_of, self.states = {start: 0}, [start]
         self.column = np.full(0x110000, -1, np.int32)
         self.columns: list[str] = []
-        self.table = np.full((1024, 128), -1, np.int32)
-        self.emitted = np.zeros((1024, 128), np.int8)
-        self.last = np.full(1024, FREE, np.int32)
-
-    def _room(self, states: int, columns: int) -> None:
-        rows, width = self.table.shape
-        if states <= rows and columns <= width:
-            return
-        rows, width = (rows * 2 if states > rows else rows), (width * 2 if columns > width else width)
-        table, emitted = np.full((rows, width), -1, np.int32), np.zeros((rows, width), np.int8)
-        table[: self.table.shape[0], : self.table.shape[1]] = self.table
-        emitted[: self.table.shape[0], : self.table.shape[1]] = self.emitted
-        last = np.full(rows, FREE, np.int32)
-        last[: len(self.last)] = self.last
-        self.table, self.emitted, self.last = table, emitted, last
+        self._allot(self.cells // 128, 128)
+
+    def _allot(self, states: int, columns: int) -> None:
+        """Room for so many states. Pages of these arrays take no memory until they are written to."""
+        old = (self.table, self.emitted, self.last) if len(self.states) > 1 else ()
+        self.table = np.zeros((states, columns), np.int32)  # the next state plus 1; 0: not compiled yet
+        self.emitted = np.zeros((states, columns), np.int8)
+        self.last = np.zeros(states, np.int32)
+        self.last[0] = FREE
+        for new, known in zip((self.table, self.emitted, self.last), old):
+            n = len(self.states)
+            if new.ndim == 1:
+                new[:n] = known[:n]
+            else:
+                new[:n, : known.shape[1]] = known[:n]
+
+    @staticmethod
+    def _packed(items: list[tuple[int, int, int]]) -> bytes:
+        return array("i", [x for item in items for x in item]).tobytes()
 
     def full(self) -> bool:
-        return self.table.size >= self.cells
+        return len(self.states) * self.table.shape[1] > 0.8 * self.cells
 
     def _add_columns(self, codes: np.ndarray) -> None:
         for code in np.unique(codes[self.column[codes] < 0]).tolist():
             self.column[code] = len(self.columns)
             self.columns.append(chr(code))
-        self._room(0, len(self.columns))
+        if len(self.columns) > self.table.shape[1]:
+            width = 2 ** len(self.columns).bit_length()
+            self._allot(max(self.cells // width, 2 * len(self.states)), width)
 
     def _step(self, state: int, column: int) -> None:
         """Compile one transition."""
         c = self.columns[column]
         if c not in self.next[0]:
-            to, change, piece = ((0, FREE, 0),), len(c.encode("utf-8", "surrogatepass")), UNKNOWN
+            to, piece, change = [(0, FREE, 0), (UNKNOWN,) * 3], UNKNOWN, len(c.encode("utf-8", "surrogatepass"))
         else:
             running, piece, change = [], None, 0
-            for node, last, since in self.states[state]:
-                child = self.next[node].get(c)
+            items = array("i", self.states[state])
+            for node, last, since in zip(items[::3], items[1::3], items[2::3]):
+                child = self.next[node].get(c) if node >= 0 else None
                 if child is None:
                     continue
                 if node == 0 and last != FREE and (self.text_of[last][-1], c) not in self.inner:
@@ -153,16 +162,15 @@ class Segmenter:
                     piece, change = self.ends[child], 1 - since
                 if self.next[child]:
                     running.append((child, last, since))
-            to = (*((n, p, s + change) for n, p, s in running), (0, piece, 0))
-        if to not in self.state_of or (piece == UNKNOWN and self.last[self.state_of[to]] != UNKNOWN):
-            if piece == UNKNOWN:  # apart from the start, whose last piece is none
-                to = ((0, FREE, 0), "bytes")
-            if to not in self.state_of:
-                self.state_of[to] = len(self.states)
-                self.states.append(to[:1] if piece == UNKNOWN else to)
-                self._room(len(self.states), 0)
-                self.last[self.state_of[to]] = piece
-        self.table[state, column] = self.state_of[to]
+            to = [*((n, p, s + change) for n, p, s in running), (0, piece, 0)]
+        key = self._packed(to)
+        if key not in self.state_of:
+            if len(self.states) == len(self.table):
+                self._allot(2 * len(self.table), self.table.shape[1])
+            self.state_of[key] = len(self.states)
+            self.last[len(self.states)] = piece
+            self.states.append(key)
+        self.table[state, column] = self.state_of[key] + 1
         self.emitted[state, column] = change
 
     def _read(self, codes: np.ndarray, state: np.ndarray, starts: np.ndarray, ends: np.ndarray, path: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
@@ -179,15 +187,15 @@ class Segmenter:
             width = self.table.shape[1]
             cell = now * width + column
             to = self.table.ravel()[cell]
-            if (missing := to < 0).any():
+            if (missing := to == 0).any():
                 for key in np.unique(cell[missing]).tolist():
                     self._step(key // width, key % width)
                 cell = now * self.table.shape[1] + column
                 to = self.table.ravel()[cell]
             count[:running] += self.emitted.ravel()[cell]
-            state[:running] = to
+            state[:running] = to - 1
             if path is not None:
-                path[at] = self.last[to]
+                path[at] = self.last[to - 1]
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
         return state[back], count[back]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalink.llm.segmenter import segmenter
-from catalink.llm.tables import portions
+from catalink.llm.tables import text_parts
 
 
 def token_count(text: Column, model_file: str) -> Column:
@@ -22,8 +22,8 @@ def token_count(text: Column, model_file: str) -> Column:
 
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
-        rows, machine = texts.to_pylist(), segmenter(model_file)
-        return pa.array([n for part in portions(rows) for n in machine.count(rows[part]).tolist()], pa.int64())
+        machine = segmenter(model_file)
+        return pa.array([n for part in text_parts(texts) for n in machine.count(part).tolist()], pa.int64())
 
     return count(F.coalesce(text, F.lit("")))
 

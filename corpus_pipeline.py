@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalink.llm import jaccard_join, mixing, pieces, quality_rules, secrets
-from catalink.llm.tables import piece_model, saved
+from catalink.llm.tables import piece_model, saved, share_package
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -50,6 +50,7 @@ STAGES = [
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages applied to the documents stored in ``root``."""
+    share_package(spark)
     docs = spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, root), name.replace(" ", "-"))
