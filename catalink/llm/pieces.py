@@ -19,15 +19,19 @@ from catalink.llm.segmenter import segmenter
 from catalink.llm.tables import text_parts
 
 
+def _lists(ids: np.ndarray = np.zeros(0, np.int32), counts: np.ndarray = np.zeros(0, np.int64)) -> pa.ListArray:
+    """Sequences of ids, given one after another, as an array of lists."""
+    ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(counts)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+
+
 def encode(text: Column, model_file: str) -> Column:
     """Piece ids of ``text``, as an array; empty for a NULL or empty text."""
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        found = [segmenter(model_file).encode(part) for part in text_parts(texts)]
-        counts = np.concatenate([np.zeros(1, np.int64), *(n for _, n in found)])
-        ids = np.concatenate([np.zeros(0, np.int32), *(i for i, _ in found)])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pa.array(ids, pa.int32()))
+        found = [_lists(*segmenter(model_file).encode(part)) for part in text_parts(texts)]
+        return pa.concat_arrays([_lists(), *found])
 
     return ids_of(F.coalesce(text, F.lit("")))
 
@@ -51,11 +55,24 @@ def encoded(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     Every row is kept, repeated rows too; a NULL text is encoded as an empty one. Columns of these
     three names are replaced.
     """
-    added = ("token_ids", "n_tokens", "restored")
-    whole = docs.select(*[docs[c] for c in docs.columns if c not in added], encode(docs[text], model_file).alias("token_ids"))
-    return whole.withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("bigint"),
-            "restored": decode(F.col("token_ids"), model_file) == F.translate(F.coalesce(F.col(text), F.lit("")), "▁", " "),
-        }
+    kind = "struct<token_ids:array<int>,restored:boolean>"
+    fields = [pa.field("token_ids", pa.list_(pa.int32())), pa.field("restored", pa.bool_())]
+
+    @F.arrow_udf(kind)
+    def both_ways(texts: pa.Array) -> pa.Array:  # in one Python worker, which holds the vocabulary once
+        ids, restored = [], []
+        for part in text_parts(texts):
+            found, counts = segmenter(model_file).encode(part)
+            ids.append(_lists(found, counts))
+            back = segmenter(model_file).decode(found, counts)
+            restored += [a == b.replace("▁", " ") for a, b in zip(back, part)]
+        return pa.StructArray.from_arrays([pa.concat_arrays([_lists(), *ids]), pa.array(restored, pa.bool_())], fields=fields)
+
+    kept = [docs[c] for c in docs.columns if c not in ("token_ids", "n_tokens", "restored")]
+    whole = docs.select(*kept, both_ways(F.coalesce(docs[text], F.lit(""))).alias("_pieces"))
+    return whole.select(
+        *[c for c in whole.columns if c != "_pieces"],
+        "_pieces.token_ids",
+        F.size("_pieces.token_ids").cast("bigint").alias("n_tokens"),
+        "_pieces.restored",
     )

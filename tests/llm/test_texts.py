@@ -109,3 +109,10 @@ def test_hosts_lose_documents_that_are_nearly_all_boilerplate(spark):
     own = [(99, " ".join(f"z{k}" for k in range(80)), "a")]
     got = {r["doc_id"]: r for r in quality_rules.with_verdicts(spark.createDataFrame(shuffled + own, DOCS).limit(31), min_left=30).collect()}
     assert got[99]["kept"] and got[0]["n_words"] > 100
+
+
+def test_encoding_and_decoding_are_inverse(spark):
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(ODD)], DOCS)
+    ids = docs.withColumn("ids", pieces.encode(docs["text"], piece_model()))
+    back = ids.withColumn("back", pieces.decode(ids["ids"], piece_model())).orderBy("doc_id").collect()
+    assert [r["back"] for r in back] == [t or "" for t in ODD]
