@@ -10,10 +10,13 @@ in every chunk by itself (:meth:`catalink.llm.segmenter.Segmenter.encode`).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StructField, StructType
 
 from catalink.llm.segmenter import segmenter
 from catalink.llm.tables import text_parts
@@ -52,27 +55,21 @@ def decode(ids: Column, model_file: str) -> Column:
 def encoded(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """``docs`` with ``token_ids``, ``n_tokens`` and ``restored``: whether decoding gives the text again.
 
-    Every row is kept, repeated rows too; a NULL text is encoded as an empty one. Columns of these
+    Every row is kept, repeated rows too; a NULL text becomes an empty one. Columns of these
     three names are replaced.
     """
-    kind = "struct<token_ids:array<int>,restored:boolean>"
-    fields = [pa.field("token_ids", pa.list_(pa.int32())), pa.field("restored", pa.bool_())]
-
-    @F.arrow_udf(kind)
-    def both_ways(texts: pa.Array) -> pa.Array:  # in one Python worker, which holds the vocabulary once
-        ids, restored = [], []
-        for part in text_parts(texts):
-            found, counts = segmenter(model_file).encode(part)
-            ids.append(_lists(found, counts))
-            back = segmenter(model_file).decode(found, counts)
-            restored += [a == b.replace("▁", " ") for a, b in zip(back, part)]
-        return pa.StructArray.from_arrays([pa.concat_arrays([_lists(), *ids]), pa.array(restored, pa.bool_())], fields=fields)
-
-    kept = [docs[c] for c in docs.columns if c not in ("token_ids", "n_tokens", "restored")]
-    whole = docs.select(*kept, both_ways(F.coalesce(docs[text], F.lit(""))).alias("_pieces"))
-    return whole.select(
-        *[c for c in whole.columns if c != "_pieces"],
-        "_pieces.token_ids",
-        F.size("_pieces.token_ids").cast("bigint").alias("n_tokens"),
-        "_pieces.restored",
-    )
+    kept = [c for c in docs.columns if c not in ("token_ids", "n_tokens", "restored", text)]
+    source = docs.select(*kept, F.coalesce(docs[text], F.lit("")).alias(text))
+    schema = StructType([*source.schema, StructField("token_ids", ArrayType(IntegerType())), StructField("n_tokens", LongType()), StructField("restored", BooleanType())])
+
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for part in text_parts(batch.column(len(kept))):  # small results, so that no batch is held twice
+                ids, counts = segmenter(model_file).encode(part)
+                restored = [a == b.replace("▁", " ") for a, b in zip(segmenter(model_file).decode(ids, counts), part)]
+                added = [_lists(ids, counts), pa.array(counts, pa.int64()), pa.array(restored, pa.bool_())]
+                yield pa.RecordBatch.from_arrays([*batch.slice(at, len(part)).columns, *added], schema.names)
+                at += len(part)
+
+    return source.mapInArrow(both_ways, schema)
