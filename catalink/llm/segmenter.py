@@ -28,7 +28,7 @@ FREE = -1  # stands for any last piece that cannot merge with what follows
 UNKNOWN = -2  # a character outside the vocabulary, spelled as bytes
 CHUNK = 256
 LOOK_BACK = 24
-TABLE_CELLS = 48_000_000
+TABLE_CELLS = 24_000_000
 
 
 class Segmenter:

@@ -46,7 +46,7 @@ def piece_model(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def text_parts(texts: pa.Array, characters: int = 1_000_000) -> Iterator[list[str]]:
+def text_parts(texts: pa.Array, characters: int = 500_000) -> Iterator[list[str]]:
     """The texts of a column, about so many bytes at a time; a longer text comes alone."""
     start = total = 0
     for i, size in enumerate(pc.binary_length(texts).to_pylist()):
