@@ -329,23 +329,19 @@ def linked(docs: DataFrame, shared: DataFrame, blocks: int) -> DataFrame:
     if pairs.count() * 2 <= BROADCAST_IDS:
         ids = F.broadcast(ids)  # at most 8 bytes for each end of a pair
 
-    @F.arrow_udf("binary")
-    def hashes(texts: pa.Array) -> pa.Array:
-        return pa.array([s.tobytes() for part in text_parts(texts) for s in shingle_sets(part)], pa.binary())
-
     @F.arrow_udf("boolean")
-    def similar(a: pa.Array, b: pa.Array) -> pa.Array:
+    def similar(a: pa.Array, b: pa.Array) -> pa.Array:  # one function, so that a task needs one Python worker
         out = []
-        for x, y in zip(a.to_pylist(), b.to_pylist()):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            out.append(len(np.intersect1d(x, y, assume_unique=True)) >= required(len(x), len(y)))
+        for k in range(0, len(a), 50):
+            for x, y in zip(shingle_sets(a.slice(k, 50).to_pylist()), shingle_sets(b.slice(k, 50).to_pylist())):
+                out.append(len(np.intersect1d(x, y, assume_unique=True)) >= required(len(x), len(y)))
         return pa.array(out, pa.bool_())
 
     texts = docs.join(ids, "id", "left_semi")
     of_a = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     of_b = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     both = pairs.join(of_b, "b").join(of_a, "a")
-    return both.where(similar(hashes("text_a"), hashes("text_b"))).select("a", "b").distinct()
+    return both.where(similar("text_a", "text_b")).select("a", "b").distinct()
 
 
 def with_components(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
