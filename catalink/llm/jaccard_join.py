@@ -57,9 +57,9 @@ def required_in_prefix(size_a, size_b):
 
 
 def required_in_block(least, blocks: int):
-    """Overlaps below this in one of ``blocks`` blocks need not be sent: half of ``least``, spread evenly. The others still
-    add up to ``least`` minus what may be missing, which is one less than this for every block."""
-    return -(-least // (2 * blocks))
+    """Overlaps below this in one of ``blocks`` blocks need not be sent. A single block sees the whole overlap; of several,
+    each is held to half of an even share of ``least``, and one that sends nothing may have seen one less than that."""
+    return least if blocks == 1 else -(-least // (2 * blocks))
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
@@ -320,10 +320,10 @@ def overlaps(lists: DataFrame, found: DataFrame | None, blocks: int, hubs: range
 def linked(docs: DataFrame, shared: DataFrame, blocks: int) -> DataFrame:
     """The pairs (``a``, ``b``) of ``shared`` that are linked. Sums over blocks rule most others out, and the sets of
     the rest are compared."""
-    sums = shared.groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"))
+    sums = shared.groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"), F.count("*").alias("sent"))
     rest = lambda n: F.ceil(3 * F.col(n) / 4) - 1  # what a set holds beyond its prefix
     least = F.ceil(3 * (F.col("size_a") + F.col("size_b")) / 7) - F.greatest(rest("size_a"), rest("size_b"))
-    missing = blocks * (F.ceil(least / (2 * blocks)) - 1)
+    missing = (blocks - F.col("sent")) * (F.ceil(least / (2 * blocks)) - 1)
     pairs = saved(sums.where(F.col("shared") >= least - missing).select("a", "b"), "pairs")
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     if pairs.count() * 2 <= BROADCAST_IDS:
