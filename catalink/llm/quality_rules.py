@@ -1,10 +1,9 @@
 """Rules that reject documents of low quality.
 
 Each text is measured by itself: its words, symbols, repeated lines and repeated three-word windows.
-Across documents, a line that many documents of one host share is boilerplate. What counts is in
-how many distinct places it stands (after how many different lines), not only in how many
-documents: copies of one document share all their lines, each always after the same one, and are
-no boilerplate. A document that is nearly all boilerplate is depleted, and rejected.
+Across documents, a line that many documents of one host share is boilerplate. Exact copies of one
+document share all their lines and are no boilerplate: they count as one. A document that is nearly
+all boilerplate is depleted, and rejected.
 
 Everything is a built-in expression, so texts never leave the JVM.
 """
@@ -78,8 +77,8 @@ def boilerplate_words(
     """Per document id, ``_common_words``: words in lines that are boilerplate of its host.
 
     Lines are compared in lower case, with digits as 0 and white space as one blank. A line is
-    boilerplate if more documents of the host hold it, and it stands in more distinct places, than
-    ``least`` and than ``share`` of the host's documents. Documents without such lines are left out.
+    boilerplate if more documents of the host hold it than ``least`` and than ``share`` of the host's
+    documents; those with all lines equal count once. Documents without such lines are left out.
     """
     plain = F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), "[0-9]", "0")
     lines = (
@@ -93,23 +92,22 @@ def boilerplate_words(
         .select(
             "_id",
             "_host",
+            F.xxhash64("_lines").alias("_text"),
             F.expr(
-                "explode(filter(transform(_lines, (x, i) -> struct(xxhash64(x) AS line, xxhash64(get(_lines, i - 1)) AS after,"
-                " if(x = '', 0, length(x) - length(replace(x, ' ')) + 1) AS words)), x -> x.words > 0))"
-            ).alias("_line"),
+                "inline(filter(transform(_lines, x -> struct(xxhash64(x) AS _hash,"
+                " if(x = '', 0, length(x) - length(replace(x, ' ')) + 1) AS _words)), x -> x._words > 0))"
+            ),
         )
-        .groupBy("_host", F.col("_line.line").alias("_hash"), "_id")
-        .agg(F.min("_line.after").alias("_after"), F.sum("_line.words").alias("_words"))
     )
     hosts = docs.groupBy(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("_host")).agg(F.count("*").alias("_size"))
     common = (
-        lines.groupBy("_host", "_hash", "_after")
-        .agg(F.count("*").alias("_docs"))
+        lines.select("_host", "_hash", "_text")
+        .distinct()
         .groupBy("_host", "_hash")
-        .agg(F.sum("_docs").alias("_docs"), F.count("*").alias("_places"))
-        .where(F.least("_docs", "_places") > least)
+        .agg(F.count("*").alias("_docs"))
+        .where(F.col("_docs") > least)
         .join(hosts, "_host")
-        .where(F.least("_docs", "_places") > share * F.col("_size"))
+        .where(F.col("_docs") > share * F.col("_size"))
         .select("_host", "_hash")
     )
     return lines.join(common, ["_host", "_hash"]).groupBy("_id").agg(F.sum("_words").alias("_common_words"))

@@ -111,6 +111,21 @@ def test_hosts_lose_documents_that_are_nearly_all_boilerplate(spark):
     assert got[99]["kept"] and got[0]["n_words"] > 100
 
 
+def with_notice(ids: range) -> tuple[list[tuple[int, str, str]], str]:
+    """Documents of one host with a line of their own each, above the same eight lines in the same order."""
+    notice = "\n".join(f"line {c} of the legal notice that every page of this host repeats in full below its text" for c in "abcdefgh")
+    own = lambda i: " ".join("".join("klmnopqrst"[int(d)] for d in f"{i}{k}") for k in range(12))
+    return [(i, f"{own(i)}\n{notice}", "a") for i in ids], notice
+
+
+def test_a_notice_in_fixed_order_is_boilerplate(spark):
+    rows, notice = with_notice(range(30))
+    copies = [(100 + i, "\n".join(f"copied line {c} with some words" for c in "abcdefghijkl"), "a") for i in range(30)]
+    got = {r["doc_id"]: r for r in quality_rules.with_verdicts(spark.createDataFrame(rows + copies, DOCS), max_repeated=101).collect()}
+    assert all(got[i]["common_words"] == len(notice.split()) and not got[i]["kept"] for i in range(30))
+    assert all(got[100 + i]["common_words"] == 0 and got[100 + i]["kept"] for i in range(30))
+
+
 def test_encoding_and_decoding_are_inverse(spark):
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(ODD)], DOCS)
     ids = docs.withColumn("ids", pieces.encode(docs["text"], piece_model()))
