@@ -71,14 +71,12 @@ def with_text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
-def boilerplate_words(
-    docs: DataFrame, id: str, text: str, host: str, least: int = 20, share: float = 0.01
-) -> DataFrame:
+def boilerplate_words(docs: DataFrame, id: str, text: str, host: str, least: int = 20) -> DataFrame:
     """Per document id, ``_common_words``: words in lines that are boilerplate of its host.
 
     Lines are compared in lower case, with digits as 0 and white space as one blank. A line is
-    boilerplate if more documents of the host hold it than ``least`` and than ``share`` of the host's
-    documents; those with all lines equal count once. Documents without such lines are left out.
+    boilerplate if more than ``least`` documents of the host hold it, however large the host is; those
+    with all lines equal count once. Documents without such lines are left out.
     """
     plain = F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), "[0-9]", "0")
     lines = (
@@ -99,15 +97,12 @@ def boilerplate_words(
             ),
         )
     )
-    hosts = docs.groupBy(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("_host")).agg(F.count("*").alias("_size"))
     common = (
         lines.select("_host", "_hash", "_text")
         .distinct()
         .groupBy("_host", "_hash")
         .agg(F.count("*").alias("_docs"))
         .where(F.col("_docs") > least)
-        .join(hosts, "_host")
-        .where(F.col("_docs") > share * F.col("_size"))
         .select("_host", "_hash")
     )
     return lines.join(common, ["_host", "_hash"]).groupBy("_id").agg(F.sum("_words").alias("_common_words"))

@@ -126,6 +126,14 @@ def test_a_notice_in_fixed_order_is_boilerplate(spark):
     assert all(got[100 + i]["common_words"] == 0 and got[100 + i]["kept"] for i in range(30))
 
 
+def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
+    rows, notice = with_notice(range(25))
+    others = spark.range(1000, 4000).selectExpr("id AS doc_id", "concat('text ', translate(id, '0123456789', 'klmnopqrst')) AS text", "'a' AS source")
+    docs = spark.createDataFrame(rows, DOCS).union(others)
+    got = quality_rules.with_verdicts(docs).where("common_words > 0").collect()
+    assert {(r["doc_id"], r["common_words"]) for r in got} == {(i, len(notice.split())) for i in range(25)}
+
+
 def test_encoding_and_decoding_are_inverse(spark):
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(ODD)], DOCS)
     ids = docs.withColumn("ids", pieces.encode(docs["text"], piece_model()))
