@@ -3,7 +3,7 @@
 Each text is measured by itself: its words, symbols, repeated lines and repeated three-word windows.
 Across documents, a line that many documents of one host share is boilerplate. Exact copies of one
 document share all their lines and are no boilerplate: they count as one. A document that is nearly
-all boilerplate is depleted, and rejected.
+all boilerplate is depleted, and rejected; others are passed on without their boilerplate lines.
 
 Everything is a built-in expression, so texts never leave the JVM.
 """
@@ -71,41 +71,48 @@ def with_text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
-def boilerplate_words(docs: DataFrame, id: str, text: str, host: str, least: int = 20) -> DataFrame:
-    """Per document id, ``_common_words``: words in lines that are boilerplate of its host.
+def _line_hash(line, host):
+    """Of a line of one host, compared in lower case, with digits as 0 and white space as one blank."""
+    plain = F.translate(F.lower(line), "123456789", "0" * 9)
+    return F.xxhash64(host, F.regexp_replace(F.btrim(plain, F.lit(WORD_SPACE)), BREAK, " "))
 
-    Lines are compared in lower case, with digits as 0 and white space as one blank. A line is
-    boilerplate if more than ``least`` documents of the host hold it, however large the host is; those
-    with all lines equal count once. Documents without such lines are left out.
+
+def _host(host: str):
+    return F.coalesce(F.col(host).cast("string"), F.lit(""))
+
+
+def boilerplate(docs: DataFrame, id: str, text: str, host: str, least: int = 20) -> DataFrame:
+    """Per document id, the hashes of its lines that are boilerplate of its host, ``_common``, and the words in
+    them, ``_common_words``.
+
+    A line is boilerplate if it holds a word and more than ``least`` documents of the host hold it, however
+    large the host is; those with all lines equal count once. Documents without such lines are left out.
     """
-    plain = F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), "[0-9]", "0")
-    lines = (
-        docs.select(
-            F.col(id).alias("_id"),
-            F.coalesce(F.col(host).cast("string"), F.lit("")).alias("_host"),
-            F.transform(
-                F.split(plain, "\n"), lambda x: F.regexp_replace(F.btrim(x, F.lit(WORD_SPACE)), BREAK, " ")
-            ).alias("_lines"),
-        )
-        .select(
-            "_id",
-            "_host",
-            F.xxhash64("_lines").alias("_text"),
-            F.expr(
-                "inline(filter(transform(_lines, x -> struct(xxhash64(x) AS _hash,"
-                " if(x = '', 0, length(x) - length(replace(x, ' ')) + 1) AS _words)), x -> x._words > 0))"
-            ),
-        )
-    )
-    common = (
-        lines.select("_host", "_hash", "_text")
-        .distinct()
-        .groupBy("_host", "_hash")
-        .agg(F.count("*").alias("_docs"))
-        .where(F.col("_docs") > least)
-        .select("_host", "_hash")
+    whole = F.coalesce(F.col(text), F.lit(""))
+    line = lambda x: F.struct(_line_hash(x, _host(host)).alias("_hash"), F.size(_words(x)).alias("_words"))
+    lines = docs.select(F.col(id).alias("_id"), F.transform(F.split(whole, "\n"), line).alias("_lines")).select(
+        "_id", F.xxhash64("_lines._hash").alias("_text"), F.inline(F.filter("_lines", lambda x: x["_words"] > 0))
     )
-    return lines.join(common, ["_host", "_hash"]).groupBy("_id").agg(F.sum("_words").alias("_common_words"))
+    common = lines.select("_hash", "_text").distinct().groupBy("_hash").agg(F.count("*").alias("_docs"))
+    found = lines.join(common.where(F.col("_docs") > least).select("_hash"), "_hash")
+    return found.groupBy("_id").agg(F.sum("_words").alias("_common_words"), F.collect_set("_hash").alias("_common"))
+
+
+def _judged(docs: DataFrame, id: str, text: str, host: str, min_words: int, max_repeated: int, min_left: int) -> DataFrame:
+    """``docs`` with all that :func:`with_verdicts` adds, and ``_common``, the hashes of boilerplate lines."""
+    common = boilerplate(docs, id, text, host)
+    measured = with_text_measures(docs, text)
+    judged = measured.join(common, measured[id].eqNullSafe(common["_id"]), "left").drop("_id")
+    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
+    # One comparison, not two conditions: a filter on the measures alone would move below the join and into the
+    # expressions that compute them, which then run again for every word.
+    left = F.when(F.col("base_failed"), -1).otherwise(100 * (F.col("n_words") - F.col("common_words")))
+    return judged.select(
+        *measured.columns,
+        F.coalesce("_common_words", F.lit(0)).cast("bigint").alias("common_words"),
+        failed.alias("base_failed"),
+        "_common",
+    ).withColumn("kept", left >= min_left * F.col("n_words"))
 
 
 def with_verdicts(
@@ -124,21 +131,25 @@ def with_verdicts(
     stand outside boilerplate lines. Every row is kept. Rows that share an id (a NULL one too) share their
     boilerplate count; a NULL host is one host. An empty table gives an empty result.
     """
-    common = boilerplate_words(docs, id, text, host)
-    measured = with_text_measures(docs, text).drop(text)
-    judged = measured.join(common, measured[id].eqNullSafe(common["_id"]), "left").drop("_id")
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    return judged.select(
-        *measured.columns,
-        F.coalesce("_common_words", F.lit(0)).cast("bigint").alias("common_words"),
-        failed.alias("base_failed"),
-    ).withColumn(
-        "kept", ~F.col("base_failed") & (100 * (F.col("n_words") - F.col("common_words")) >= min_left * F.col("n_words"))
-    )
+    return _judged(docs, id, text, host, min_words, max_repeated, min_left).drop(text, "_common")
 
 
-def passing(docs: DataFrame, id: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
-    """The rows of ``docs`` that :func:`with_verdicts` keeps, unchanged."""
-    needed = docs.select(*dict.fromkeys((id, text, host)))
-    rejected = with_verdicts(needed, id, text, host).where(~F.col("kept")).select(F.col(id).alias("_rejected")).distinct()
-    return docs.join(rejected, docs[id].eqNullSafe(rejected["_rejected"]), "left_anti")
+def passing(
+    docs: DataFrame,
+    id: str = "doc_id",
+    text: str = "text",
+    host: str = "source",
+    min_words: int = 50,
+    max_repeated: int = 50,
+    min_left: int = 30,
+) -> DataFrame:
+    """The rows of ``docs`` that :func:`with_verdicts` keeps, their texts without boilerplate lines.
+
+    The verdict is on the whole text. Texts without such lines, and all other columns, are unchanged.
+    """
+    others = F.struct(*[c for c in docs.columns if c != text]).alias("_row")
+    rows = docs.select(*dict.fromkeys((id, text, host)), others)
+    kept = _judged(rows, id, text, host, min_words, max_repeated, min_left).where("kept")
+    own = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("_common", _line_hash(x, _host(host))))
+    cleaned = F.when(F.col("_common").isNull(), F.col(text)).otherwise(F.array_join(own, "\n"))
+    return kept.select(*[cleaned.alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns])

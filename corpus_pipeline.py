@@ -15,8 +15,9 @@ from catalink.llm.tables import piece_model, saved, share_package
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Without documents that are too short, repeat themselves or are nearly all boilerplate."""
-    return quality_rules.passing(docs)
+    """Without documents that are too short, repeat themselves or are nearly all boilerplate, and without
+    the boilerplate lines of all others."""
+    return quality_rules.passing(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

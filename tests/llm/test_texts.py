@@ -134,6 +134,15 @@ def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
     assert {(r["doc_id"], r["common_words"]) for r in got} == {(i, len(notice.split())) for i in range(25)}
 
 
+def test_kept_documents_lose_their_boilerplate_lines(spark):
+    rows, notice = with_notice(range(25))
+    more = lambda i: " ".join(f"m{i}n{k}" for k in range(200))
+    docs = [(i, f"{more(i)}\n\n{t}\n Last  line of {more(i)[:9]}", s) for i, t, s in rows]
+    other = (99, f"{more(99)}\n{notice}", "b")  # another host, where the notice is no boilerplate
+    got = {r["doc_id"]: r["text"] for r in quality_rules.passing(spark.createDataFrame([*docs, other], DOCS)).collect()}
+    assert got == {99: other[1]} | {i: t.replace(f"{notice}\n", "") for i, t, _ in docs}
+
+
 def test_encoding_and_decoding_are_inverse(spark):
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(ODD)], DOCS)
     ids = docs.withColumn("ids", pieces.encode(docs["text"], piece_model()))
