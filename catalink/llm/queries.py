@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalink.llm import jaccard_join, lm_scores, main_text, mixing, pieces, quality_rules, reply_trees, secrets, token_counts, top_k_search
+from catalink.llm import fill_in_middle, jaccard_join, lm_scores, main_text, mixing, pieces, quality_rules, repeated_lines
+from catalink.llm import reply_trees, secrets, source_audit, token_counts, top_k_search
 from catalink.llm.tables import piece_model, read_table
 
 
@@ -94,3 +95,28 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The ten vectors with the highest inner product for every hundredth embedding."""
     vectors = read_table(spark, root, "embeddings", "vec_id", "embedding")
     return top_k_search.top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def document_middles_last(spark: SparkSession, root: str) -> DataFrame:
+    """Every document prepared for learning to fill in its middle, as digests of that and of the text restored from it."""
+    made = fill_in_middle.with_middle_last(read_table(spark, root, "documents", "doc_id", "text"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def document_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines every document loses because others hold them too, and a digest of what is left."""
+    left = repeated_lines.without_repeated_lines(read_table(spark, root, "documents", "doc_id", "text"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How the sources of each language differ in their use of words, from each other and from the whole language."""
+    return source_audit.divergence(read_table(spark, root, "documents", "text", "lang", "source"))
