@@ -1,8 +1,8 @@
 """How the sources of a corpus differ in their use of words.
 
 Every language is judged on the terms that enough of its documents hold. They are found by refining prefixes: first the
-documents that hold any term with the same two first bytes are counted, then only prefixes that enough documents hold are
-extended to four and eight bytes, and at last to whole terms. So rare terms, by far the most, are never counted one by one.
+documents that hold any term with the same four first bytes are counted, then only prefixes that enough documents hold are
+extended to eight bytes, and at last to whole terms. Only terms that remain are counted by source.
 Prefixes that go on travel as a bitmap of fixed size. Two may share a bit, which only lets a rare one be counted further.
 
 The share of a term in a source is smoothed and a whole number of billionths; shares are compared term by term, with the whole
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from catalink.llm.shingles import mixed, word_hashes
 from catalink.llm.tables import portions, saved
 
-LEVELS = (2, 4, 8)  # bytes of a prefix
+LEVELS = (4, 8, None)  # bytes of a prefix; at last whole terms
 BITS = 27  # of a position in the bitmap: 16 MB
 HELD = 2_000_000  # counts that a task holds before it sends them
 CELLS = 4_000_000  # of the shares of some terms in all sources
@@ -52,8 +52,9 @@ class _Portion:
             running &= code > 32
             self.prefixes |= np.where(running, code, 0).astype(np.uint64) << np.uint64(56 - 8 * k)
 
-    def cut(self, length: int) -> np.ndarray:
-        return self.prefixes & np.uint64(2**64 - 2 ** (64 - 8 * length))
+    def cut(self, length: int | None) -> np.ndarray:
+        """The first ``length`` bytes of each term, or a hash of all."""
+        return self.hashes if length is None else self.prefixes & np.uint64(2**64 - 2 ** (64 - 8 * length))
 
     def keep(self, these: np.ndarray) -> None:
         self.hashes, self.starts, self.text, self.prefixes = self.hashes[these], self.starts[these], self.text[these], self.prefixes[these]
@@ -62,18 +63,16 @@ class _Portion:
         return self.data[start : self.data.index(b" ", start)].decode()
 
 
-def _portions(batches: Iterator[pa.RecordBatch], passed: tuple[int, np.ndarray] | None) -> Iterator[tuple[_Portion, np.ndarray, np.ndarray, pa.RecordBatch]]:
-    """Terms whose prefix passed the level before; for each its text's place in the batch and a hash of its language."""
+def _portions(batches: Iterator[pa.RecordBatch], passed: tuple[int | None, np.ndarray] | None) -> Iterator[tuple[_Portion, np.ndarray, np.ndarray]]:
+    """Terms whose prefix passed the level before, with the language and the group of each."""
     for batch in batches:
-        languages = batch.column(0).dictionary_encode()
-        hashed = np.concatenate([word_hashes([f"x{name}".replace(" ", "_")])[0][:1] for name in languages.dictionary.to_pylist()])
-        languages, texts = hashed[languages.indices.to_numpy()], batch.column(2).to_pylist()
+        languages, groups, texts = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy(), batch.column(2).to_pylist()
         for part in portions(texts, 1_000_000):
             terms = _Portion(texts[part])
             if passed:
                 slots = _slots(terms.cut(passed[0]), languages[part][terms.text])
                 terms.keep((passed[1][slots >> 3] >> (slots & 7)) & 1 == 1)
-            yield terms, terms.text + part.start, languages[part][terms.text], batch
+            yield terms, languages[part][terms.text], groups[part][terms.text]
 
 
 def _grouped(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,94 +83,96 @@ def _grouped(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.unique(spread, return_index=True, return_inverse=True, return_counts=True)[1:]
 
 
-def surviving(docs: DataFrame, length: int, min_docs: int, passed: tuple[int, np.ndarray] | None) -> np.ndarray:
-    """The bitmap of prefixes of ``length`` bytes that at least ``min_docs`` documents of a language hold, among those that
-    ``passed`` (length and bitmap) at the level before."""
+def _summed(held: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Rows of equal keys as one; the last column is added up."""
+    *keys, n = (np.concatenate(x) for x in zip(*held))
+    first, group, _ = _grouped(*keys)
+    return *[k[first] for k in keys], np.bincount(group, n, len(first)).astype(np.int64)
+
+
+def _condensed(held: list[tuple[np.ndarray, ...]]) -> bool:
+    """Add up what is held once it is much; true if that leaves much."""
+    if sum(len(h[0]) for h in held) > HELD:
+        held[:] = [_summed(held)]
+    return len(held) == 1 and len(held[0][0]) > HELD // 2
+
+
+def common_prefixes(docs: DataFrame, length: int | None, min_docs: int, passed: tuple[int | None, np.ndarray] | None) -> DataFrame:
+    """The prefixes of ``length`` bytes (whole terms, if None) that at least ``min_docs`` documents of a language hold, among those
+    that ``passed`` (length and bitmap) at the level before: ``language``, ``prefix``, its ``slot`` in a bitmap, and the ``term`` if whole."""
     shared = docs.sparkSession.sparkContext.broadcast(passed)
-    schema = "language long, prefix long, slot long, docs long"
+    names = ["language", "prefix", "slot", "docs", "term"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
-
-        def combined() -> tuple[np.ndarray, ...]:
-            languages, prefixes, docs = (np.concatenate(x) for x in zip(*held))
-            first, group, _ = _grouped(languages, prefixes)
-            return languages[first], prefixes[first], np.bincount(group, docs, len(first)).astype(np.int64)
+        spelled: dict[int, str] = {}
 
         def flush() -> pa.RecordBatch:
-            languages, prefixes, docs = combined()
+            languages, prefixes, docs = _summed(held)
+            term = pa.array([spelled.get(h) for h in prefixes.tolist()] if length is None else [None] * len(docs), pa.string())
             held.clear()
+            spelled.clear()
             columns = (languages.view(np.int64), prefixes.view(np.int64), _slots(prefixes, languages), docs)
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["language", "prefix", "slot", "docs"])
+            return pa.RecordBatch.from_arrays([*map(pa.array, columns), term], names)
 
-        for terms, text, languages, _ in _portions(batches, shared.value):
+        for terms, languages, _ in _portions(batches, shared.value):
             prefixes = terms.cut(length)
-            once = _grouped(text, prefixes)[0]
+            once = _grouped(terms.text, prefixes)[0]
             first, _, n = _grouped(languages[once], prefixes[once])
-            held.append((languages[once][first], prefixes[once][first], n))
-            if sum(len(h[0]) for h in held) > HELD:
-                held[:] = [combined()]
-                if len(held[0][0]) > HELD // 2:
-                    yield flush()
+            first = once[first]
+            held.append((languages[first], prefixes[first], n))
+            if length is None:
+                for h, start in zip(prefixes[first].tolist(), terms.starts[first].tolist()):
+                    if h not in spelled:
+                        spelled[h] = terms.term(start)
+            if _condensed(held):
+                yield flush()
         if held:
             yield flush()
 
-    counted = docs.mapInArrow(count, schema).groupBy("language", "prefix", "slot").agg(F.sum("docs").alias("docs"))
-    slots = counted.where(F.col("docs") >= min_docs).select(F.col("slot"))
-    maps = slots.groupBy(F.expr("slot div 32768").alias("at")).agg(F.expr("bitmap_construct_agg(slot % 32768)").alias("bits")).collect()
+    counted = docs.mapInArrow(count, "language long, prefix long, slot long, docs long, term string").groupBy("language", "prefix", "slot")
+    term = [F.max("term").alias("term")] if length is None else []
+    return counted.agg(F.sum("docs").alias("docs"), *term).where(F.col("docs") >= min_docs).drop("docs")
+
+
+def bitmap(slots: DataFrame) -> np.ndarray:
+    """The bits at ``slot``, collected in pieces of 4,096 bytes: 4,096 of them at most."""
+    pieces = slots.groupBy(F.expr("slot div 32768").alias("at")).agg(F.expr("bitmap_construct_agg(slot % 32768)").alias("bits")).collect()
     found = np.zeros(2**BITS // 8, np.uint8)
-    for row in maps:  # of 4,096 bytes, and at most 4,096 in number
+    for row in pieces:
         found[row["at"] * 4096 : (row["at"] + 1) * 4096] = np.frombuffer(row["bits"], np.uint8)
     return found
 
 
 def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
-    """``lang``, ``source``, ``term`` and ``n``, its occurrences, of all terms that at least ``min_docs`` documents of the language hold.
-    ``docs`` has ``lang``, ``source`` and ``text``, none of them NULL."""
+    """``language``, ``group``, ``term`` and ``n``, its occurrences, of all terms that at least ``min_docs`` documents of the language hold.
+    ``docs`` has ``language`` and ``group`` as numbers, and ``text``; none is NULL."""
     passed = None
     for length in LEVELS:
-        passed = length, surviving(docs, length, min_docs, passed)
+        common = common_prefixes(docs, length, min_docs, passed)
+        if length is None:
+            common = saved(common, "common-terms")
+        passed = length, bitmap(common)
     shared = docs.sparkSession.sparkContext.broadcast(passed)
-    names = ["lang", "source", "term", "docs", "n"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple[str, str], dict[int, list]] = {}
-        size = 0
+        held: list[tuple[np.ndarray, ...]] = []
 
         def flush() -> pa.RecordBatch:
-            rows = [(*group, *row) for group, terms in held.items() for row in terms.values()]
+            columns = [c.view(np.int64) for c in _summed(held)]
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64()))], names)
-
-        for terms, text, _, batch in _portions(batches, shared.value):
-            if not len(text):
-                continue
-            lang, source = batch.column(0), batch.column(1)
-            groups = {}
-            of_text = np.array([groups.setdefault((lang[i].as_py(), source[i].as_py()), len(groups)) for i in range(text[0], text[-1] + 1)])
-            group = of_text[text - text[0]]
-            once, _, n = _grouped(text, terms.hashes)
-            first, at, docs = _grouped(group[once], terms.hashes[once])
-            n, first = np.bincount(at, n, len(first)).astype(np.int64), once[first]
-            of = [held.setdefault(g, {}) for g in groups]
-            for g, h, start, d, m in zip(group[first].tolist(), terms.hashes[first].tolist(), terms.starts[first].tolist(), docs.tolist(), n.tolist()):
-                row = of[g].get(h)
-                if row is None:
-                    of[g][h] = [terms.term(start), d, m]
-                    size += 1
-                else:
-                    row[1] += d
-                    row[2] += m
-            if size > HELD // 4:
+            return pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["language", "group", "prefix", "n"])
+
+        for terms, languages, groups in _portions(batches, shared.value):
+            first, _, n = _grouped(groups, terms.hashes)
+            held.append((languages[first], groups[first], terms.hashes[first], n))
+            if _condensed(held):
                 yield flush()
-                size = 0
         if held:
             yield flush()
 
-    counted = docs.mapInArrow(count, "lang string, source string, term string, docs long, n long")
-    counted = saved(counted.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n")), "terms")
-    kept = counted.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-    return counted.drop("docs").join(kept.drop("docs"), ["lang", "term"])
+    counted = docs.mapInArrow(count, "language long, group long, prefix long, n long").groupBy("language", "group", "prefix").agg(F.sum("n").alias("n"))
+    return counted.join(common.drop("slot"), ["language", "prefix"]).drop("prefix")
 
 
 def source_distances(counts: DataFrame, sources: DataFrame) -> DataFrame:
@@ -219,11 +220,13 @@ def divergence(docs: DataFrame, text: str = "text", lang: str = "lang", source:
     empty table gives an empty result. Other columns are not read.
     """
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((lang, "lang"), (source, "source"), (text, "text"))])
-    counts = saved(term_counts(docs, min_docs), "common-terms")
+    numbers = F.xxhash64("lang").alias("language"), F.xxhash64("lang", "source").alias("group")
+    groups = saved(docs.select(*numbers, "lang", "source").distinct(), "groups")
+    counts = saved(term_counts(docs.select(*numbers, "text"), min_docs).join(groups, ["language", "group"]).drop("language", "group"), "term-counts")
     whole = counts.groupBy("lang", "term").agg(F.sum("n").alias("whole"))
     languages = whole.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("whole").alias("whole_total"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    sources = docs.select("lang", "source").distinct().join(languages, "lang", "left").join(totals, ["lang", "source"], "left").fillna(0)
+    sources = groups.select("lang", "source").join(languages, "lang", "left").join(totals, ["lang", "source"], "left").fillna(0)
     unseen = F.when(F.col("terms") > 0, F.expr(SHARE.format(n="0", total="total")))
     sources = saved(sources.withColumn("unseen", unseen), "sources")
     shares = counts.join(sources.where("terms > 0"), ["lang", "source"]).withColumn("share", F.expr(SHARE.format(n="n", total="total")))
