@@ -16,20 +16,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalink.llm.shingles import mixed, word_hashes
 from catalink.llm.tables import portions, saved
 
-LEVELS = (4, 8, None)  # bytes of a prefix; at last whole terms
+LEVELS = (4, 8)  # bytes of a prefix
 BITS = 27  # of a position in the bitmap: 16 MB
 HELD = 2_000_000  # counts that a task holds before it sends them
 CELLS = 4_000_000  # of the shares of some terms in all sources
 SOURCES = 1_000  # compared with all others by one task
-LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
-SMALL = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-SHARE = "1 + (CAST(1000000000 AS DECIMAL(10, 0)) * CAST({n} + 5 AS DECIMAL(18, 0))) div CAST({total} + 5 * terms AS DECIMAL(18, 0))"
+LETTERS = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 
 
 def _slots(prefixes: np.ndarray, languages: np.ndarray) -> np.ndarray:
@@ -37,40 +35,51 @@ def _slots(prefixes: np.ndarray, languages: np.ndarray) -> np.ndarray:
     return (mixed(prefixes * np.uint64(0x9E3779B97F4A7C15) + languages) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
+def _share(n: str, total: str) -> Column:
+    """1 + floor(10^9 * (n + 5) / (total + 5 * terms)); in decimals where the product needs more than 63 bits."""
+    exact = f"CAST(1000000000 AS DECIMAL(10, 0)) * CAST({n} + 5 AS DECIMAL(18, 0)) div CAST({total} + 5 * terms AS DECIMAL(18, 0))"
+    return F.expr(f"1 + CASE WHEN {n} < 9000000000 THEN 1000000000L * ({n} + 5) div ({total} + 5 * terms) ELSE {exact} END")
+
+
 class _Portion:
-    """The terms of some texts, one after another: hash, text and first eight bytes of each."""
-
-    def __init__(self, texts: list[str]) -> None:
-        texts = [t.encode().translate(LETTERS).decode() for t in texts]
-        self.hashes, self.starts, counts = word_hashes(texts)
-        self.data = " ".join([*texts, " " * 8]).encode().translate(SMALL)
-        self.text = np.repeat(np.arange(len(texts)), counts)
-        codes, running = np.frombuffer(self.data, np.uint8), np.ones(len(self.starts), bool)
-        self.prefixes = np.zeros(len(self.starts), np.uint64)
-        for k in range(8):
-            code = codes[self.starts + k]
-            running &= code > 32
-            self.prefixes |= np.where(running, code, 0).astype(np.uint64) << np.uint64(56 - 8 * k)
-
-    def cut(self, length: int | None) -> np.ndarray:
-        """The first ``length`` bytes of each term, or a hash of all."""
-        return self.hashes if length is None else self.prefixes & np.uint64(2**64 - 2 ** (64 - 8 * length))
+    """The terms of some texts: where each starts, its text, and its first ``length`` bytes or, without a length, a hash of all."""
+
+    def __init__(self, texts: list[str], before: int | None, length: int | None) -> None:
+        raw = [t.encode() for t in texts]
+        self.data = b" ".join([*raw, b" " * 8]).translate(LETTERS)
+        self.codes = np.frombuffer(self.data, np.uint8)
+        inside = self.codes != 32
+        self.starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
+        if inside[0]:
+            self.starts = np.append(0, self.starts)
+        ends = np.cumsum([len(r) + 1 for r in raw])
+        self.text = np.repeat(np.arange(len(raw)), np.diff(np.searchsorted(self.starts, ends), prepend=0))
+        self.before = self.cut(before) if before else None
+        self.keys = self.cut(length) if length else word_hashes([self.data.decode()])[0]
+
+    def cut(self, length: int) -> np.ndarray:
+        running, out = np.ones(len(self.starts), bool), np.zeros(len(self.starts), np.uint64)
+        for k in range(length):
+            code = self.codes[self.starts + k]
+            running &= code != 32
+            out = out << np.uint64(8) | np.where(running, code, 0).astype(np.uint64)
+        return out
 
     def keep(self, these: np.ndarray) -> None:
-        self.hashes, self.starts, self.text, self.prefixes = self.hashes[these], self.starts[these], self.text[these], self.prefixes[these]
+        self.starts, self.text, self.keys = self.starts[these], self.text[these], self.keys[these]
 
     def term(self, start: int) -> str:
         return self.data[start : self.data.index(b" ", start)].decode()
 
 
-def _portions(batches: Iterator[pa.RecordBatch], passed: tuple[int | None, np.ndarray] | None) -> Iterator[tuple[_Portion, np.ndarray, np.ndarray]]:
+def _portions(batches: Iterator[pa.RecordBatch], length: int | None, passed: tuple[int, np.ndarray] | None) -> Iterator[tuple[_Portion, np.ndarray, np.ndarray]]:
     """Terms whose prefix passed the level before, with the language and the group of each."""
     for batch in batches:
         languages, groups, texts = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy(), batch.column(2).to_pylist()
         for part in portions(texts, 1_000_000):
-            terms = _Portion(texts[part])
+            terms = _Portion(texts[part], passed[0] if passed else None, length)
             if passed:
-                slots = _slots(terms.cut(passed[0]), languages[part][terms.text])
+                slots = _slots(terms.before, languages[part][terms.text])
                 terms.keep((passed[1][slots >> 3] >> (slots & 7)) & 1 == 1)
             yield terms, languages[part][terms.text], groups[part][terms.text]
 
@@ -84,10 +93,11 @@ def _grouped(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _summed(held: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-    """Rows of equal keys as one; the last column is added up."""
-    *keys, n = (np.concatenate(x) for x in zip(*held))
+    """Rows of equal keys as one. Three columns are two keys and a count, five are three keys and two counts."""
+    columns = [np.concatenate(x) for x in zip(*held)]
+    keys, counts = columns[: len(columns) // 2 + 1], columns[len(columns) // 2 + 1 :]
     first, group, _ = _grouped(*keys)
-    return *[k[first] for k in keys], np.bincount(group, n, len(first)).astype(np.int64)
+    return *[k[first] for k in keys], *[np.bincount(group, n, len(first)).astype(np.int64) for n in counts]
 
 
 def _condensed(held: list[tuple[np.ndarray, ...]]) -> bool:
@@ -97,42 +107,31 @@ def _condensed(held: list[tuple[np.ndarray, ...]]) -> bool:
     return len(held) == 1 and len(held[0][0]) > HELD // 2
 
 
-def common_prefixes(docs: DataFrame, length: int | None, min_docs: int, passed: tuple[int | None, np.ndarray] | None) -> DataFrame:
-    """The prefixes of ``length`` bytes (whole terms, if None) that at least ``min_docs`` documents of a language hold, among those
-    that ``passed`` (length and bitmap) at the level before: ``language``, ``prefix``, its ``slot`` in a bitmap, and the ``term`` if whole."""
+def common_prefixes(docs: DataFrame, length: int, min_docs: int, passed: tuple[int, np.ndarray] | None) -> DataFrame:
+    """The prefixes of ``length`` bytes that at least ``min_docs`` documents of a language hold, among those that ``passed`` (length and
+    bitmap) at the level before: ``language``, ``prefix`` and its ``slot`` in the next bitmap."""
     shared = docs.sparkSession.sparkContext.broadcast(passed)
-    names = ["language", "prefix", "slot", "docs", "term"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
-        spelled: dict[int, str] = {}
 
         def flush() -> pa.RecordBatch:
             languages, prefixes, docs = _summed(held)
-            term = pa.array([spelled.get(h) for h in prefixes.tolist()] if length is None else [None] * len(docs), pa.string())
             held.clear()
-            spelled.clear()
             columns = (languages.view(np.int64), prefixes.view(np.int64), _slots(prefixes, languages), docs)
-            return pa.RecordBatch.from_arrays([*map(pa.array, columns), term], names)
-
-        for terms, languages, _ in _portions(batches, shared.value):
-            prefixes = terms.cut(length)
-            once = _grouped(terms.text, prefixes)[0]
-            first, _, n = _grouped(languages[once], prefixes[once])
-            first = once[first]
-            held.append((languages[first], prefixes[first], n))
-            if length is None:
-                for h, start in zip(prefixes[first].tolist(), terms.starts[first].tolist()):
-                    if h not in spelled:
-                        spelled[h] = terms.term(start)
+            return pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["language", "prefix", "slot", "docs"])
+
+        for terms, languages, _ in _portions(batches, length, shared.value):
+            once = _grouped(terms.text, terms.keys)[0]
+            first, _, n = _grouped(languages[once], terms.keys[once])
+            held.append((languages[once[first]], terms.keys[once[first]], n))
             if _condensed(held):
                 yield flush()
         if held:
             yield flush()
 
-    counted = docs.mapInArrow(count, "language long, prefix long, slot long, docs long, term string").groupBy("language", "prefix", "slot")
-    term = [F.max("term").alias("term")] if length is None else []
-    return counted.agg(F.sum("docs").alias("docs"), *term).where(F.col("docs") >= min_docs).drop("docs")
+    counted = docs.mapInArrow(count, "language long, prefix long, slot long, docs long").groupBy("language", "prefix", "slot")
+    return counted.agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
 
 
 def bitmap(slots: DataFrame) -> np.ndarray:
@@ -144,69 +143,82 @@ def bitmap(slots: DataFrame) -> np.ndarray:
     return found
 
 
-def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
-    """``language``, ``group``, ``term`` and ``n``, its occurrences, of all terms that at least ``min_docs`` documents of the language hold.
-    ``docs`` has ``language`` and ``group`` as numbers, and ``text``; none is NULL."""
+def term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
+    """Terms and their counts, the latter for those that at least ``min_docs`` documents of a language hold.
+
+    The first table has ``prefix`` (the term as a number) and ``term``; the second ``language``, ``group``, ``prefix``,
+    ``n`` (occurrences in the group) and ``whole`` (in the language). ``docs`` has ``language``, ``group`` and ``text``, none NULL."""
     passed = None
     for length in LEVELS:
-        common = common_prefixes(docs, length, min_docs, passed)
-        if length is None:
-            common = saved(common, "common-terms")
-        passed = length, bitmap(common)
+        passed = length, bitmap(common_prefixes(docs, length, min_docs, passed))
     shared = docs.sparkSession.sparkContext.broadcast(passed)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
+        spelled: dict[int, str] = {}
 
         def flush() -> pa.RecordBatch:
+            """The counts; each term is written out in one of its rows."""
             columns = [c.view(np.int64) for c in _summed(held)]
+            names = [spelled.pop(h, None) for h in columns[2].view(np.uint64).tolist()]
             held.clear()
-            return pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["language", "group", "prefix", "n"])
-
-        for terms, languages, groups in _portions(batches, shared.value):
-            first, _, n = _grouped(groups, terms.hashes)
-            held.append((languages[first], groups[first], terms.hashes[first], n))
+            return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(names, pa.string())], ["language", "group", "prefix", "docs", "n", "term"])
+
+        for terms, languages, groups in _portions(batches, None, shared.value):
+            once, _, n = _grouped(terms.text, terms.keys)
+            first, at, docs = _grouped(groups[once], terms.keys[once])
+            n, first = np.bincount(at, n, len(first)).astype(np.int64), once[first]
+            held.append((languages[first], groups[first], terms.keys[first], docs, n))
+            hashes, each = np.unique(terms.keys[first], return_index=True)
+            for h, start in zip(hashes.tolist(), terms.starts[first[each]].tolist()):
+                if h not in spelled:
+                    spelled[h] = terms.term(start)
             if _condensed(held):
                 yield flush()
         if held:
             yield flush()
 
-    counted = docs.mapInArrow(count, "language long, group long, prefix long, n long").groupBy("language", "group", "prefix").agg(F.sum("n").alias("n"))
-    return counted.join(common.drop("slot"), ["language", "prefix"]).drop("prefix")
+    counted = saved(docs.mapInArrow(count, "language long, group long, prefix long, docs long, n long, term string"), "term-counts")
+    whole = counted.groupBy("language", "prefix").agg(F.sum("docs").alias("docs"), F.sum("n").alias("whole")).where(F.col("docs") >= min_docs)
+    counts = counted.groupBy("language", "group", "prefix").agg(F.sum("n").alias("n")).join(whole.drop("docs"), ["language", "prefix"])
+    names = counted.where("term IS NOT NULL").select("prefix", "term").distinct()
+    return names, saved(counts, "common-terms")
 
 
-def source_distances(counts: DataFrame, sources: DataFrame) -> DataFrame:
-    """``lang``, ``source``, ``item`` (another source of the language) and ``value``, the sum of the differences of their shares.
+def source_distances(shares: DataFrame, sources: DataFrame) -> DataFrame:
+    """``language``, ``group``, ``item`` (the name of another source of the language) and ``value``, the sum of the differences of their shares.
 
-    Terms meet in blocks, each a matrix of terms by sources. ``counts`` has ``share``, and ``sources`` the ``unseen`` share of terms
-    that a source lacks.
+    Terms meet in blocks, each a matrix of terms by sources. ``shares`` has the ``share`` of each term (``prefix``) in the groups that use it,
+    ``sources`` the ``unseen`` share of all others.
     """
-    placed = sources.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1)
+    placed = saved(sources.withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy("source")) - 1), "places")
     many, terms = placed.agg(F.max("place"), F.max("terms")).first()
     many = (many or 0) + 1
     blocks, parts = (terms or 0) * many // CELLS + 1, many // SOURCES + 1
     every = lambda n, name: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)
-    keys = ["lang", "block", "part"]
-    sides = placed.select("lang", "source", "place", "unseen", every(blocks, "block")).select("*", every(parts, "part"))
-    cells = counts.join(placed.select("lang", "source", F.col("place").alias("at")), ["lang", "source"])
-    cells = cells.select("lang", "term", "at", "share", F.pmod(F.xxhash64("term"), F.lit(blocks)).cast("int").alias("block"), every(parts, "part"))
+    keys = ["language", "block", "part"]
+    sides = placed.select("language", "group", "source", "place", "unseen", every(blocks, "block")).select("*", every(parts, "part"))
+    cells = shares.join(placed.select("group", F.col("place").alias("at")), "group")
+    cells = cells.select("language", "prefix", "at", "share", F.pmod("prefix", F.lit(blocks)).cast("int").alias("block"), every(parts, "part"))
 
     def compare(cells: pd.DataFrame, sides: pd.DataFrame) -> pd.DataFrame:
         sides = sides.sort_values("place")
-        row, terms = pd.factorize(cells["term"])
+        row, terms = pd.factorize(cells["prefix"])
         shares = np.tile(sides["unseen"].to_numpy(np.int64)[:, None], len(terms))
         shares[cells["at"], row] = cells["share"]
         own = np.flatnonzero(sides["place"] % parts == sides["part"].iloc[0]) if len(terms) else []
         names, out = sides["source"].to_numpy(), []
         for i in own:
             others = np.arange(len(names)) != i
-            out.append(pd.DataFrame({"lang": sides["lang"].iloc[0], "source": names[i], "item": names[others], "value": np.abs(shares[others] - shares[i]).sum(axis=1)}))
-        return pd.concat(out) if out else pd.DataFrame(columns=["lang", "source", "item", "value"])
+            values = np.abs(shares[others] - shares[i]).sum(axis=1)
+            out.append(pd.DataFrame({"language": sides["language"].iloc[0], "group": sides["group"].iloc[i], "item": names[others], "value": values}))
+        return pd.concat(out) if out else pd.DataFrame(columns=["language", "group", "item", "value"])
 
-    summed = cells.groupBy(*keys).cogroup(sides.where("unseen IS NOT NULL").groupBy(*keys)).applyInPandas(compare, "lang string, source string, item string, value long")
-    none = sources.where("terms = 0").select("lang", "source")  # nothing to compare: no source differs from another
-    equal = none.join(none.withColumnRenamed("source", "item"), "lang").where("source <> item").select("*", F.lit(0).cast("bigint").alias("value"))
-    return summed.groupBy("lang", "source", "item").agg(F.sum("value").alias("value")).unionByName(equal)
+    compared = cells.groupBy(*keys).cogroup(sides.where("unseen IS NOT NULL").groupBy(*keys)).applyInPandas(compare, "language long, group long, item string, value long")
+    none = sources.where("terms = 0")  # nothing to compare: no source differs from another
+    others = none.select("language", F.col("source").alias("item"))
+    equal = none.join(others, "language").where("source <> item").select("language", "group", "item", F.lit(0).cast("bigint").alias("value"))
+    return compared.groupBy("language", "group", "item").agg(F.sum("value").alias("value")).unionByName(equal)
 
 
 def divergence(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", min_docs: int = 30, most: int = 50) -> DataFrame:
@@ -221,21 +233,19 @@ def divergence(docs: DataFrame, text: str = "text", lang: str = "lang", source:
     """
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((lang, "lang"), (source, "source"), (text, "text"))])
     numbers = F.xxhash64("lang").alias("language"), F.xxhash64("lang", "source").alias("group")
-    groups = saved(docs.select(*numbers, "lang", "source").distinct(), "groups")
-    counts = saved(term_counts(docs.select(*numbers, "text"), min_docs).join(groups, ["language", "group"]).drop("language", "group"), "term-counts")
-    whole = counts.groupBy("lang", "term").agg(F.sum("n").alias("whole"))
-    languages = whole.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("whole").alias("whole_total"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    sources = groups.select("lang", "source").join(languages, "lang", "left").join(totals, ["lang", "source"], "left").fillna(0)
-    unseen = F.when(F.col("terms") > 0, F.expr(SHARE.format(n="0", total="total")))
-    sources = saved(sources.withColumn("unseen", unseen), "sources")
-    shares = counts.join(sources.where("terms > 0"), ["lang", "source"]).withColumn("share", F.expr(SHARE.format(n="n", total="total")))
-
-    usual = F.expr(SHARE.format(n="whole", total="whole_total"))
-    terms = shares.join(whole, ["lang", "term"]).select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), (F.col("share") - usual).alias("value"))
-    pairs = source_distances(shares.select("lang", "source", "term", "share"), sources)
-    rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
-    return (
-        pairs.select("lang", "source", F.lit("pair").alias("part"), "item", "value", rank.alias("rank"))
-        .unionByName(terms.where("value > 0").withColumn("rank", rank).where(F.col("rank") <= most))
-    )
+    names, counts = term_counts(docs.select(*numbers, "text"), min_docs)
+    languages = counts.groupBy("language", "prefix").agg(F.max("whole").alias("n")).groupBy("language").agg(F.count("*").alias("terms"), F.sum("n").alias("whole_total"))
+    totals = counts.groupBy("group").agg(F.sum("n").alias("total"))
+    sources = docs.select(*numbers, "lang", "source").distinct().join(languages, "language", "left").join(totals, "group", "left").fillna(0)
+    sources = saved(sources.withColumn("unseen", F.when(F.col("terms") > 0, _share("0", "total"))), "sources")
+    shares = counts.join(sources.select("group", "terms", "total", "whole_total"), "group")
+    shares = shares.select("language", "group", "prefix", _share("n", "total").alias("share"), _share("whole", "whole_total").alias("usual"))
+
+    first = Window.partitionBy("group").orderBy(F.desc("value"))
+    terms = shares.where("share > usual").select("group", "prefix", (F.col("share") - F.col("usual")).alias("value"))
+    terms = terms.withColumn("rank", F.rank().over(first)).where(F.col("rank") <= most).join(names, "prefix")  # ties are all there yet
+    terms = terms.select("group", F.lit("term").alias("part"), F.col("term").alias("item"), "value")
+    pairs = source_distances(shares, sources).select("group", F.lit("pair").alias("part"), "item", "value")
+    rank = F.row_number().over(Window.partitionBy("group", "part").orderBy(F.desc("value"), "item"))
+    ranked = pairs.unionByName(terms).withColumn("rank", rank).where((F.col("part") == "pair") | (F.col("rank") <= most))
+    return ranked.join(sources.select("group", "lang", F.col("source")), "group").select("lang", "source", "part", "item", "value", "rank")
