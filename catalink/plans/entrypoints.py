@@ -27,8 +27,11 @@ from catalink.sources.catalog import (
     PRODUCTS_SCHEMA,
     PRODUCTS_TABLE,
     load_catalog,
-    load_new_products,
+    load_categories,
+    load_links,
     load_mapped_catalog,
+    load_new_products,
+    load_products,
     table_path,
 )
 from catalink.sources.views import category_counts_sql
@@ -43,13 +46,11 @@ def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataF
 
 
 def _grown(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    products, categories, links = _tables(spark, root)
-    return append_ops.append_products(products, load_new_products(spark, root)), categories, links
+    return _grown_products(spark, root), load_categories(spark, root), load_links(spark, root)
 
 
-def _with_new_products(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    _, categories, links = _tables(spark, root)
-    return load_new_products(spark, root), categories, links
+def _grown_products(spark: SparkSession, root: str) -> DataFrame:
+    return append_ops.append_products(load_products(spark, root), load_new_products(spark, root))
 
 
 def _arrivals(spark: SparkSession, root: str, schema: str, table: str) -> DataFrame:
@@ -84,9 +85,8 @@ def full_listing(spark: SparkSession, root: str) -> DataFrame:
 
 def uncategorized_products(spark: SparkSession, root: str) -> DataFrame:
     """Sorted names of products without links, written as a table and read back in order."""
-    products, _, links = _tables(spark, root)
     out = run_folder(spark, "uncategorized_products")
-    jobs.write_uncategorized(products, links, out)
+    jobs.write_uncategorized(load_products(spark, root), load_links(spark, root), out)
     return jobs.read_sorted_names(spark, out)
 
 
@@ -107,18 +107,16 @@ def pairs_preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def uncategorized_preview(spark: SparkSession, root: str) -> DataFrame:
-    products, _, links = _tables(spark, root)
-    return listing.uncategorized_preview(products, links)
+    return listing.uncategorized_preview(load_products(spark, root), load_links(spark, root))
 
 
 def new_product_pairs(spark: SparkSession, root: str) -> DataFrame:
     """The listing of the new listings alone, before they are appended."""
-    return listing.product_category_pairs(*_with_new_products(spark, root))
+    return listing.product_category_pairs(load_new_products(spark, root), load_categories(spark, root), load_links(spark, root))
 
 
 def uncategorized_new_products(spark: SparkSession, root: str) -> DataFrame:
-    new_products, _, links = _with_new_products(spark, root)
-    return listing.uncategorized_products(new_products, links)
+    return listing.uncategorized_products(load_new_products(spark, root), load_links(spark, root))
 
 
 #: A parts database read as a catalog: parts are products, suppliers categories, and line items links.
@@ -202,20 +200,17 @@ def category_product_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_product_names(spark: SparkSession, root: str) -> DataFrame:
     """Names shared by several product ids."""
-    products, _, _ = _tables(spark, root)
-    return profiles.duplicate_product_names(products)
+    return profiles.duplicate_product_names(load_products(spark, root))
 
 
 def category_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """Category rows whose name differs from another only in case or blanks."""
-    _, categories, _ = _tables(spark, root)
-    return profiles.category_name_variants(categories)
+    return profiles.category_name_variants(load_categories(spark, root))
 
 
 def known_id_listings(spark: SparkSession, root: str) -> DataFrame:
     """New listings whose id is already listed, flagged when renamed."""
-    products, _, _ = _tables(spark, root)
-    return profiles.known_id_listings(products, load_new_products(spark, root))
+    return profiles.known_id_listings(load_products(spark, root), load_new_products(spark, root))
 
 
 # Appends --------------------------------------------------------------------
@@ -236,8 +231,7 @@ def pairs_after_append(spark: SparkSession, root: str) -> DataFrame:
 
 
 def uncategorized_after_append(spark: SparkSession, root: str) -> DataFrame:
-    grown, _, links = _grown(spark, root)
-    return listing.uncategorized_products(grown, links)
+    return listing.uncategorized_products(_grown_products(spark, root), load_links(spark, root))
 
 
 def category_lists_after_append(spark: SparkSession, root: str) -> DataFrame:
@@ -269,7 +263,7 @@ def stream_append_products(spark: SparkSession, root: str, work: str | None = No
 
 def stream_new_product_pairs(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream the new listings through the listing and return every emitted pair."""
-    _, categories, links = _tables(spark, root)
+    categories, links = load_categories(spark, root), load_links(spark, root)
     work = work or run_folder(spark, "stream_new_product_pairs")
     arrivals = _arrivals(spark, root, PRODUCTS_SCHEMA, NEW_PRODUCTS_TABLE)
     query = listings.start_pairs_stream(arrivals, categories, links, f"{work}/pairs", f"{work}/checkpoint")
@@ -279,7 +273,7 @@ def stream_new_product_pairs(spark: SparkSession, root: str, work: str | None =
 
 def stream_uncategorized_arrivals(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream the new listings and return the names reported as uncategorized."""
-    _, _, links = _tables(spark, root)
+    links = load_links(spark, root)
     work = work or run_folder(spark, "stream_uncategorized_arrivals")
     arrivals = _arrivals(spark, root, PRODUCTS_SCHEMA, NEW_PRODUCTS_TABLE)
     query = listings.start_uncategorized_stream(arrivals, links, f"{work}/names", f"{work}/checkpoint")
@@ -288,7 +282,7 @@ def stream_uncategorized_arrivals(spark: SparkSession, root: str, work: str | No
 
 
 def _tally_links(spark: SparkSession, root: str, work: str | None = None) -> tuple[DataFrame, DataFrame]:
-    products, categories, _ = _tables(spark, root)
+    products, categories = load_products(spark, root), load_categories(spark, root)
     work = work or run_folder(spark, "link_tally")
     arrivals = _arrivals(spark, root, LINKS_SCHEMA, LINKS_TABLE)
     link_tally.start_link_tally(arrivals, categories, f"{work}/tally", f"{work}/checkpoint").awaitTermination()
@@ -302,7 +296,7 @@ def stream_category_counts(spark: SparkSession, root: str, work: str | None = No
 
 def stream_link_quality_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream the links through the pair tally and return the current link-table profile."""
-    products, categories, _ = _tables(spark, root)
+    products, categories = load_products(spark, root), load_categories(spark, root)
     work = work or run_folder(spark, "pair_tally")
     arrivals = _arrivals(spark, root, LINKS_SCHEMA, LINKS_TABLE)
     link_tally.start_pair_tally(arrivals, f"{work}/tally", f"{work}/checkpoint").awaitTermination()

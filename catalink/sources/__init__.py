@@ -6,7 +6,10 @@ from catalink.sources.catalog import (
     PRODUCTS_SCHEMA,
     Catalog,
     load_catalog,
+    load_categories,
+    load_links,
     load_new_products,
+    load_products,
     load_mapped_catalog,
     read_table,
     table_path,
@@ -21,7 +24,10 @@ __all__ = [
     "Catalog",
     "category_counts_sql",
     "load_catalog",
+    "load_categories",
+    "load_links",
     "load_new_products",
+    "load_products",
     "load_mapped_catalog",
     "read_table",
     "read_written",

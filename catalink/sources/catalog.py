@@ -4,8 +4,9 @@ A catalog store is a folder with one Parquet table per relation:
 ``products``, ``categories``, ``product_categories`` and, for appends,
 ``new_products``. The columns a table must have are looked up in the stored
 files before anything is read, so a missing one is an error and never a column of
-NULLs. Values keep their stored types, and only the contract columns reach the
-scan's ``ReadSchema``. Tables stored under other names are read with a mapping.
+NULLs. The table is then read with its declared schema, ids BIGINT and names STRING,
+so only these columns reach the scan. Tables stored under other names are read
+with a mapping. Each table can be loaded alone, so a query needs no table it does not use.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from catalink.functions.contracts import (
     CATEGORIES_LABEL,
@@ -68,26 +69,43 @@ def table_path(root: str, table: str) -> str:
 
 
 def read_table(
-    spark: SparkSession, path: str, label: str, required: tuple[str, ...], stored_as: Mapping[str, str] | None = None
+    spark: SparkSession, path: str, label: str, schema: str, stored_as: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The ``required`` columns of a stored Parquet table, in their stored types.
+    """A stored Parquet table, read with the declared ``schema``.
 
     ``stored_as`` gives the stored name of each column that is stored under another one. Raises
     ``ValueError`` with ``label`` and all missing stored columns; names match case-sensitively.
     """
-    stored = spark.read.parquet(path)
-    names = {column: (stored_as or {}).get(column, column) for column in required}
-    check_names(label, stored.columns, names.values())
-    return stored.select(*[F.col(f"`{name}`").alias(column) for column, name in names.items()])
+    declared = T.StructType.fromDDL(schema)
+    names = {field.name: (stored_as or {}).get(field.name, field.name) for field in declared}
+    check_names(label, spark.read.parquet(path).columns, names.values())
+    stored = T.StructType([T.StructField(names[field.name], field.dataType) for field in declared])
+    return spark.read.schema(stored).parquet(path).toDF(*declared.names)
+
+
+def load_products(spark: SparkSession, root: str) -> DataFrame:
+    """The stored products of a catalog store."""
+    return read_table(spark, table_path(root, PRODUCTS_TABLE), PRODUCTS_LABEL, PRODUCTS_SCHEMA)
+
+
+def load_categories(spark: SparkSession, root: str) -> DataFrame:
+    """The categories of a catalog store."""
+    return read_table(spark, table_path(root, CATEGORIES_TABLE), CATEGORIES_LABEL, CATEGORIES_SCHEMA)
+
+
+def load_links(spark: SparkSession, root: str) -> DataFrame:
+    """The product-category links of a catalog store."""
+    return read_table(spark, table_path(root, LINKS_TABLE), LINKS_LABEL, LINKS_SCHEMA)
+
+
+def load_new_products(spark: SparkSession, root: str) -> DataFrame:
+    """The batch of incoming product listings of a catalog store."""
+    return read_table(spark, table_path(root, NEW_PRODUCTS_TABLE), NEW_PRODUCTS_LABEL, PRODUCTS_SCHEMA)
 
 
 def load_catalog(spark: SparkSession, root: str) -> Catalog:
     """Read products, categories and links from a catalog store and check them, in this order."""
-    return Catalog.of(
-        read_table(spark, table_path(root, PRODUCTS_TABLE), PRODUCTS_LABEL, PRODUCT_COLUMNS),
-        read_table(spark, table_path(root, CATEGORIES_TABLE), CATEGORIES_LABEL, CATEGORY_COLUMNS),
-        read_table(spark, table_path(root, LINKS_TABLE), LINKS_LABEL, LINK_COLUMNS),
-    )
+    return Catalog(load_products(spark, root), load_categories(spark, root), load_links(spark, root))
 
 
 def load_mapped_catalog(spark: SparkSession, root: str, mapping: Mapping[str, tuple[str, Mapping[str, str]]]) -> Catalog:
@@ -96,16 +114,11 @@ def load_mapped_catalog(spark: SparkSession, root: str, mapping: Mapping[str, tu
     ``mapping`` gives, for ``products``, ``categories`` and ``product_categories``, the stored table and the
     stored name of each required column.
     """
-    contract = (
-        (PRODUCTS_TABLE, PRODUCTS_LABEL, PRODUCT_COLUMNS),
-        (CATEGORIES_TABLE, CATEGORIES_LABEL, CATEGORY_COLUMNS),
-        (LINKS_TABLE, LINKS_LABEL, LINK_COLUMNS),
+    declared = (
+        (PRODUCTS_TABLE, PRODUCTS_LABEL, PRODUCTS_SCHEMA),
+        (CATEGORIES_TABLE, CATEGORIES_LABEL, CATEGORIES_SCHEMA),
+        (LINKS_TABLE, LINKS_LABEL, LINKS_SCHEMA),
     )
     return Catalog(
-        *[read_table(spark, table_path(root, mapping[t][0]), label, required, mapping[t][1]) for t, label, required in contract]
+        *[read_table(spark, table_path(root, mapping[t][0]), label, schema, mapping[t][1]) for t, label, schema in declared]
     )
-
-
-def load_new_products(spark: SparkSession, root: str) -> DataFrame:
-    """Read the batch of incoming product listings of a catalog store."""
-    return read_table(spark, table_path(root, NEW_PRODUCTS_TABLE), NEW_PRODUCTS_LABEL, PRODUCT_COLUMNS)
