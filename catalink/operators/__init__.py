@@ -21,6 +21,7 @@ from catalink.operators.profiles import (
     duplicate_product_names,
     known_id_listings,
 )
+from catalink.operators.related import memberships, related_categories, suggest_categories
 from catalink.operators.summaries import (
     approx_categorized_product_count,
     approx_coverage_stats,
@@ -60,11 +61,14 @@ __all__ = [
     "known_id_listings",
     "link_quality_counts",
     "listing_rows",
+    "memberships",
     "named_link_counts",
     "named_links",
     "named_product_ids",
     "pairs_preview",
     "product_category_pairs",
+    "related_categories",
+    "suggest_categories",
     "products_with_zero_categories",
     "table_counts",
     "top_products_by_category_count",

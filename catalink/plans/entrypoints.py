@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalink.functions.contracts import column_report
 from catalink.operators import append as append_ops
-from catalink.operators import listing, profiles, summaries
+from catalink.operators import listing, profiles, related, summaries
 from catalink.plans import jobs
 from catalink.plans.report import catalog_report
 from catalink.sources.storage import read_written, run_folder, write_table
@@ -36,7 +36,7 @@ from catalink.sources.catalog import (
 )
 from catalink.sources.views import category_counts_sql
 from catalink.streaming import append as stream_append
-from catalink.streaming import link_tally, listings
+from catalink.streaming import link_tally, listings, publish
 from catalink.streaming.sources import read_stream, stream_source_path
 
 
@@ -213,6 +213,16 @@ def known_id_listings(spark: SparkSession, root: str) -> DataFrame:
     return profiles.known_id_listings(load_products(spark, root), load_new_products(spark, root))
 
 
+def related_categories(spark: SparkSession, root: str) -> DataFrame:
+    """For each category, the twenty others that share most of its products."""
+    return related.related_categories(*_tables(spark, root))
+
+
+def suggest_categories(spark: SparkSession, root: str) -> DataFrame:
+    """For each product without a link, the category that most products of the same title are in."""
+    return related.suggest_categories(*_tables(spark, root))
+
+
 # Appends --------------------------------------------------------------------
 
 
@@ -261,6 +271,15 @@ def stream_append_products(spark: SparkSession, root: str, work: str | None = No
     return append_products(spark, root, work or run_folder(spark, "stream_append_products"))
 
 
+def stream_publish_catalog(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stream the new listings into the product table and return the catalog published from it."""
+    tables = _tables(spark, root)
+    work = work or run_folder(spark, "stream_publish_catalog")
+    arrivals = _arrivals(spark, root, PRODUCTS_SCHEMA, NEW_PRODUCTS_TABLE)
+    stream_append.start_product_append(arrivals, f"{work}/arrived", f"{work}/checkpoint").awaitTermination()
+    return publish.publish_catalog(*tables, f"{work}/arrived", work)
+
+
 def stream_new_product_pairs(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream the new listings through the listing and return every emitted pair."""
     categories, links = load_categories(spark, root), load_links(spark, root)
