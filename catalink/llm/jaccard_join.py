@@ -12,6 +12,9 @@ a whole:
 * Documents that share a shingle are first paired with one of them, the hub, and then, where that has not
   linked them, with some other hubs. Only what still lies in different components is paired in full. A group
   of near copies thus costs about as many pairs as it has documents, not their square.
+* Documents that are alike but not linked could still make many pairs. Each has a bitmap of 1,024 bits in which every shingle
+  of its set flips one. Two bitmaps differ in no more bits than the sets do in shingles, so that a pair whose bitmaps
+  differ by more than linked sets of these sizes may is dropped where it arises.
 
 Every remaining pair is compared in full, so the links are exact whatever the order holds.
 """
@@ -36,6 +39,7 @@ BLOCK = 4_000_000  # prefix shingles
 BROADCAST_IDS = 1_000_000  # 8 MB
 LABELS = 1_000_000  # components looked up together
 PAIRS_AT_ONCE = 4_000_000
+MARKED = 200_000  # bitmaps looked up together: 26 MB
 SHORT = 16  # documents of a list that are paired in full at once
 PAIRS = "a long, b long, size_a int, size_b int, shared int"
 
@@ -62,6 +66,11 @@ def required_in_block(least, blocks: int):
     return least if blocks == 1 else -(-least // (2 * blocks))
 
 
+def bitmap(shingles: np.ndarray) -> bytes:
+    """1,024 bits, each 1 if an odd number of ``shingles`` falls on it."""
+    return np.packbits(np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=1024) & 1).tobytes()
+
+
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
     """Ids and shingle sets, some documents at a time."""
     ids, at = batch.column(0).to_pylist(), 0
@@ -71,9 +80,9 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple[list[int | None], list[np.nd
 
 
 def outlines(docs: DataFrame) -> DataFrame:
-    """For each document (``id``, ``text``) its ``size`` and a 128-bit ``print`` of its set; and, in rows without an id,
+    """For each document (``id``, ``text``) its ``size``, a 128-bit ``print`` of its set and its ``bitmap``; and, in rows without an id,
     ``hashes`` and ``counts`` of shingles that three or more documents hold among some thousand read together."""
-    schema = "id long, size int, print binary, hashes binary, counts binary"
+    schema = "id long, size int, print binary, bitmap binary, hashes binary, counts binary"
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -82,16 +91,16 @@ def outlines(docs: DataFrame) -> DataFrame:
             hashes, counts = np.unique(np.concatenate(held), return_counts=True)
             held.clear()
             often = counts >= 3
-            return rows([None], [None], [None], [hashes[often].tobytes()], [counts[often].astype(np.int32).tobytes()])
+            return rows([None], [None], [None], [None], [hashes[often].tobytes()], [counts[often].astype(np.int32).tobytes()])
 
         def rows(*columns) -> pa.RecordBatch:
-            types = (pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["id", "size", "print", "hashes", "counts"])
+            types = (pa.int64(), pa.int32(), *[pa.binary()] * 4)
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["id", "size", "print", "bitmap", "hashes", "counts"])
 
         for batch in batches:
             for ids, sets in _texts(batch):
                 prints = [np.array([s.sum(), mixed(s ^ np.uint64(0x5851F42D4C957F2D)).sum()], np.uint64).tobytes() for s in sets]
-                yield rows(ids, [len(s) for s in sets], prints, [None] * len(ids), [None] * len(ids))
+                yield rows(ids, [len(s) for s in sets], prints, [bitmap(s) for s in sets], [None] * len(ids), [None] * len(ids))
                 held.extend(sets)
                 if sum(map(len, held)) > 2_000_000:
                     yield common()
@@ -187,19 +196,18 @@ def shared_lists(incidence: DataFrame) -> DataFrame:
     ``sizes``, and the ``lengths`` of the lists."""
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes, ids, sizes = [], [], []
-        for row in rows.itertuples():
-            owner = np.frombuffer(row.owners, np.uint16)
-            hashes.append(np.frombuffer(row.hashes, np.uint64))
-            ids.append(np.frombuffer(row.ids, np.int64)[owner])
-            sizes.append(np.frombuffer(row.sizes, np.int32)[owner])
-        hashes, ids, sizes = map(np.concatenate, (hashes, ids, sizes))
+        hashes = np.concatenate([np.frombuffer(h, np.uint64) for h in rows["hashes"]])
         order = np.argsort(hashes, kind="stable")
-        starts = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0]))
+        hashes = hashes[order]
+        starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
         lengths = np.diff(np.append(starts, len(order)))
         order = order[np.repeat(lengths > 1, lengths)]
         lengths = lengths[lengths > 1]
-        order = order[np.lexsort((ids[order], np.repeat(np.arange(len(lengths)), lengths)))]
+        del hashes
+        owners = [np.frombuffer(o, np.uint16) for o in rows["owners"]]
+        ids = np.concatenate([np.frombuffer(x, np.int64)[o] for x, o in zip(rows["ids"], owners)])[order]
+        sizes = np.concatenate([np.frombuffer(x, np.int32)[o] for x, o in zip(rows["sizes"], owners)])[order]
+        order = np.lexsort((ids, np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)))
         return pd.DataFrame({"block": rows["block"][:1], "ids": [ids[order].tobytes()], "sizes": [sizes[order].tobytes()], "lengths": [lengths.astype(np.int32).tobytes()]})
 
     return incidence.groupBy("block").applyInPandas(gather, "block int, ids binary, sizes binary, lengths binary")
@@ -277,9 +285,38 @@ def _all_pairs(ids: np.ndarray, lengths: np.ndarray, part: int, parts: int) -> t
     return np.concatenate(first), np.concatenate(second)
 
 
-def overlaps(lists: DataFrame, found: DataFrame | None, blocks: int, hubs: range | None = None) -> DataFrame:
+def bitmaps(asked: DataFrame, outline: DataFrame, parts: int) -> DataFrame:
+    """For each ``block`` the ``ids`` asked for, ascending, and their ``bitmaps``."""
+
+    def answer(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        known, out = known.sort_values("id"), []
+        for row in asked.itertuples():
+            mine = known[np.isin(known["id"].to_numpy(), np.frombuffer(row.ids, np.int64))].drop_duplicates("id")
+            out.append((row.block, mine["id"].to_numpy(np.int64).tobytes(), None, b"".join(mine["bitmap"])))
+        return pd.DataFrame(out, columns=["block", "ids", "components", "bitmaps"])
+
+    known = outline.select(F.pmod("id", F.lit(parts)).cast("int").alias("part"), "id", "bitmap")
+    return asked.groupBy("part").cogroup(known.groupBy("part")).applyInPandas(answer, "block int, ids binary, components binary, bitmaps binary")
+
+
+def _alike(pairs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+    """``pairs`` without those whose bitmaps differ by more than linked sets do."""
+    ids = np.concatenate([np.frombuffer(x, np.int64) for x in answers["ids"]])
+    bits = np.frombuffer(b"".join(answers["bitmaps"]), np.uint64).reshape(-1, 16)
+    order, kept = np.argsort(ids), np.zeros(len(pairs), bool)
+    for start in range(0, len(pairs), 100_000):
+        part = pairs.iloc[start : start + 100_000]
+        a, b = (bits[order[np.searchsorted(ids, part[c].to_numpy(), sorter=order)]] for c in "ab")
+        size_a, size_b = part["size_a"].to_numpy(np.int64), part["size_b"].to_numpy(np.int64)
+        kept[start : start + len(part)] = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64) <= size_a + size_b - 2 * required(size_a, size_b)
+    return pairs[kept]
+
+
+def overlaps(lists: DataFrame, outline: DataFrame, found: DataFrame | None, blocks: int, hubs: range | None = None) -> DataFrame:
     """Overlaps, by block, of documents that share a list and no component yet: in long lists of the ``hubs`` alone, if given.
-    ``found``: ``id`` and ``component`` of the documents linked so far."""
+    ``found``: ``id`` and ``component`` of the documents linked so far. ``outline``: ``id`` and ``bitmap`` of all; pairs that these keep apart
+    are left out."""
+    parts = outline.count() // MARKED + 1
 
     def pair(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         none = np.zeros(0, np.int64)
@@ -287,7 +324,9 @@ def overlaps(lists: DataFrame, found: DataFrame | None, blocks: int, hubs: range
             return _summed(none, none, none, none, blocks)
         ids, sizes, lengths = _read_lists(rows.iloc[0])
         component = ids.copy()
-        for row in answers.itertuples():
+        marked = answers[answers["components"].isna()]
+        drop = (lambda found: _alike(found, marked)) if len(marked) else lambda found: found
+        for row in answers[answers["components"].notna()].itertuples():
             known, label = np.frombuffer(row.ids, np.int64), np.frombuffer(row.components, np.int64)
             if len(known):
                 at = np.minimum(np.searchsorted(known, ids), len(known) - 1)
@@ -303,18 +342,27 @@ def overlaps(lists: DataFrame, found: DataFrame | None, blocks: int, hubs: range
             c, d = _all_pairs(ids[~in_long], lengths[~long], 0, 1)
             a, b = np.append(a, np.flatnonzero(~in_long)[c]), np.append(b, np.flatnonzero(~in_long)[d])
             between = component[a] != component[b]
-            return _summed(ids, sizes, a[between], b[between], blocks)
+            return drop(_summed(ids, sizes, a[between], b[between], blocks))
         turns = int((lengths * (lengths - 1) // 2).sum()) // PAIRS_AT_ONCE + 1
         out = []
         for turn in range(turns if len(ids) else 0):
             a, b = _all_pairs(ids, lengths, turn, turns)
             between = component[a] != component[b]
-            out.append(_summed(ids, sizes, a[between], b[between], blocks))
+            out.append(drop(_summed(ids, sizes, a[between], b[between], blocks)))
         return pd.concat(out) if out else _summed(none, none, none, none, blocks)
 
+    def in_pairs(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        """The ids in the pairs of a block, by the part in which their bitmaps are."""
+        ids = np.unique(pair(rows, answers)[["a", "b"]].to_numpy(np.int64))
+        return pd.DataFrame([(k, rows["block"].iloc[0], ids[ids % parts == k].tobytes()) for k in range(parts if len(rows) else 0)], columns=["part", "block", "ids"])
+
     if found is None:
-        return lists.mapInPandas(lambda frames: (pair(f.iloc[i : i + 1], f[:0]) for f in frames for i in range(len(f))), PAIRS)
-    return lists.groupBy("block").cogroup(labels(lists, found).groupBy("block")).applyInPandas(pair, PAIRS)
+        answers = lists.select("block", "ids", F.lit(None).cast("binary").alias("components")).where("false")
+    else:
+        answers = saved(labels(lists, found), "labels")
+    asked = lists.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(in_pairs, "part int, block int, ids binary")
+    answers = answers.withColumn("bitmaps", F.lit(None).cast("binary")).unionByName(bitmaps(asked, outline, parts))
+    return lists.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(pair, PAIRS)
 
 
 def linked(docs: DataFrame, shared: DataFrame, blocks: int) -> DataFrame:
@@ -359,9 +407,10 @@ def with_components(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     blocks = total // (4 * BLOCK) + 1
     lists = saved(shared_lists(incidence(texts, common_shingles(outline), blocks)), "lists")
 
-    links = saved(linked(texts, overlaps(lists, None, blocks, range(1)), blocks), "near")
+    known = outline.where("print IS NOT NULL AND id IS NOT NULL")
+    links = saved(linked(texts, overlaps(lists, known, None, blocks, range(1)), blocks), "near")
     for hubs in (range(1, 4), None):
-        links = saved(links.union(linked(texts, overlaps(lists, components(links), blocks, hubs), blocks)), "near")
+        links = saved(links.union(linked(texts, overlaps(lists, known, components(links), blocks, hubs), blocks)), "near")
 
     # Equal sets are one class, named by its smallest id; links join classes.
     classes = rows.where("size > 0 AND id IS NOT NULL").groupBy("print", "size").agg(F.min("id").alias("class"), F.count("*").alias("n"))
