@@ -1,14 +1,16 @@
 """The main text of web pages.
 
 A page is read as a flat list of text blocks. Each block has its number of words, its link density
-(the share of words inside links), the same of the blocks before and after it, and the nearest
-container around it that says what it holds. A decision tree, grown from the small labelled table
-below, tells text from the rest.
+(the share of words inside links), the same of the blocks before and after it, the words outside links in
+its section of the page, and the nearest container around it that says what it holds. A decision tree,
+grown from the small labelled table below, tells text from the rest. A short line of an article thus stays
+because it stands among text, and a short notice on its own does not.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -20,8 +22,9 @@ from pyspark.sql import functions as F
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|iframe|svg|title|select|textarea|button)\b.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>"""
-    r"|<[!?][^>]*>",
+    # A quote counts only where a value starts. A tag that is never closed ends with the page, so no text is read twice.
+    r"""|<(/?)([a-z][a-z0-9:-]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)?+)*+)(?:>|\Z)"""
+    r"|<[!?][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -34,48 +37,74 @@ AROUND = re.compile(
 )
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strong strike sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+SECTIONS = frozenset("article aside body dialog div footer form header main menu nav section td".split())
 CHROME = frozenset("nav aside footer form header dialog menu".split())
 
-FEATURES = ("container", "words", "links", "words_before", "links_before", "words_after", "links_after")
+FEATURES = ("container", "words", "links", "words_before", "links_before", "words_after", "links_after", "words_in_section")
 #: Blocks labelled by hand: the features, then 1 for main text. container: 1 in an article, -1 in something around it, 0 unknown.
 LABELLED = """
- 1 120 0.00  90 0.00  80 0.00 1
- 1   2 0.00  60 0.00  70 0.00 1
- 1   1 0.00   0 0.00   0 0.00 1
- 1   9 0.00   4 0.00 150 0.00 1
- 1  40 0.50  80 0.00  90 0.10 1
- 1   3 1.00  50 0.00  60 0.00 1
- 1  12 0.00   1 1.00   2 0.00 1
- 1   4 0.00  70 0.00   9 0.10 1
- 1  15 0.20   1 1.00   1 1.00 1
--1   1 1.00   1 1.00   1 1.00 0
--1   8 0.00   1 1.00  11 0.00 0
--1  60 0.00  40 0.00  50 0.00 0
--1 140 0.00  90 0.00   0 0.00 0
--1  12 0.20 110 0.00   0 0.00 0
--1   6 0.00  80 0.00  90 0.00 0
--1  30 0.60  20 0.50  10 0.90 0
--1  25 0.00  25 0.00  25 0.00 0
- 0  90 0.00  70 0.00  80 0.00 1
- 0  45 0.10   6 0.00  60 0.00 1
- 0  30 0.05  40 0.00   2 1.00 1
- 0  18 0.00  35 0.00  50 0.10 1
- 0   7 0.00   2 1.00  70 0.00 1
- 0   5 0.00  60 0.00  65 0.00 1
- 0   4 0.00  45 0.00  30 0.10 1
- 0  48 0.00   0 0.00   1 1.00 1
- 0  80 0.02   1 1.00   2 1.00 1
- 0  60 0.00   0 0.00   0 0.00 1
- 0  33 0.10   3 1.00   4 0.80 1
- 0   2 1.00   2 1.00   2 1.00 0
- 0   1 1.00   1 1.00  50 0.00 0
- 0   3 0.90  60 0.00   3 1.00 0
- 0  35 0.80   4 1.00   5 1.00 0
- 0  40 0.60  50 0.00   5 1.00 0
- 0   6 0.00   1 1.00   4 0.00 0
- 0   8 0.10  50 0.00   0 0.00 0
- 0   5 0.00   3 0.50   2 1.00 0
- 0   9 0.00   0 0.00   3 1.00 0
+ 1 120 0.00  90 0.00  80 0.00 400 1
+ 1   2 0.00  60 0.00  70 0.00  90 1
+ 1   1 0.00   0 0.00   0 0.00  90 1
+ 1   9 0.00   4 0.00 150 0.00 400 1
+ 1  40 0.50  80 0.00  90 0.10 400 1
+ 1   3 1.00  50 0.00  60 0.00  90 1
+ 1  12 0.00   1 1.00   2 0.00 400 1
+ 1   4 0.00  70 0.00   9 0.10  90 1
+ 1  15 0.20   1 1.00   1 1.00 400 1
+ 1   3 0.00  40 0.00   1 0.00   3 1
+ 1   2 0.00   1 1.00   0 0.00   2 1
+ 1   5 1.00   3 0.00   2 0.00   5 1
+-1   1 1.00   1 1.00   1 1.00   5 0
+-1   8 0.00   1 1.00  11 0.00  12 0
+-1  60 0.00  40 0.00  50 0.00 210 0
+-1 140 0.00  90 0.00   0 0.00 290 0
+-1  12 0.20 110 0.00   0 0.00  16 0
+-1   6 0.00  80 0.00  90 0.00  10 0
+-1  30 0.60  20 0.50  10 0.90  34 0
+-1  25 0.00  25 0.00  25 0.00  29 0
+-1   3 0.00  60 0.00  40 0.00 190 0
+-1  45 0.00   4 0.00  60 0.00 240 0
+-1   2 0.00   2 0.00   2 0.00  60 0
+ 0  90 0.00  70 0.00  80 0.00 270 1
+ 0  45 0.10   6 0.00  60 0.00 180 1
+ 0  30 0.05  40 0.00   2 1.00 120 1
+ 0  18 0.00  35 0.00  50 0.10 150 1
+ 0   7 0.00   2 1.00  70 0.00 210 1
+ 0   5 0.00  60 0.00  65 0.00 195 1
+ 0   4 0.00  45 0.00  30 0.10 135 1
+ 0  48 0.00   0 0.00   1 1.00 144 1
+ 0  80 0.02   1 1.00   2 1.00 240 1
+ 0  60 0.00   0 0.00   0 0.00 180 1
+ 0  33 0.10   3 1.00   4 0.80  30 1
+ 0   3 0.00  40 0.00   1 0.00 180 1
+ 0   1 0.00   3 0.00   1 0.00 180 1
+ 0   1 0.00   1 0.00  60 0.00 180 1
+ 0   2 0.00  60 0.00   2 0.00 180 1
+ 0   2 0.00  60 0.00   0 0.00 180 1
+ 0   5 0.00  30 0.00   4 1.00  95 1
+ 0   4 0.00   2 1.00   3 0.00  70 1
+ 0   6 0.00   4 0.00   5 0.00  60 1
+ 0   3 0.00   5 0.00   4 0.00 120 1
+ 0   9 0.20   7 0.00  80 0.00 240 1
+ 0   2 1.00   2 1.00   2 1.00   2 0
+ 0   1 1.00   1 1.00  50 0.00   2 0
+ 0   3 0.90  60 0.00   3 1.00   2 0
+ 0  35 0.80   4 1.00   5 1.00   9 0
+ 0  40 0.60  50 0.00   5 1.00  18 0
+ 0   6 0.00   1 1.00   4 0.00   8 0
+ 0   8 0.10  50 0.00   0 0.00   9 0
+ 0   5 0.00   3 0.50   2 1.00   7 0
+ 0   9 0.00   0 0.00   3 1.00  11 0
+ 0   2 0.00  60 0.00   0 0.00   2 0
+ 0   4 0.00  50 0.00   3 1.00   4 0
+ 0   7 0.00  90 0.00   5 0.00  12 0
+ 0   3 0.00   0 0.00  40 0.00   3 0
+ 0  10 0.00   2 1.00  70 0.00  10 0
+ 0  12 0.00   3 0.00   1 1.00  15 0
+ 0   3 1.00  60 0.00  50 0.00 180 0
+ 0  12 0.90  40 0.00  70 0.00 220 0
+ 0   1 1.00   1 1.00   1 1.00  90 0
 """
 
 
@@ -127,10 +156,11 @@ def classifier(labelled: str = LABELLED) -> Tree:
     return Tree.grown([[float(x) for x in line.split()] for line in labelled.strip().splitlines()])
 
 
-def blocks(html: str) -> list[tuple[str, int, int, float]]:
-    """Text, container (1, 0 or -1), words and link density of each text block of a page, in page order."""
-    found: list[tuple[str, int, int, float]] = []
-    open_tags: list[tuple[str, int]] = []  # with the container in force inside
+def blocks(html: str) -> list[tuple[str, int, int, float, int]]:
+    """Text, container (1, 0 or -1), words, link density and section (a number) of each text block of a page, in page order."""
+    found: list[tuple[str, int, int, float, int]] = []
+    open_tags: list[tuple[str, int, int]] = []  # with the container and the section in force inside
+    sections = 0
     text: list[str] = []
     linked = in_link = 0
 
@@ -138,7 +168,8 @@ def blocks(html: str) -> list[tuple[str, int, int, float]]:
         nonlocal linked
         words = unescape("".join(text)).split()
         if words:
-            found.append((" ".join(words), open_tags[-1][1] if open_tags else 0, len(words), min(1.0, linked / len(words))))
+            _, container, section = open_tags[-1] if open_tags else ("", 0, 0)
+            found.append((" ".join(words), container, len(words), min(1.0, linked / len(words)), section))
         text.clear()
         linked = 0
 
@@ -172,7 +203,9 @@ def blocks(html: str) -> list[tuple[str, int, int, float]]:
                     del open_tags[i:]
                     break
         elif name not in EMPTY and name not in INLINE and not m[4].endswith("/"):
-            inside = open_tags[-1][1] if open_tags else 0
+            _, inside, section = open_tags[-1] if open_tags else ("", 0, 0)
+            if name in SECTIONS:
+                section = sections = sections + 1
             if name in ("article", "main"):
                 inside = 1
             elif name in CHROME and not (name == "header" and inside == 1):
@@ -182,7 +215,7 @@ def blocks(html: str) -> list[tuple[str, int, int, float]]:
             if name == "p":  # a paragraph ends where the next one starts, and is often left open
                 while open_tags and open_tags[-1][0] == "p":
                     open_tags.pop()
-            open_tags.append((name, inside))
+            open_tags.append((name, inside, section))
     read(html[at:])
     end_block()
     return found
@@ -191,11 +224,14 @@ def blocks(html: str) -> list[tuple[str, int, int, float]]:
 def main_text_of(html: str) -> str:
     """The main text of one page: its text blocks, joined by line breaks."""
     tree, page = classifier(), blocks(html)
-    around = [(0, 0.0), *((words, links) for _, _, words, links in page), (0, 0.0)]
+    around = [(0, 0.0), *((words, links) for _, _, words, links, _ in page), (0, 0.0)]
+    unlinked = Counter()
+    for _, _, words, links, section in page:
+        unlinked[section] += round(words * (1 - links))
     chosen = [
         text
-        for i, (text, container, words, links) in enumerate(page)
-        if tree.decide([container, words, links, *around[i], *around[i + 2]])
+        for i, (text, container, words, links, section) in enumerate(page)
+        if tree.decide([container, words, links, *around[i], *around[i + 2], unlinked[section]])
     ]
     return "\n".join(chosen)
 
