@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalink.llm.shingles import mixed, word_hashes
-from catalink.llm.tables import portions, saved
+from catalink.llm.tables import saved, text_parts
 
 LEVELS = (4, 8)  # bytes of a prefix
 BITS = 27  # of a position in the bitmap: 16 MB
-HELD = 2_000_000  # counts that a task holds before it sends them
+HELD = 1_000_000  # counts that a task holds before it sends them
 CELLS = 4_000_000  # of the shares of some terms in all sources
 SOURCES = 1_000  # compared with all others by one task
 LETTERS = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
@@ -75,9 +75,10 @@ class _Portion:
 def _portions(batches: Iterator[pa.RecordBatch], length: int | None, passed: tuple[int, np.ndarray] | None) -> Iterator[tuple[_Portion, np.ndarray, np.ndarray]]:
     """Terms whose prefix passed the level before, with the language and the group of each."""
     for batch in batches:
-        languages, groups, texts = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy(), batch.column(2).to_pylist()
-        for part in portions(texts, 1_000_000):
-            terms = _Portion(texts[part], passed[0] if passed else None, length)
+        languages, groups, at = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy(), 0
+        for texts in text_parts(batch.column(2), 1_000_000):
+            part = slice(at, at := at + len(texts))
+            terms = _Portion(texts, passed[0] if passed else None, length)
             if passed:
                 slots = _slots(terms.before, languages[part][terms.text])
                 terms.keep((passed[1][slots >> 3] >> (slots & 7)) & 1 == 1)
@@ -107,6 +108,11 @@ def _condensed(held: list[tuple[np.ndarray, ...]]) -> bool:
     return len(held) == 1 and len(held[0][0]) > HELD // 2
 
 
+def _small(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``rows`` in batches that take little memory on their way."""
+    return (rows.slice(k, 50_000) for k in range(0, len(rows), 50_000))
+
+
 def common_prefixes(docs: DataFrame, length: int, min_docs: int, passed: tuple[int, np.ndarray] | None) -> DataFrame:
     """The prefixes of ``length`` bytes that at least ``min_docs`` documents of a language hold, among those that ``passed`` (length and
     bitmap) at the level before: ``language``, ``prefix`` and its ``slot`` in the next bitmap."""
@@ -126,9 +132,9 @@ def common_prefixes(docs: DataFrame, length: int, min_docs: int, passed: tuple[i
             first, _, n = _grouped(languages[once], terms.keys[once])
             held.append((languages[once[first]], terms.keys[once[first]], n))
             if _condensed(held):
-                yield flush()
+                yield from _small(flush())
         if held:
-            yield flush()
+            yield from _small(flush())
 
     counted = docs.mapInArrow(count, "language long, prefix long, slot long, docs long").groupBy("language", "prefix", "slot")
     return counted.agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
@@ -174,9 +180,9 @@ def term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
                 if h not in spelled:
                     spelled[h] = terms.term(start)
             if _condensed(held):
-                yield flush()
+                yield from _small(flush())
         if held:
-            yield flush()
+            yield from _small(flush())
 
     counted = saved(docs.mapInArrow(count, "language long, group long, prefix long, docs long, n long, term string"), "term-counts")
     whole = counted.groupBy("language", "prefix").agg(F.sum("docs").alias("docs"), F.sum("n").alias("whole")).where(F.col("docs") >= min_docs)
