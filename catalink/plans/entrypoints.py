@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalink.functions.contracts import column_report
 from catalink.operators import append as append_ops
-from catalink.operators import listing, profiles, related, summaries
+from catalink.operators import category_sets, listing, periods, profiles, related, summaries
+from catalink.plans import category_pages as pages
 from catalink.plans import jobs
+from catalink.plans import listing_changes as changes
+from catalink.plans import merge_categories as merging
 from catalink.plans.report import catalog_report
 from catalink.sources.storage import read_written, run_folder, write_table
 from catalink.sources.catalog import (
@@ -32,6 +35,7 @@ from catalink.sources.catalog import (
     load_mapped_catalog,
     load_new_products,
     load_products,
+    read_table,
     table_path,
 )
 from catalink.sources.views import category_counts_sql
@@ -223,6 +227,42 @@ def suggest_categories(spark: SparkSession, root: str) -> DataFrame:
     return related.suggest_categories(*_tables(spark, root))
 
 
+def frequent_category_sets(spark: SparkSession, root: str) -> DataFrame:
+    """The sets of categories that many products have in common."""
+    return category_sets.frequent_category_sets(*_tables(spark, root))
+
+
+#: Line items read as dated links of parts to suppliers.
+DATED_LINKS_SCHEMA = "product_id BIGINT, category_id BIGINT, linked_on TIMESTAMP_NTZ"
+SHIPPED_LINKS = ("lineitem", {"product_id": "l_partkey", "category_id": "l_suppkey", "linked_on": "l_shipdate"})
+
+
+def link_periods(spark: SparkSession, root: str, mapping: tuple[str, Mapping[str, str]] = SHIPPED_LINKS) -> DataFrame:
+    """The periods in which each product stayed in one category, from a stored table of dated links."""
+    table, stored_as = mapping
+    return periods.link_periods(read_table(spark, table_path(root, table), periods.DATED_LINKS_LABEL, DATED_LINKS_SCHEMA, stored_as))
+
+
+# Upkeep ---------------------------------------------------------------------
+
+
+def merge_duplicate_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Merge categories of the same name and return the links to the surviving ones."""
+    out = run_folder(spark, "merge_duplicate_categories")
+    return merging.merge_duplicate_categories(load_categories(spark, root), load_links(spark, root), out)
+
+
+def category_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's products as written pages of twenty."""
+    return pages.publish_category_pages(*_tables(spark, root), run_folder(spark, "category_pages"))
+
+
+def listing_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What changes in the listing when the new listings replace stored products of the same id."""
+    catalog, new = load_catalog(spark, root), load_new_products(spark, root)
+    return changes.replace_products(catalog.products, new, catalog.categories, catalog.links, run_folder(spark, "listing_changes"))
+
+
 # Appends --------------------------------------------------------------------
 
 
