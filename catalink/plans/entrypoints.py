@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalink.functions.contracts import column_report
 from catalink.operators import append as append_ops
-from catalink.operators import category_sets, listing, periods, profiles, related, summaries
+from catalink.operators import category_sets, listing, matching, periods, profiles, related, summaries
 from catalink.plans import category_pages as pages
 from catalink.plans import jobs
 from catalink.plans import listing_changes as changes
@@ -227,6 +227,11 @@ def suggest_categories(spark: SparkSession, root: str) -> DataFrame:
     return related.suggest_categories(*_tables(spark, root))
 
 
+def match_new_listings(spark: SparkSession, root: str) -> DataFrame:
+    """For each new listing, the stored product with the most similar title under another id."""
+    return matching.match_new_listings(load_products(spark, root), load_new_products(spark, root))
+
+
 def frequent_category_sets(spark: SparkSession, root: str) -> DataFrame:
     """The sets of categories that many products have in common."""
     return category_sets.frequent_category_sets(*_tables(spark, root))
