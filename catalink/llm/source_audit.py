@@ -52,6 +52,7 @@ class _Portion:
         self.starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
         if inside[0]:
             self.starts = np.append(0, self.starts)
+        self.ends = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
         ends = np.cumsum([len(r) + 1 for r in raw])
         self.text = np.repeat(np.arange(len(raw)), np.diff(np.searchsorted(self.starts, ends), prepend=0))
         self.before = self.cut(before) if before else None
@@ -66,10 +67,14 @@ class _Portion:
         return out
 
     def keep(self, these: np.ndarray) -> None:
-        self.starts, self.text, self.keys = self.starts[these], self.text[these], self.keys[these]
+        self.starts, self.ends, self.text, self.keys = (x[these] for x in (self.starts, self.ends, self.text, self.keys))
 
-    def term(self, start: int) -> str:
-        return self.data[start : self.data.index(b" ", start)].decode()
+    def spelled(self, these: np.ndarray) -> pa.Array:
+        """The terms at these places, written out."""
+        lengths = self.ends[these] - self.starts[these]
+        offsets = np.append(0, np.cumsum(lengths))
+        letters = self.codes[np.arange(offsets[-1]) + np.repeat(self.starts[these] - offsets[:-1], lengths)]
+        return pa.StringArray.from_buffers(len(lengths), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(letters))
 
 
 def _portions(batches: Iterator[pa.RecordBatch], length: int | None, passed: tuple[int, np.ndarray] | None) -> Iterator[tuple[_Portion, np.ndarray, np.ndarray]]:
@@ -108,6 +113,12 @@ def _condensed(held: list[tuple[np.ndarray, ...]]) -> bool:
     return len(held) == 1 and len(held[0][0]) > HELD // 2
 
 
+def _named_once(names: list[tuple[np.ndarray, pa.Array]]) -> tuple[np.ndarray, pa.Array]:
+    """Each term once, by its number."""
+    numbers, first = np.unique(np.concatenate([n for n, _ in names]), return_index=True)
+    return numbers, pa.concat_arrays([t for _, t in names]).take(pa.array(first))
+
+
 def _small(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """``rows`` in batches that take little memory on their way."""
     return (rows.slice(k, 50_000) for k in range(0, len(rows), 50_000))
@@ -161,24 +172,28 @@ def term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
-        spelled: dict[int, str] = {}
+        names: list[tuple[np.ndarray, pa.Array]] = []
 
         def flush() -> pa.RecordBatch:
             """The counts; each term is written out in one of its rows."""
             columns = [c.view(np.int64) for c in _summed(held)]
-            names = [spelled.pop(h, None) for h in columns[2].view(np.uint64).tolist()]
+            named = np.full(len(columns[2]), -1)
+            rows = np.unique(columns[2].view(np.uint64), return_index=True)[1]
+            named[rows] = np.arange(len(rows))  # both in the order of their numbers
+            terms = _named_once(names)[1].take(pa.array(named, mask=named < 0))
             held.clear()
-            return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(names, pa.string())], ["language", "group", "prefix", "docs", "n", "term"])
+            names.clear()
+            return pa.RecordBatch.from_arrays([*map(pa.array, columns), terms], ["language", "group", "prefix", "docs", "n", "term"])
 
         for terms, languages, groups in _portions(batches, None, shared.value):
             once, _, n = _grouped(terms.text, terms.keys)
             first, at, docs = _grouped(groups[once], terms.keys[once])
             n, first = np.bincount(at, n, len(first)).astype(np.int64), once[first]
             held.append((languages[first], groups[first], terms.keys[first], docs, n))
-            hashes, each = np.unique(terms.keys[first], return_index=True)
-            for h, start in zip(hashes.tolist(), terms.starts[first[each]].tolist()):
-                if h not in spelled:
-                    spelled[h] = terms.term(start)
+            numbers, each = np.unique(terms.keys[first], return_index=True)
+            names.append((numbers, terms.spelled(first[each])))
+            if sum(len(n) for n, _ in names) > HELD:
+                names[:] = [_named_once(names)]
             if _condensed(held):
                 yield from _small(flush())
         if held:
