@@ -4,8 +4,8 @@ Segmentation is a best-path search: pieces are edges between positions, and neig
 that cannot stand together weigh minus infinity. A chunk of text turns into a transfer between
 its boundary states. Since a merge-based vocabulary leaves exactly one possible way from each entry
 state, every row of that matrix has a single finite entry, and the product of two matrices is the
-composition of their rows. Once the transfers are composed, the best path is followed backwards
-in every chunk by itself (:meth:`catalink.llm.segmenter.Segmenter.encode`).
+composition of their rows. Rows are worked out only for states in which the chunk before can leave. A
+parallel scan multiplies the matrices, and the best path is then followed backwards in every chunk by itself (:meth:`catalink.llm.segmenter.Segmenter.encode`).
 """
 
 from __future__ import annotations

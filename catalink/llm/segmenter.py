@@ -10,16 +10,18 @@ in the number of emitted pieces, and each state with the piece that ends there.
 States are compiled on first use and kept for the life of the Python worker. When the table is
 full it is started afresh, so its memory is bounded whatever the texts hold.
 
-Texts are cut into chunks that are read side by side. A chunk's entry state is guessed by reading
-a few characters before it; its transfer (entry state to exit state and piece count) is then
-composed with that of the chunk before. Where the guess was wrong, the chunk is read again from
-the true state, so the result never depends on the guess.
+Texts are cut into chunks that are read side by side, each from a likely entry state. Every chunk has a
+map from entry states to exit states and piece counts. The maps grow until each holds all states in
+which the chunk before it can leave, and are then composed by a parallel prefix scan: first over one chunk,
+then over two, four and so on. Chunks of equal text share a map, so a text that repeats one character takes
+about as many passes as any other.
 """
 
 from __future__ import annotations
 
 from array import array
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 
@@ -29,6 +31,13 @@ UNKNOWN = -2  # a character outside the vocabulary, spelled as bytes
 CHUNK = 256
 LOOK_BACK = 24
 TABLE_CELLS = 24_000_000
+LOW = (1 << 32) - 1
+
+
+def _spread(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges from ``low`` to before ``high``, and which range each is of."""
+    of = np.repeat(np.arange(len(low)), high - low)
+    return np.arange(len(of)) - (np.cumsum(high - low) - (high - low))[of] + low[of], of
 
 
 class Segmenter:
@@ -200,6 +209,37 @@ class Segmenter:
         back[order] = np.arange(len(order))
         return state[back], count[back]
 
+    def _composed(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, goes_on: np.ndarray, read: tuple) -> tuple[np.ndarray, np.ndarray]:
+        """The true entry state and the pieces of every chunk. ``goes_on``: whether it continues the text of the chunk before;
+        ``read``: entry states, exit states and pieces of one reading of all chunks, in which first chunks enter in state 0."""
+        known: dict[bytes, int] = {}
+        kind = np.array([known.setdefault(blake2b(codes[a:b], digest_size=16).digest(), len(known)) for a, b in zip(starts.tolist(), ends.tolist())])
+        example = np.unique(kind, return_index=True)[1]
+        follows = np.unique((kind[:-1] << 32 | kind[1:])[goes_on[1:]])
+        keys, at = np.unique(kind << 32 | read[0], return_index=True)  # kind of chunk and entry state
+        leaves, count = read[1][at], read[2][at]
+        new, exits = keys, leaves
+        while len(new):  # every state in which a chunk can leave is an entry state of those that follow it
+            link, of = _spread(np.searchsorted(follows, new >> 32 << 32), np.searchsorted(follows, (new >> 32) + 1 << 32))
+            new = np.setdiff1d((follows[link] & LOW) << 32 | exits[of], keys)
+            where = example[new >> 32]
+            exits, pieces = self._read(codes, new & LOW, starts[where], ends[where], None)
+            keys, leaves, count = (np.concatenate(x) for x in ((keys, new), (leaves, exits), (count, pieces)))
+            order = np.argsort(keys, kind="stable")
+            keys, leaves, count = keys[order], leaves[order], count[order]
+        first = np.searchsorted(keys, kind << 32)
+        entry, chunk = _spread(first, np.searchsorted(keys, kind + 1 << 32))  # the maps of all chunks, one after another
+        offset = np.searchsorted(chunk, np.arange(len(kind))) - first
+        after = np.minimum(chunk + 1, len(kind) - 1)
+        state = np.where(goes_on[after], leaves[entry], 0)
+        jump = np.searchsorted(keys, kind[after] << 32 | state) + offset[after]
+        jump[chunk == len(kind) - 1] = len(jump) - 1
+        true = np.searchsorted(keys, kind[:1] << 32) + offset[:1]
+        while len(true) < len(kind):  # ``jump`` leads over as many chunks as are known
+            true = np.concatenate([true, jump[true[: len(kind) - len(true)]]])
+            jump = jump[jump]
+        return keys[entry[true]] & LOW, count[entry[true]]
+
     # Whole texts -------------------------------------------------------------------------------
 
     def _transfer(self, texts: list[str], with_path: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]:
@@ -220,12 +260,11 @@ class Segmenter:
         ends = np.minimum(starts + self.chunk, bounds[1:][text])
         entry, _ = self._read(codes, np.zeros(len(text), np.int64), np.maximum(starts - self.look_back, bounds[:-1][text]), starts, None)
         leaves, count = self._read(codes, entry, starts, ends, path)
-        while True:  # compose: a chunk enters in the state in which the chunk before it leaves
-            wrong = np.flatnonzero((nth[1:] > 0) & (entry[1:] != leaves[:-1])) + 1
-            if not len(wrong):
-                break
-            entry[wrong] = leaves[wrong - 1]
-            leaves[wrong], count[wrong] = self._read(codes, entry[wrong], starts[wrong], ends[wrong], path)
+        if ((nth[1:] > 0) & (entry[1:] != leaves[:-1])).any():
+            guess = entry
+            entry, count = self._composed(codes, starts, ends, nth > 0, (guess, leaves, count))
+            if path is not None and len(wrong := np.flatnonzero(entry != guess)):
+                self._read(codes, entry[wrong], starts[wrong], ends[wrong], path)
         return bounds, np.bincount(text, count, len(texts)).astype(np.int64), raw, path
 
     def count(self, texts: list[str]) -> np.ndarray:

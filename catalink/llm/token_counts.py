@@ -1,9 +1,9 @@
 """Exact token counts of texts, without building their tokens.
 
 The vocabulary is compiled into a transducer whose transitions carry the number of tokens they
-emit (:mod:`catalink.llm.segmenter`). Texts are cut into chunks that are read side by side, each from a
-likely entry state, and read again where the chunk before it ends in another. Long texts therefore keep
-all lanes busy like many short ones do.
+emit (:mod:`catalink.llm.segmenter`). Texts are cut into chunks that are read side by side. Each chunk maps entry
+states to exit states and counts, and a parallel prefix scan composes these maps. Long texts therefore keep all
+lanes busy like many short ones do.
 """
 
 from __future__ import annotations

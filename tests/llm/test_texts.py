@@ -48,6 +48,17 @@ def test_wrong_guesses_and_full_tables_do_not_change_the_pieces(library):
         assert small.count(texts).tolist() == counts.tolist()
 
 
+def test_a_repeated_character_takes_few_passes(library):
+    machine, passes = Segmenter(piece_model()), []
+    read = machine._read
+    machine._read = lambda *args: passes.append(1) or read(*args)
+    texts = ["a" * 100_000, " " * 50_000, "ha" * 9 + "-" * 30_000, "the cat sat. " * 5_000]
+    for text in texts:
+        ids, _ = machine.encode([text])
+        assert ids.tolist() == library.encode(text)
+    assert len(passes) < 10 * len(texts)
+
+
 def test_secrets(spark):
     key = "Zq8" + "xK2mP9vL4wR7tB1n"  # made up, as are all below
     words = "the quick brown fox jumps over the lazy dog and runs through the internationalization department "
