@@ -3,21 +3,25 @@
 Three fixed rules find assignments of named secrets, access key ids and long hexadecimal strings.
 Other credentials have no fixed form, but they look random. Two Markov models of neighbouring
 characters, one of random strings and one of ordinary words, each give a candidate a probability;
-where the first is far more likely, the candidate is a secret. Both learn from the texts: what the
-rules find is labelled random, everything else ordinary.
+where the first is far more likely, the candidate is a secret. Both learn from labelled strings: a table
+of them, or the texts themselves, where the values that the rules find are random and all else is ordinary.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalink.llm.tables import portions
+
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
 )
@@ -75,28 +79,45 @@ class RandomnessModel:
         return float(self.ratio[transitions(string)].sum())
 
 
-def learn(samples: DataFrame, text: str = "text") -> RandomnessModel:
-    """The model learnt from every text of ``samples``; NULL texts add nothing. Only transition counts,
-    at most two times 4,624 numbers a task, leave the executors."""
+def labelled(text: str) -> tuple[str, str]:
+    """The ordinary part of a text, and the values of the credentials that the rules find in it, one after another."""
+    ordinary, values, at = [], [], 0
+    for start, kind, end in rule_spans(text):
+        values.append(ASSIGN.match(text, start)[2] if kind == 0 else text[start:end])
+        ordinary.append(text[at:start])
+        at = max(at, end)
+    return " ".join([*ordinary, text[at:]]), " ".join(values)
+
+
+def learn(samples: DataFrame, text: str = "text", random: str | None = None) -> RandomnessModel:
+    """The model learnt from all rows of ``samples``.
+
+    ``random`` names a BOOLEAN column that labels each string in ``text``: true for random ones, false for ordinary ones.
+    Without it, the rows are whole texts, in which the rules tell one from the other (:func:`labelled`). Rows whose text or
+    label is NULL add nothing. Only transition counts, at most two times 4,624 numbers a task, leave the executors.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, STATES * STATES), np.int64)
         for batch in batches:
-            texts = batch.column(0).drop_null().to_pylist()
-            random = " ".join(t[a:b].rpartition("=")[2] for t in texts for a, _, b in rule_spans(t))
-            secret = np.bincount(transitions(random), minlength=STATES * STATES)
-            totals[0] += secret
-            for t in texts:
-                totals[1] += np.bincount(transitions(t), minlength=STATES * STATES)
-            totals[1] -= secret
+            texts = batch.column(0).to_pylist()
+            for part in portions(texts):
+                if random is None:
+                    strings = zip(*map(labelled, texts[part]))
+                else:
+                    labels = batch.column(1)[part.start : part.stop].to_pylist()
+                    strings = ([t for t, r in zip(texts[part], labels) if r == wanted] for wanted in (False, True))
+                for total, some in zip(totals, strings):
+                    total += np.bincount(transitions(" ".join(some)), minlength=STATES * STATES)
         label, pair = np.nonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (label, pair, totals[label, pair])], ["label", "pair", "n"])
 
-    counts = np.zeros((2, STATES * STATES))
-    counted = samples.select(text).mapInArrow(count, "label long, pair long, n long")
+    columns = [text] if random is None else [text, random]
+    counted = samples.select(*columns).dropna().mapInArrow(count, "label long, pair long, n long")
+    ordinary_and_random = np.zeros((2, STATES * STATES))
     for row in counted.groupBy("label", "pair").agg(F.sum("n").alias("n")).collect():
-        counts[row["label"], row["pair"]] = max(row["n"], 0)
-    return RandomnessModel.of(*counts)
+        ordinary_and_random[row["label"], row["pair"]] = row["n"]
+    return RandomnessModel.of(ordinary_and_random[1], ordinary_and_random[0])
 
 
 def secret_spans(text: Column, model: RandomnessModel, least: float = 12.0) -> Column:
@@ -109,8 +130,9 @@ def secret_spans(text: Column, model: RandomnessModel, least: float = 12.0) -> C
 
     def all_spans(text: str) -> list[dict]:
         found = rule_spans(text)
+        starts, reach = [a for a, _, _ in found], [0, *accumulate((b for _, _, b in found), max)]
         for m in CANDIDATE.finditer(text):
-            if LETTER.search(m[0]) and DIGIT.search(m[0]) and all(b <= m.start() or a >= m.end() for a, k, b in found if k < 3):
+            if LETTER.search(m[0]) and DIGIT.search(m[0]) and reach[bisect_left(starts, m.end())] <= m.start():
                 if model.score(m[0]) > least:
                     found.append((m.start(), 3, m.end()))
         return [{"kind": kinds[k], "start": a, "end": b} for a, k, b in sorted(found)]
@@ -133,9 +155,10 @@ def with_secrets(docs: DataFrame, text: str = "text", model: RandomnessModel | N
 def redacted(docs: DataFrame, text: str = "text", mark: str = "[redacted]", model: RandomnessModel | None = None) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; overlapping secrets by one. Other rows and
     columns stay as they are."""
-    found = with_secrets(docs, text, model)
+    spans = "_".join(["spans", *docs.columns])  # longer than the name of any column
+    found = docs.withColumn(spans, secret_spans(F.col(text), model or learn(docs, text)))
     pieces = F.aggregate(
-        "secrets",
+        spans,
         F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
         lambda done, s: F.struct(
             F.when(s["start"] < done["at"], done["out"])
@@ -145,4 +168,4 @@ def redacted(docs: DataFrame, text: str = "text", mark: str = "[redacted]", mode
         ),
         lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))),
     )
-    return found.withColumn(text, F.when(F.size("secrets") > 0, pieces).otherwise(F.col(text))).select(*docs.columns)
+    return found.withColumn(text, F.when(F.size(spans) > 0, pieces).otherwise(F.col(text))).select(*docs.columns)

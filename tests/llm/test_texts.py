@@ -69,7 +69,9 @@ def test_secrets(spark):
     spans = [[(s["kind"], s["start"], s["end"]) for s in r["secrets"]] for r in found]
     at = len(words) + 1
     assert spans == [[], [], [], [("random", at, at + len(key))], [("assign", 2, 20)], [], [("access", 0, 20)], [("hex", 0, 24)], []]
-    hidden = [r["text"] for r in secrets.redacted(docs, model=model).orderBy("doc_id").collect()]
+    redacted = secrets.redacted(docs.withColumnRenamed("source", "secrets"), model=model).orderBy("doc_id").collect()
+    hidden = [r["text"] for r in redacted]
+    assert all(r["secrets"] == "s" for r in redacted)
     assert hidden[:4] == [None, "", words * 20, f"{words} [redacted] end"] and hidden[4] == 'é [redacted]"'
 
 
@@ -78,10 +80,28 @@ def test_randomness_is_told_from_words_not_seen_before(spark):
     syllables = "tion ing er an the re en on at ment ness able".split()
     words = ["".join(pick.choices(syllables, k=6)) + "1" for _ in range(400)]
     keys = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=24)) for _ in range(400)]
-    samples = [(0, " ".join(words[:200]) + " ".join(f" token={k}" for k in keys[:200]), "s")]
-    model = secrets.learn(spark.createDataFrame(samples, DOCS))
-    right = sum(model.score(w) <= 12 for w in words[200:]) + sum(model.score(k) > 12 for k in keys[200:])
-    assert right >= 390
+    texts = [(0, " ".join(words[:200]) + " ".join(f" token={k}" for k in keys[:200]), "s")]
+    strings = [*((w, False) for w in words[:200]), *((k, True) for k in keys[:200]), (None, True), (keys[0], None)]
+    for model in (
+        secrets.learn(spark.createDataFrame(texts, DOCS)),
+        secrets.learn(spark.createDataFrame(strings, "string STRING, is_key BOOLEAN"), "string", "is_key"),
+    ):
+        right = sum(model.score(w) <= 12 for w in words[200:]) + sum(model.score(k) > 12 for k in keys[200:])
+        assert right >= 390
+
+
+def test_values_are_learnt_without_their_names():
+    text = 'see password: "hunter22xx and token=abc123== or api_key = ' + "0af" * 8  # made up
+    ordinary, values = secrets.labelled(text)
+    assert ordinary.split() == ["see", "and", "or"]
+    assert values.split() == ["hunter22xx", "abc123==", "0af" * 8, "0af" * 8]  # the last is found by two rules
+
+
+def test_many_secrets_in_one_text(spark):
+    text = "".join(f'token="abcdef{i}" Zq8xK2mP9vL4wR7tB1n{i} ' for i in range(40_000))  # made up
+    model = secrets.learn(spark.createDataFrame([(0, "plain words of a text " * 90, "s")], DOCS))
+    (row,) = secrets.with_secrets(spark.createDataFrame([(0, text, "s")], DOCS), model=model).selectExpr("secrets.kind AS kinds").collect()
+    assert row["kinds"] == ["assign", "random"] * 40_000
 
 
 def test_main_text(spark):
