@@ -31,8 +31,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Every document as often as its source is to be used: once at least, twice at most."""
-    return mixing.mixed(docs, piece_model()).select(*docs.columns)
+    """Every document as often as its source is to be used, once at least and twice at most, in the order of the mixture."""
+    return mixing.mixed(docs, piece_model()).orderBy("position", "doc_id").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
