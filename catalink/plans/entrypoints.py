@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalink.functions.contracts import column_report
 from catalink.operators import append as append_ops
-from catalink.operators import category_sets, listing, matching, periods, profiles, related, summaries
+from catalink.operators import category_sets, listing, matching, misspelt, periods, profiles, related, summaries
 from catalink.plans import category_pages as pages
 from catalink.plans import jobs
 from catalink.plans import listing_changes as changes
@@ -232,6 +232,11 @@ def match_new_listings(spark: SparkSession, root: str) -> DataFrame:
     return matching.match_new_listings(load_products(spark, root), load_new_products(spark, root))
 
 
+def similar_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Product titles one or two typing errors apart, with the number of products under each."""
+    return misspelt.similar_titles(load_products(spark, root))
+
+
 def frequent_category_sets(spark: SparkSession, root: str) -> DataFrame:
     """The sets of categories that many products have in common."""
     return category_sets.frequent_category_sets(*_tables(spark, root))
