@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalink.functions.contracts import CATEGORY_ID, PRODUCT_COLUMNS, PRODUCT_ID, PRODUCT_NAME, check_catalog, project
-from catalink.operators.joins import keyed
+from catalink.operators.joins import broadcast_if_small, keyed
 from catalink.operators.related import listed_links
 from catalink.sources.storage import read_written, write_table
 
 PAGE_SIZE = 20
+MOST_SHIFTS = 2_500_000  # short rows, about one for each category, that every task may get
 PAGES_SCHEMA = "category_id BIGINT, page BIGINT, position BIGINT, product_id BIGINT, product_name STRING"
 
 CATEGORY_PAGES_SQL = """
@@ -33,22 +34,22 @@ def publish_category_pages(products: DataFrame, categories: DataFrame, links: Da
     NULL id and links to unlisted ids have no place. The table has one folder for each category, so that reading a category reads
     no other.
 
-    A category may hold a third of all products, so none is numbered by a single task: all rows are sorted into ranges, each
-    range is numbered by itself, and the rows of a category in earlier ranges are added.
+    A category may hold a third of all products, so none is numbered by a single task: all rows are sorted into ranges and
+    numbered where they are, and the rows of a category in earlier ranges are added.
     """
     check_catalog(products, categories, links)
     names = keyed(project(products, PRODUCT_COLUMNS), PRODUCT_ID).groupBy(PRODUCT_ID).agg(F.max(PRODUCT_NAME).alias(PRODUCT_NAME))
     members = listed_links(categories, links).join(names, PRODUCT_ID)
-    order = [F.col(PRODUCT_NAME).asc_nulls_first(), F.col(PRODUCT_ID)]
-    write_table(members.repartitionByRange(CATEGORY_ID, *order).withColumn("_range", F.spark_partition_id()), f"{path}/ranges")
+    ordered = members.orderBy(CATEGORY_ID, F.col(PRODUCT_NAME).asc_nulls_first(), PRODUCT_ID)
+    write_table(ordered.withColumn("_row", F.monotonically_increasing_id()), f"{path}/ranges")
 
-    ranges = read_written(products.sparkSession, f"{path}/ranges", "product_id BIGINT, category_id BIGINT, product_name STRING, _range INT")
+    ranges = read_written(products.sparkSession, f"{path}/ranges", "product_id BIGINT, category_id BIGINT, product_name STRING, _row BIGINT")
+    ranges = ranges.withColumn("_range", F.shiftright("_row", 33))  # rows are numbered from a new start in each range
     earlier = Window.partitionBy(CATEGORY_ID).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = ranges.groupBy(CATEGORY_ID, "_range").agg(F.count("*").alias("_rows"))
-    before = sizes.select(CATEGORY_ID, "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
-    within = F.row_number().over(Window.partitionBy(CATEGORY_ID, "_range").orderBy(*order))
-    placed = ranges.withColumn("_within", within).join(before, [CATEGORY_ID, "_range"])
-    placed = placed.withColumn("position", F.col("_before") + F.col("_within"))
+    sizes = ranges.groupBy(CATEGORY_ID, "_range").agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
+    shift = (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift")
+    shifts = broadcast_if_small(sizes.select(CATEGORY_ID, "_range", shift), max_rows=MOST_SHIFTS)
+    placed = ranges.join(shifts, [CATEGORY_ID, "_range"]).withColumn("position", F.col("_row") + F.col("_shift"))
     pages = placed.select(CATEGORY_ID, F.expr(f"(position - 1) div {PAGE_SIZE} + 1").alias("page"), "position", PRODUCT_ID, PRODUCT_NAME)
     pages.write.mode("errorifexists").partitionBy(CATEGORY_ID).parquet(f"{path}/pages")
     return read_written(products.sparkSession, f"{path}/pages", PAGES_SCHEMA).select(*pages.columns)
