@@ -10,6 +10,15 @@ from catalink.functions.titles import plain_title
 
 ERRORS = 2
 
+#: Where an unchanged part can be: its number, by how much the other title is longer, and by how much the part is moved in it.
+MOVED = [
+    (i, longer, shift)
+    for i in range(ERRORS + 1)
+    for longer in range(ERRORS + 1)
+    for shift in range(-i, i + 1)
+    if abs(longer - shift) <= ERRORS - i
+]
+
 
 def _part(title: Column, length: Column, i: int, shift: int = 0) -> Column:
     """Hash of part ``i`` of a title cut into ``ERRORS + 1`` parts as one of ``length`` is, moved by ``shift``, with its length
@@ -26,28 +35,24 @@ def similar_titles(products: DataFrame) -> DataFrame:
     are compared as :func:`catalink.functions.titles.plain_title` writes them; NULL and empty ones take no part. Titles with
     other digits are other models or sizes, and no pair.
 
-    Two errors leave one of three parts of the shorter title unchanged in the longer one, moved by two characters at most.
-    So titles meet by such a part, their digits and lengths, and only then is their distance taken. A title has 3 such keys as
-    the shorter one and 24 as the longer one, and no pair is missed.
+    Two errors leave one of three parts of the shorter title unchanged in the longer one, and in one of these cases there are just
+    as many errors before the part as parts. They move it by no more than their number, and what follows has only the other errors.
+    So titles meet by such a part, their digits and lengths, and only then is their distance taken. A title has 3 such keys as the shorter one and 12 as the longer one,
+    and no pair is missed.
     """
     check_columns((PRODUCTS_LABEL, products, PRODUCT_COLUMNS))
     named = project(products, PRODUCT_COLUMNS).distinct().select(PRODUCT_ID, plain_title(F.col(PRODUCT_NAME)).alias("title"))
     titles = named.where("title != ''").distinct().groupBy("title").agg(F.count(PRODUCT_ID).alias("products"))
-    titles = titles.withColumn("digits", F.regexp_replace("title", "[^0-9]", ""))
 
     title, length = F.col("title"), F.length("title")
     parts = [_part(title, length, i) for i in range(ERRORS + 1)]
-    moved = [
-        _part(title, length - longer, i, shift)
-        for longer in range(ERRORS + 1)
-        for shift in range(-ERRORS, ERRORS + 1)
-        if abs(shift) + abs(longer - shift) <= ERRORS
-        for i in range(ERRORS + 1)
-    ]
-    by = lambda keys: titles.withColumn("key", F.explode(F.array_distinct(F.array_compact(F.array(*keys)))))
+    moved = [_part(title, length - longer, i, shift) for i, longer, shift in MOVED]
+    with_digits = titles.withColumn("digits", F.regexp_replace("title", "[^0-9]", ""))
+    by = lambda keys: with_digits.select("title", "products", F.explode(F.array_distinct(F.array_compact(F.array(*keys)))).alias("key"))
     shorter, longer = by(parts).alias("s"), by(moved).alias("l")
-    once = "s.key = l.key AND s.digits = l.digits AND (length(s.title) < length(l.title) OR s.title < l.title)"
-    near = shorter.join(longer, F.expr(f"{once} AND levenshtein(s.title, l.title, {ERRORS}) BETWEEN 1 AND {ERRORS}"))
+    once = "s.key = l.key AND (length(s.title) < length(l.title) OR s.title < l.title)"
+    same_digits = "levenshtein(regexp_replace(s.title, '[^0-9]', ''), regexp_replace(l.title, '[^0-9]', '')) = 0"  # as a last test, not as a key to sort by
+    near = shorter.join(longer, F.expr(f"{once} AND levenshtein(s.title, l.title, {ERRORS}) BETWEEN 1 AND {ERRORS} AND {same_digits}"))
     pair = F.array_sort(F.array(*[F.struct(F.col(f"{side}.title"), F.col(f"{side}.products")) for side in "sl"]))
     return near.select(pair.alias("pair")).distinct().select(
         F.col("pair")[0]["title"].alias("title_a"),

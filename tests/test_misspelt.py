@@ -6,7 +6,7 @@ import random
 import re
 from itertools import combinations
 
-from catalink.operators.misspelt import similar_titles
+from catalink.operators.misspelt import MOVED, similar_titles
 
 PRODUCTS = "product_id BIGINT, product_name STRING"
 
@@ -43,3 +43,7 @@ def test_titles_are_compared_in_plain_form(spark):
     got = similar_titles(spark.createDataFrame(rows, PRODUCTS))
     assert {tuple(r) for r in got.collect()} == {("red lamp", "red lanp", 1, 2, 0), ("café cup", "café cups", 1, 1, 1)}
     assert similar_titles(spark.createDataFrame([], PRODUCTS)).count() == 0
+
+
+def test_a_title_is_sent_to_few_places():
+    assert len(set(MOVED)) == len(MOVED) == 12  # the fewest with which no pair is missed; every one is a row for each title
