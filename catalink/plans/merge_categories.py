@@ -72,8 +72,8 @@ def merge_duplicate_categories(categories: DataFrame, links: DataFrame, path: st
     surviving = keyed(project(categories, CATEGORY_COLUMNS), CATEGORY_ID).join(merged, CATEGORY_ID, "left_anti")
     write_table(surviving.groupBy(CATEGORY_ID).agg(F.min(CATEGORY_NAME).alias(CATEGORY_NAME)), f"{path}/categories")
 
-    links = project(links, LINK_COLUMNS).distinct()
+    links = project(links, LINK_COLUMNS)
     moved = keyed(links, CATEGORY_ID).join(merged, CATEGORY_ID, "left")
-    moved = moved.select(PRODUCT_ID, F.coalesce("merged_into", CATEGORY_ID).alias(CATEGORY_ID)).distinct()
-    write_table(moved.unionByName(unkeyed(links, CATEGORY_ID)), f"{path}/product_categories")
+    moved = moved.select(PRODUCT_ID, F.coalesce("merged_into", CATEGORY_ID).alias(CATEGORY_ID))
+    write_table(moved.unionByName(unkeyed(links, CATEGORY_ID)).distinct(), f"{path}/product_categories")
     return read_written(spark, f"{path}/product_categories", links.schema)
