@@ -41,10 +41,10 @@ def publish_category_pages(products: DataFrame, categories: DataFrame, links: Da
     names = keyed(project(products, PRODUCT_COLUMNS), PRODUCT_ID).groupBy(PRODUCT_ID).agg(F.max(PRODUCT_NAME).alias(PRODUCT_NAME))
     members = listed_links(categories, links).join(names, PRODUCT_ID)
     ordered = members.orderBy(CATEGORY_ID, F.col(PRODUCT_NAME).asc_nulls_first(), PRODUCT_ID)
-    write_table(ordered.withColumn("_row", F.monotonically_increasing_id()), f"{path}/ranges")
+    numbered = ordered.withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+    write_table(numbered, f"{path}/ranges")  # rows are numbered from a new start in each range
 
-    ranges = read_written(products.sparkSession, f"{path}/ranges", "product_id BIGINT, category_id BIGINT, product_name STRING, _row BIGINT")
-    ranges = ranges.withColumn("_range", F.shiftright("_row", 33))  # rows are numbered from a new start in each range
+    ranges = read_written(products.sparkSession, f"{path}/ranges", "product_id BIGINT, category_id BIGINT, product_name STRING, _range INT, _row BIGINT")
     earlier = Window.partitionBy(CATEGORY_ID).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     sizes = ranges.groupBy(CATEGORY_ID, "_range").agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
     shift = (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift")
