@@ -48,7 +48,10 @@ def publish_category_pages(products: DataFrame, categories: DataFrame, links: Da
     earlier = Window.partitionBy(CATEGORY_ID).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     sizes = ranges.groupBy(CATEGORY_ID, "_range").agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
     shift = (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift")
-    shifts = broadcast_if_small(sizes.select(CATEGORY_ID, "_range", shift), max_rows=MOST_SHIFTS)
+    write_table(sizes.select(CATEGORY_ID, "_range", shift), f"{path}/shifts")  # so that looking at its size does not count all rows again
+
+    shifts = read_written(products.sparkSession, f"{path}/shifts", "category_id BIGINT, _range INT, _shift BIGINT")
+    shifts = broadcast_if_small(shifts, max_rows=MOST_SHIFTS)
     placed = ranges.join(shifts, [CATEGORY_ID, "_range"]).withColumn("position", F.col("_row") + F.col("_shift"))
     pages = placed.select(CATEGORY_ID, F.expr(f"(position - 1) div {PAGE_SIZE} + 1").alias("page"), "position", PRODUCT_ID, PRODUCT_NAME)
     pages.write.mode("errorifexists").partitionBy(CATEGORY_ID).parquet(f"{path}/pages")
