similar_titles: send titles in order and with short keys

Symptom: similar_titles shuffled far more than it read: 921 MB written and 970 MB read for 3 million products.
Evidence: 783 MB of that are titles sent to their 15 keys. Each row had a hash of eight bytes, which does not compress, beside a title unlike the one before it. Working out the keys as arrays also took 70 CPU seconds, more than the join itself (58).
Fix: Keys are hashes of four bytes, made row by row, and titles are sorted within their task first, so that neighbours begin alike and compress better. Titles that share a key by chance are still told apart by their distance.
Effect: at 1 GB of input CPU 1970 -> 1269 s, shuffle 10.27 -> 8.90 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 75 -> 32 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 10357 -> 6364 s, shuffle 60.80 -> 52.20 GB, spill 11.63 -> 10.01 GB, read 2.49 -> 2.49 GB, longest task 109 -> 54 s, peak JVM execution memory of a task 975 -> 975 MB; with hot keys, at 1 GB of input CPU 2018 -> 1194 s, shuffle 10.27 -> 8.90 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 76 -> 30 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalink.functions.contracts import PRODUCT_COLUMNS, PRODUCT_ID, PRODUCT_NAME, PRODUCTS_LABEL, check_columns, project
@@ -18,14 +18,20 @@ MOVED = [
     for shift in range(-i, i + 1)
     if abs(longer - shift) <= ERRORS - i
 ]
+UNMOVED = [(i, 0, 0) for i in range(ERRORS + 1)]
 
 
-def _part(title: Column, length: Column, i: int, shift: int = 0) -> Column:
-    """Hash of part ``i`` of a title cut into ``ERRORS + 1`` parts as one of ``length`` is, moved by ``shift``, with its length
-    and the digits of the title. NULL where the part would lie outside the title."""
+def _by_part(titles: DataFrame, places: list[tuple[int, int, int]]) -> DataFrame:
+    """``titles`` with a ``key`` for each of the ``places`` (as in ``MOVED``) that lies inside the title: a hash of the part there, its
+    number, the length of the title cut that way and the digits. It is a short one, as hashes do not compress. Titles that meet by chance
+    are told apart by their distance."""
+    i, longer, shift = (F.lit(list(numbers))[F.col("place")] for numbers in zip(*places))
+    title, length = F.col("title"), F.length("title") - longer
     start, end = (F.floor(length * k / (ERRORS + 1)).cast("int") for k in (i, i + 1))
     inside = (length > 0) & (start + shift >= 0) & (end + shift <= F.length(title))
-    return F.when(inside, F.xxhash64("digits", length, F.lit(i), F.substring(title, start + shift + 1, end - start)))
+    key = F.hash("digits", length, i, F.substring(title, start + shift + 1, end - start))
+    placed = titles.select("*", F.explode(F.lit(list(range(len(places))))).alias("place"))
+    return placed.where(inside).select(key.alias("key"), "products", "title")
 
 
 def similar_titles(products: DataFrame) -> DataFrame:
@@ -44,12 +50,9 @@ def similar_titles(products: DataFrame) -> DataFrame:
     named = project(products, PRODUCT_COLUMNS).distinct().select(PRODUCT_ID, plain_title(F.col(PRODUCT_NAME)).alias("title"))
     titles = named.where("title != ''").distinct().groupBy("title").agg(F.count(PRODUCT_ID).alias("products"))
 
-    title, length = F.col("title"), F.length("title")
-    parts = [_part(title, length, i) for i in range(ERRORS + 1)]
-    moved = [_part(title, length - longer, i, shift) for i, longer, shift in MOVED]
-    with_digits = titles.withColumn("digits", F.regexp_replace("title", "[^0-9]", ""))
-    by = lambda keys: with_digits.select("title", "products", F.explode(F.array_distinct(F.array_compact(F.array(*keys)))).alias("key"))
-    shorter, longer = by(parts).alias("s"), by(moved).alias("l")
+    # In order, titles that begin alike are next to each other, and take less room when they are sent to their keys.
+    ordered = titles.sortWithinPartitions("title").withColumn("digits", F.regexp_replace("title", "[^0-9]+", ""))
+    shorter, longer = _by_part(ordered, UNMOVED).alias("s"), _by_part(ordered, MOVED).alias("l")
     once = "s.key = l.key AND (length(s.title) < length(l.title) OR s.title < l.title)"
     same_digits = "levenshtein(regexp_replace(s.title, '[^0-9]', ''), regexp_replace(l.title, '[^0-9]', '')) = 0"  # as a last test, not as a key to sort by
     near = shorter.join(longer, F.expr(f"{once} AND levenshtein(s.title, l.title, {ERRORS}) BETWEEN 1 AND {ERRORS} AND {same_digits}"))

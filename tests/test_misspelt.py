@@ -47,3 +47,16 @@ def test_titles_are_compared_in_plain_form(spark):
 
 def test_a_title_is_sent_to_few_places():
     assert len(set(MOVED)) == len(MOVED) == 12  # the fewest with which no pair is missed; every one is a row for each title
+
+
+def test_titles_are_sent_in_order_with_short_keys(spark):
+    plan = similar_titles(spark.createDataFrame([(1, "a")], PRODUCTS))._jdf.queryExecution()
+    sent = [x for x in plan.executedPlan().toString().splitlines() if "Exchange hashpartitioning(key#" in x]
+    assert len(sent) == 2 and not any("L, " in x for x in sent)  # Spark marks columns of eight bytes with an L
+    assert plan.optimizedPlan().toString().count("Sort [title") == 2
+
+
+def test_a_part_found_at_several_places_gives_one_pair(spark):
+    rows = [(1, "a" * 9), (1, "a" * 9), (2, "A" * 9), (None, "a" * 10), (3, "a" * 12), (4, "a" * 9 + "1"), (None, None)]
+    got = similar_titles(spark.createDataFrame(rows, PRODUCTS)).collect()
+    assert sorted(tuple(r) for r in got) == [("a" * 9, "a" * 10, 1, 2, 0), ("a" * 10, "a" * 12, 2, 0, 1)]
